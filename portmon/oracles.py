@@ -24,6 +24,20 @@ ORACLE_FILES = {
     "mart_issues_products": "plans/issues_by_month_and_type.sql",
     "mart_issues_vintage": "plans/issue_vintage_default_share.sql",
     "mart_dqa_issues": "plans/issues_defaulted_at_issue.sql",
+    "dq_rules_delinquency_default": "quality/delinquency_default_rule_counts.sql",
+    "dq_rules_pd_rating": "quality/pd_rating_rule_counts.sql",
+    "dq_rules_lgd_realised": "quality/lgd_realised_rule_counts.sql",
+    "dq_rules_lgd_model": "quality/lgd_model_rule_counts.sql",
+    "dq_rules_ccf": "quality/ccf_rule_counts.sql",
+    "dq_rules_completeness": "quality/completeness_rule_counts.sql",
+    "dq_rules_dates_balances_cash": "quality/dates_balances_cash_rule_counts.sql",
+    "dq_range_rules_corrected": "quality/corrected_range_rule_counts.sql",
+    "dq_qt5_duplicate_keys": "quality/duplicate_key_count.sql",
+    "dq_group_rules_lgd_ccf": "quality/lgd_ccf_group_counts.sql",
+    "dq_qt3_default_pairs": "quality/missed_default_flag_pairs.sql",
+    "dq_qt58_flag_without_default": "quality/flag_without_default_count.sql",
+    "dq_lag_rules": "quality/previous_row_rule_counts.sql",
+    "dq_freshness_rules": "quality/months_since_build_and_latest_date.sql",
 }
 
 

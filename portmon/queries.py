@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portmon.plans import issues as issue_marts
+from portmon.quality import rules as dq_rules
+from portmon.quality import runner as dq_runner
 from portmon.plans import portfolio as portfolio_marts
 from portmon.sources.tables import load_inputs
 
@@ -69,3 +71,89 @@ def mart_issues_vintage(spark: SparkSession, folder: str) -> DataFrame:
 def mart_dqa_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality result of the issues table."""
     return issue_marts.issues_quality(load_inputs(spark, folder).issues)
+
+
+# -- data-quality rules --------------------------------------------------------
+
+def _rule_results(spark: SparkSession, folder: str, rules) -> DataFrame:
+    return dq_runner.results(load_inputs(spark, folder).portfolio, rules)
+
+
+def mart_dqa_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """All 58 portfolio rules: title, sentence with the value, value, colour, status."""
+    return dq_runner.run_rules(load_inputs(spark, folder).portfolio, dq_rules.PORTFOLIO_RULES)
+
+
+def dq_rules_delinquency_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules tying default flags to days past due, reasons and one-year default dates."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.DELINQUENCY))
+
+
+def dq_rules_pd_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules on PD ranges and PD/rating agreement with the default flag."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.PD_RATING))
+
+
+def dq_rules_lgd_realised(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules on realised LGD values and presence."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.LGD_REALISED))
+
+
+def dq_rules_lgd_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules on model LGD presence and downturn versus long-run."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.LGD_MODEL))
+
+
+def dq_rules_ccf(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules on credit-conversion factors of lines and overdrafts."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.CCF))
+
+
+def dq_rules_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules counting missing values in key columns."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.COMPLETENESS))
+
+
+def dq_rules_dates_balances_cash(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules on off-balance exposure, event dates, discount rate and cash flows."""
+    return _rule_results(spark, folder, dq_rules.rules_of_family(dq_rules.DATES_BALANCES_CASH))
+
+
+def dq_range_rules_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Intended two-sided forms of the seven range rules that never fire as written."""
+    return _rule_results(spark, folder, dq_rules.CORRECTED_RANGE_RULES)
+
+
+def dq_qt5_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel keys (report date, loan) occurring more than once."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt5"))
+
+
+def dq_group_rules_lgd_ccf(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans with more than twelve realised LGD or CCF values for one default date."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt8", "qt14"))
+
+
+def dq_qt3_default_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Performing observations followed by a default within a year but flagged 0."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt3"))
+
+
+def dq_qt58_flag_without_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged observations with a full following year and no default in it."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt58"))
+
+
+def dq_lag_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules comparing each loan-month with the loan's previous row."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt54", "qt55", "qt59"))
+
+
+def dq_freshness_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Months since the build date and since the latest report date."""
+    return _rule_results(spark, folder, dq_rules.rules_by_ids("qt56", "qt57"))
+
+
+def dq_rule_hits_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel rows breaking at least one row rule, with the rules they break."""
+    return dq_runner.rule_hits(load_inputs(spark, folder).portfolio)
