@@ -38,6 +38,12 @@ ORACLE_FILES = {
     "dq_qt58_flag_without_default": "quality/flag_without_default_count.sql",
     "dq_lag_rules": "quality/previous_row_rule_counts.sql",
     "dq_freshness_rules": "quality/months_since_build_and_latest_date.sql",
+    "route_flag_per_loan": "plans/application_route_per_loan.sql",
+    "first_restructuring_per_loan": "plans/first_restructuring_month.sql",
+    "load_product_category": "plans/product_category_resolved.sql",
+    "loan_category_lookup": "plans/panel_product_categories.sql",
+    "hazard_rates_by_date": "plans/roll_hazard_numerators_by_date.sql",
+    "vintage_curve_by_generation": "plans/new_loan_vintage_curves.sql",
 }
 
 

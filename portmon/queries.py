@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portmon.plans import issues as issue_marts
+from portmon.plans import loan_base as loan_marts
+from portmon.plans import portfolio as portfolio_marts
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
-from portmon.plans import portfolio as portfolio_marts
 from portmon.sources.tables import load_inputs
 
 
@@ -157,3 +158,57 @@ def dq_freshness_rules(spark: SparkSession, folder: str) -> DataFrame:
 def dq_rule_hits_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows breaking at least one row rule, with the rules they break."""
     return dq_runner.rule_hits(load_inputs(spark, folder).portfolio)
+
+
+# -- loan base, vintages, hazard --------------------------------------------------
+
+def _loan_base(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return loan_marts.loan_base(i.portfolio, i.issues, i.applications, i.restruct, i.product_category)
+
+
+def mart_loan_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched loan-month base: route, restructuring, category, exposure and dpd flags."""
+    return _loan_base(spark, folder)
+
+
+def mart_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Vintage counts and sums by generation, months on book and loan attributes."""
+    return loan_marts.vintages(_loan_base(spark, folder))
+
+
+def mart_hazard(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll and hazard numerators over healthy denominators by date and loan attributes."""
+    return loan_marts.hazard(_loan_base(spark, folder))
+
+
+def route_flag_per_loan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loan: application in the six months up to signing, latest one, count."""
+    i = load_inputs(spark, folder)
+    return loan_marts.route_flags(i.portfolio, i.applications)
+
+
+def first_restructuring_per_loan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger id: first restructuring month since 2021 and number of event months."""
+    return loan_marts.first_restructuring(load_inputs(spark, folder).restruct)
+
+
+def load_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension resolved to one category per product, with codes and conflicts."""
+    return loan_marts.resolve_product_categories(load_inputs(spark, folder).product_category)
+
+
+def loan_category_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel product with its category and code; unmapped products exposed."""
+    i = load_inputs(spark, folder)
+    return loan_marts.category_lookup(i.portfolio, i.product_category)
+
+
+def hazard_rates_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio roll and hazard numerators per report date."""
+    return loan_marts.hazard_by_date(load_inputs(spark, folder).portfolio)
+
+
+def vintage_curve_by_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """New-loan vintage curves by generation and months on book."""
+    return loan_marts.vintage_curves(load_inputs(spark, folder).portfolio)
