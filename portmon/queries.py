@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portmon.plans import analytics
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
 from portmon.plans import portfolio as portfolio_marts
+from portmon.plans import views
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
+from portmon.quality import summary as dq_summary
 from portmon.sources.tables import load_inputs
 
 
@@ -212,3 +215,164 @@ def hazard_rates_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def vintage_curve_by_generation(spark: SparkSession, folder: str) -> DataFrame:
     """New-loan vintage curves by generation and months on book."""
     return loan_marts.vintage_curves(load_inputs(spark, folder).portfolio)
+
+
+# -- dashboard views -------------------------------------------------------------
+
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline cards: latest value, change, colour and display scaling per series."""
+    i = load_inputs(spark, folder)
+    return views.kpi_cards(portfolio_marts.balances(i.portfolio), portfolio_marts.npl_shares(i.portfolio),
+                           portfolio_marts.default_rate(i.portfolio),
+                           portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev))
+
+
+def product_share_by_date(spark: SparkSession, folder: str, measure: str = "cnt") -> DataFrame:
+    """Product-type mix per date: count or principal and share of the date total."""
+    return views.product_shares(portfolio_marts.products(load_inputs(spark, folder).portfolio), measure)
+
+
+def product_mix_latest(spark: SparkSession, folder: str, measure: str = "cnt") -> DataFrame:
+    """Product-type mix at the latest report date."""
+    return views.product_mix_latest(portfolio_marts.products(load_inputs(spark, folder).portfolio), measure)
+
+
+def build_compare_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Default share and observation count of current and previous builds, long form."""
+    i = load_inputs(spark, folder)
+    return views.comparison_series(portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev))
+
+
+def issue_vintage_slice(spark: SparkSession, folder: str, first_year: int = 2019,
+                        last_year: int = 2024) -> DataFrame:
+    """Issue-vintage default curves of a range of issue years."""
+    return views.issue_vintage_years(issue_marts.issues_vintage(load_inputs(spark, folder).portfolio),
+                                     first_year, last_year)
+
+
+def issues_by_type_slice(spark: SparkSession, folder: str, cred_type: str = "РК",
+                         measure: str = "cnt") -> DataFrame:
+    """Issued-loan count or amount by issue month for one product type."""
+    return views.issues_of_type(issue_marts.issues_products(load_inputs(spark, folder).issues), cred_type, measure)
+
+
+def vintage_slice(spark: SparkSession, folder: str, **cut) -> DataFrame:
+    """Interactive vintage curve (see ``plans.views.vintage_slice`` for the cut options)."""
+    return views.vintage_slice(loan_marts.vintages(_loan_base(spark, folder)), **cut)
+
+
+def hazard_slice(spark: SparkSession, folder: str, **cut) -> DataFrame:
+    """Interactive hazard-rate curves by report date."""
+    return views.hazard_slice(loan_marts.hazard(_loan_base(spark, folder)), **cut)
+
+
+def roll_rate_slice(spark: SparkSession, folder: str, **cut) -> DataFrame:
+    """Interactive 0 -> 1-30 days roll-rate curve by report date."""
+    return views.roll_rate_slice(loan_marts.hazard(_loan_base(spark, folder)), **cut)
+
+
+def dq_results_by_color(spark: SparkSession, folder: str, color: str = "all") -> DataFrame:
+    """Panel and issue rule results of one colour, or all of them."""
+    i = load_inputs(spark, folder)
+    return dq_summary.results_by_color(i.portfolio, i.issues, color)
+
+
+def dq_color_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of rules per traffic-light colour across both suites."""
+    i = load_inputs(spark, folder)
+    return dq_summary.color_counts(i.portfolio, i.issues)
+
+
+# -- analytics -------------------------------------------------------------------
+
+def panel_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans with missing report months inside their observed span."""
+    return analytics.month_gaps(load_inputs(spark, folder).portfolio)
+
+
+def build_row_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys added, removed, changed and unchanged between builds per date."""
+    i = load_inputs(spark, folder)
+    return analytics.build_row_diff(i.portfolio, i.portfolio_prev)
+
+
+def issues_panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued loans seen in the panel, and panel loans never issued, per issue month."""
+    i = load_inputs(spark, folder)
+    return analytics.issues_reconciliation(i.issues, i.portfolio)
+
+
+def restructured_share_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loan-months and exposure of loans restructured since 2021."""
+    i = load_inputs(spark, folder)
+    return analytics.restructured_share(i.portfolio, i.restruct)
+
+
+def top_client_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten largest clients by exposure at the latest date and their share."""
+    return analytics.top_clients(load_inputs(spark, folder).portfolio)
+
+
+def entity_mix_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Sole traders versus companies per date."""
+    return analytics.entity_mix(load_inputs(spark, folder).portfolio)
+
+
+def delinquency_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-month movements between delinquency buckets per date."""
+    return analytics.transition_pairs(load_inputs(spark, folder).portfolio)
+
+
+def delinquency_bucket_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket distribution projected twelve months ahead."""
+    return analytics.bucket_projection(load_inputs(spark, folder).portfolio)
+
+
+def lifetime_pd_from_hazard(spark: SparkSession, folder: str) -> DataFrame:
+    """Default hazard by months on book and cumulative lifetime PD."""
+    return analytics.lifetime_pd(load_inputs(spark, folder).portfolio)
+
+
+def cumulative_default_by_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative default share of each generation by months on book."""
+    return analytics.cumulative_default(load_inputs(spark, folder).portfolio)
+
+
+def pd_calibration_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed default rate against mean PD per rating and date."""
+    return analytics.pd_calibration(load_inputs(spark, folder).portfolio)
+
+
+def pd_powerstat_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and PowerStat of PIT PD per date."""
+    return analytics.pd_powerstat(load_inputs(spark, folder).portfolio)
+
+
+def lgd_backtest_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Realised against long-run LGD per date."""
+    return analytics.lgd_backtest(load_inputs(spark, folder).portfolio)
+
+
+def model_monitoring_traffic_light(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic lights of PD discriminatory power and LGD deviation."""
+    return analytics.model_monitoring(load_inputs(spark, folder).portfolio)
+
+
+def approx_distinct_clients_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct clients and loans per date."""
+    return analytics.approx_distinct_clients(load_inputs(spark, folder).portfolio)
+
+
+def approx_delinq_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate days-past-due percentiles of delinquent rows per date."""
+    return analytics.approx_delinquency_quantiles(load_inputs(spark, folder).portfolio)
+
+
+def approx_pd_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate PIT PD percentiles per date and product type."""
+    return analytics.approx_pd_quantiles(load_inputs(spark, folder).portfolio)
+
+
+def pd_logistic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-parameter logistic recalibration of PIT PD to realised defaults."""
+    return analytics.logistic_recalibration(load_inputs(spark, folder).portfolio)
