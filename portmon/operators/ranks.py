@@ -28,7 +28,7 @@ def weight_below(values: DataFrame, group: Sequence[str], value: str, weights: S
     group = list(group)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy(*group).agg(F.percentile_approx(value, fractions, 1000).alias("_bounds"))
-    placed = (values.join(bounds, on=group, how="inner")
+    placed = (_join_null_safe(values, bounds, group)
               .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
               .drop("_bounds"))
     totals = placed.groupBy(*group, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
@@ -38,6 +38,16 @@ def weight_below(values: DataFrame, group: Sequence[str], value: str, weights: S
                               for w in weights])
     within = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = placed.select("*", *[F.coalesce(F.sum(w).over(within), F.lit(0)).alias(f"_in_{w}") for w in weights])
-    return (local.join(offsets, on=[*group, "_bucket"], how="inner")
+    return (_join_null_safe(local, offsets, [*group, "_bucket"])
             .select(*values.columns,
                     *[(F.col(f"_off_{w}") + F.col(f"_in_{w}")).alias(f"{w}_below") for w in weights]))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])

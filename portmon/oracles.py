@@ -44,6 +44,24 @@ ORACLE_FILES = {
     "loan_category_lookup": "plans/panel_product_categories.sql",
     "hazard_rates_by_date": "plans/roll_hazard_numerators_by_date.sql",
     "vintage_curve_by_generation": "plans/new_loan_vintage_curves.sql",
+    "kpi_cards": "plans/headline_cards.sql",
+    "product_share_by_date": "plans/product_shares_by_date.sql",
+    "product_mix_latest": "plans/product_mix_at_latest_date.sql",
+    "build_compare_series": "plans/build_comparison_long_series.sql",
+    "issue_vintage_slice": "plans/issue_vintage_in_year_range.sql",
+    "issues_by_type_slice": "plans/issued_count_of_term_loans.sql",
+    "panel_month_gaps": "plans/loans_with_month_gaps.sql",
+    "build_row_diff": "plans/key_changes_between_builds.sql",
+    "issues_panel_reconciliation": "plans/issued_loans_in_panel.sql",
+    "restructured_share_by_date": "plans/restructured_loans_share.sql",
+    "top_client_exposure": "plans/largest_clients_at_latest_date.sql",
+    "entity_mix_by_date": "plans/sole_traders_and_companies_by_date.sql",
+    "delinquency_transition_matrix": "plans/bucket_transitions_by_date.sql",
+    "lifetime_pd_from_hazard": "plans/default_hazard_by_months_on_book.sql",
+    "cumulative_default_by_generation": "plans/generation_cumulative_default.sql",
+    "pd_calibration_by_rating": "plans/pd_calibration_by_rating_grade.sql",
+    "pd_powerstat_by_date": "plans/pd_auc_by_date.sql",
+    "lgd_backtest_by_date": "plans/lgd_deviation_by_date.sql",
 }
 
 
