@@ -65,6 +65,42 @@ ORACLE_FILES = {
 }
 
 
+# Rule families whose (rule_id, value, color) results make up the row-rule suite.
+ROW_RULE_QUERIES = (
+    "dq_rules_delinquency_default", "dq_rules_pd_rating", "dq_rules_lgd_realised", "dq_rules_lgd_model",
+    "dq_rules_ccf", "dq_rules_completeness", "dq_rules_dates_balances_cash",
+)
+# Every panel rule (58) and the issues rule.
+ALL_RULE_QUERIES = ROW_RULE_QUERIES + (
+    "dq_qt5_duplicate_keys", "dq_group_rules_lgd_ccf", "dq_qt3_default_pairs", "dq_qt58_flag_without_default",
+    "dq_lag_rules", "dq_freshness_rules",
+)
+
+
+def _union_of(names) -> str:
+    parts = [f"SELECT rule_id, value, color FROM (\n{oracle_sql_text(n)}\n)" for n in names]
+    return "\nUNION ALL\n".join(parts)
+
+
+def row_rules_sql() -> str:
+    """All 48 row-level rule results."""
+    return _union_of(ROW_RULE_QUERIES)
+
+
+def all_rule_results_sql() -> str:
+    """All 59 rule results (panel and issues)."""
+    issues = f"SELECT rule_id, value, color FROM (\n{oracle_sql_text('mart_dqa_issues')}\n)"
+    return _union_of(ALL_RULE_QUERIES) + "\nUNION ALL\n" + issues
+
+
+def color_counts_sql() -> str:
+    """Number of rules per colour, all three colours present."""
+    return ("WITH r AS (\n" + all_rule_results_sql() + "\n)\n"
+            "SELECT c.color, count(r.rule_id)::BIGINT AS rules\n"
+            "FROM (VALUES ('red'), ('yellow'), ('green')) c(color) LEFT JOIN r ON r.color = c.color\n"
+            "GROUP BY c.color")
+
+
 def oracle_sql_text(name: str) -> str:
     """The reference SQL of query ``name``."""
     return (_HERE / ORACLE_FILES[name]).read_text(encoding="utf-8")
@@ -72,4 +108,7 @@ def oracle_sql_text(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """All reference SQL texts by query name."""
-    return {name: oracle_sql_text(name) for name in ORACLE_FILES}
+    texts = {name: oracle_sql_text(name) for name in ORACLE_FILES}
+    texts["dq_results_by_color"] = all_rule_results_sql()
+    texts["dq_color_counts"] = color_counts_sql()
+    return texts

@@ -9,16 +9,22 @@ modules, which take and return DataFrames.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portmon.plans import analytics
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
 from portmon.plans import portfolio as portfolio_marts
+from portmon.plans import registry
 from portmon.plans import views
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.quality import summary as dq_summary
+from portmon.session import new_run_dir
+from portmon.sources import panel_store
+from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import load_inputs
 
 
@@ -376,3 +382,33 @@ def approx_pd_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def pd_logistic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
     """Two-parameter logistic recalibration of PIT PD to realised defaults."""
     return analytics.logistic_recalibration(load_inputs(spark, folder).portfolio)
+
+
+# -- storage and orchestration -------------------------------------------------------
+
+def _store(spark: SparkSession) -> SnapshotStore:
+    return SnapshotStore(spark, new_run_dir(spark, "snapshots"))
+
+
+def snapshot_get_or_compute(spark: SparkSession, folder: str, mart: str = "mart_npl", update: bool = False,
+                            as_of: str | None = None) -> DataFrame:
+    """A mart from the snapshot store (computed and stored on a miss or update), with its date."""
+    return registry.get_or_compute(load_inputs(spark, folder), _store(spark), mart, update, as_of)
+
+
+def refresh_all_marts(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Rebuild and store all thirteen marts; one status row per mart."""
+    return registry.refresh_all(spark, load_inputs(spark, folder), _store(spark),
+                                as_of or date.today().isoformat())
+
+
+def export_marts_json(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Write every mart's latest snapshot as JSON lines; records written per mart."""
+    out = new_run_dir(spark, "json")
+    return registry.export_json(spark, load_inputs(spark, folder), _store(spark), out, as_of)
+
+
+def load_portfolio_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the panel's report dates, store valid rows by month, quarantine the rest."""
+    run = new_run_dir(spark, "load")
+    return panel_store.load_panel(load_inputs(spark, folder).portfolio, f"{run}/panel", f"{run}/quarantine")
