@@ -18,6 +18,7 @@ from portmon.functions import measures as m
 from portmon.operators.joins import broadcast_if_small
 from portmon.operators.ranks import weight_below
 from portmon.plans.loan_base import first_restructuring
+from portmon.session import ensure_checkpoint_dir
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
 STATES = BUCKETS + ("exit",)
@@ -200,6 +201,7 @@ def bucket_projection(portfolio: DataFrame, horizons: int = 12) -> DataFrame:
     checkpointed so the 12 multiplication steps do not re-run the panel plan.
     """
     spark = portfolio.sparkSession
+    ensure_checkpoint_dir(spark)
     pairs = (transition_pairs(portfolio)
              .where((F.col("from_bucket") != "unknown") & (F.col("to_bucket") != "unknown"))
              .groupBy("from_bucket", "to_bucket").agg(F.sum("pairs").alias("pairs")))
@@ -410,6 +412,7 @@ def logistic_recalibration(portfolio: DataFrame, max_iter: int = 50, tol: float
     defaults, no non-defaults, or separated classes) gives NULL a, b, log_loss.
     """
     spark = portfolio.sparkSession
+    ensure_checkpoint_dir(spark)
     x = F.log(F.col("pd_pit") / (1 - F.col("pd_pit")))
     rows = portfolio.where((F.col("cur_default") == 0) & F.col("default_in_1y_flag").isin(0, 1)
                            & (F.col("pd_pit") > 0) & (F.col("pd_pit") < 1))

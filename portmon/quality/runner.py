@@ -134,41 +134,51 @@ def _lag_rules(cells: DataFrame, ids: set[str]) -> DataFrame:
     return linked.agg(*aggs)
 
 
-def default_history_pairs(cells: DataFrame) -> DataFrame:
-    """Link every dated cell of a loan with the loan's cells 0 < months <= 12 later.
+def _dated_cells(cells: DataFrame) -> DataFrame:
+    return (cells
+            .where(F.col("agr_cred_id").isNotNull() & dt.is_iso_date("report_dt"))
+            .withColumn("_date", dt.iso_date("report_dt"))
+            .withColumn("_mi", dt.month_index("_date")))
 
-    Months between two dates more than 0 and at most 12 apart differ in month
-    index by 0 to 12, so each earlier cell is expanded to 13 target months and
+
+def following_year_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Link each earlier cell with the same loan's later cells 0 < months <= 12 ahead.
+
+    Two dates more than 0 and at most 12 months apart differ in month index
+    by 0 to 12, so each earlier cell is expanded to 13 target months and
     equi-joined on (loan, month index); the exact month distance is checked
     after the join. Work grows with cells x 13, never with rows squared.
+    Both inputs are dated cells (see ``_dated_cells``).
     """
-    dated = (cells
-             .where(F.col("agr_cred_id").isNotNull() & dt.is_iso_date("report_dt"))
-             .withColumn("_date", dt.iso_date("report_dt"))
-             .withColumn("_mi", dt.month_index("_date")))
-    earlier = (dated
-               .where((F.col("n_perf_flag0") > 0) | (F.col("n_flag1") > 0))
-               .select("agr_cred_id", F.col("report_dt").alias("a_report_dt"), F.col("_date").alias("a_date"),
-                       "n_perf_flag0", "n_flag1",
-                       F.explode(F.sequence(F.col("_mi"), F.col("_mi") + 12)).alias("_mi")))
-    later = dated.select("agr_cred_id", "_mi", F.col("_date").alias("b_date"), "n_default",
-                         "n_default_known", "max_default")
-    gap = dt.months_between(F.col("b_date"), F.col("a_date"))
-    return (earlier.join(later, on=["agr_cred_id", "_mi"], how="inner")
-            .where((gap > 0) & (gap <= 12)))
+    a = earlier.select(*[F.col(c).alias(f"a_{c}") if c not in ("agr_cred_id",) else F.col(c)
+                         for c in earlier.columns if c != "_mi"],
+                       F.explode(F.sequence(F.col("_mi"), F.col("_mi") + 12)).alias("_mi"))
+    b = later.select("agr_cred_id", "_mi", *[F.col(c).alias(f"b_{c}") for c in later.columns
+                                             if c not in ("agr_cred_id", "_mi")])
+    gap = dt.months_between(F.col("b__date"), F.col("a__date"))
+    return a.join(b, on=["agr_cred_id", "_mi"], how="inner").where((gap > 0) & (gap <= 12))
 
 
 def _default_history_rules(cells: DataFrame, ids: set[str]) -> list[DataFrame]:
-    pairs = default_history_pairs(cells)
+    """qt3 links performing zero-flag cells to defaulted cells; qt58 links
+    flagged cells to every later cell. Each join keeps only the cells that can
+    contribute to its rule."""
+    dated = _dated_cells(cells)
     out = []
     if "qt3" in ids:
-        out.append(pairs.agg(F.coalesce(F.sum(F.col("n_perf_flag0") * F.col("n_default")), F.lit(0)).alias("qt3")))
+        pairs = following_year_pairs(
+            dated.where(F.col("n_perf_flag0") > 0).select("agr_cred_id", "_mi", "_date", "n_perf_flag0"),
+            dated.where(F.col("n_default") > 0).select("agr_cred_id", "_mi", "_date", "n_default"))
+        out.append(pairs.agg(F.coalesce(F.sum(F.col("a_n_perf_flag0") * F.col("b_n_default")), F.lit(0))
+                             .alias("qt3")))
     if "qt58" in ids:
-        per_obs = (pairs.where(F.col("n_flag1") > 0)
-                   .groupBy("agr_cred_id", "a_report_dt")
-                   .agg(F.max("n_flag1").alias("n_obs"),
-                        F.sum("n_default_known").alias("known"),
-                        F.max("max_default").alias("worst")))
+        pairs = following_year_pairs(
+            dated.where(F.col("n_flag1") > 0).select("agr_cred_id", "_mi", "_date", "report_dt", "n_flag1"),
+            dated.select("agr_cred_id", "_mi", "_date", "n_default_known", "max_default"))
+        per_obs = (pairs.groupBy("agr_cred_id", "a_report_dt")
+                   .agg(F.max("a_n_flag1").alias("n_obs"),
+                        F.sum("b_n_default_known").alias("known"),
+                        F.max("b_max_default").alias("worst")))
         out.append(per_obs.agg(count_where((F.col("n_obs") * F.col("known") > 11)
                                            & (F.col("worst") == 0)).alias("qt58")))
     return out
