@@ -53,14 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    root = shared_dir(spark)
-    return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
