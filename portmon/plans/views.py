@@ -202,3 +202,16 @@ def roll_rate_slice(hazard: DataFrame, categories: Sequence[int] | None = None,
             .agg(F.sum("balance_denom").alias("balance_denom"),
                  F.try_divide(F.sum("rol_1_1"), F.sum("balance_denom")).alias("roll_rate"))
             .orderBy("report_dt"))
+
+
+def issues_on_report_axis(issue_mart: DataFrame) -> DataFrame:
+    """Issue marts keyed by ``generation`` shown on the report-date axis of the charts."""
+    return issue_mart.withColumn("report_dt", F.col("generation"))
+
+
+def split_series(mart: DataFrame, split_column: str, value_column: str,
+                 argument_column: str = "report_dt") -> DataFrame:
+    """Long (argument, split, value) rows ordered for one line per split value."""
+    return (mart.select(F.col(argument_column).alias("argument"), F.col(split_column).alias("split"),
+                        F.col(value_column).cast("double").alias("value"))
+            .orderBy("split", "argument"))
