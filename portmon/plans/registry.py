@@ -6,13 +6,14 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
 from portmon.plans import portfolio as portfolio_marts
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
+from portmon.quality.runner import MATERIALISE_MIN_BYTES
+from portmon.session import estimated_bytes, materialise
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import PanelInputs
 
@@ -21,6 +22,22 @@ def _loan_base(i: PanelInputs) -> DataFrame:
     return loan_marts.loan_base(i.portfolio, i.issues, i.applications, i.restruct, i.product_category)
 
 
+# Columns of the loan base that the vintage and hazard marts read.
+SHARED_BASE_COLUMNS = ["agr_cred_id", "ym", "report_dt", "signed_dt", "generation", "mob", "IP", "restruct",
+                       "category_code", "route", "clear_agr_cred", "gen_summ", "summ", "cur_default",
+                       "delinq_days", "balance", "dpd1", "dpd30", "dpd60", "dpd90"]
+
+
+def shared_loan_base(i: PanelInputs) -> DataFrame:
+    """The loan base narrowed to what vintages and hazard need; for a large
+    panel written once to the shared folder so both marts read it instead of
+    each re-running the joins."""
+    base = _loan_base(i).select(*SHARED_BASE_COLUMNS)
+    if estimated_bytes(i.portfolio) >= MATERIALISE_MIN_BYTES:
+        base = materialise(base, "loan-base")
+    return base
+
+
 # mart name -> how to compute it from the inputs
 MARTS: dict[str, Callable[[PanelInputs], DataFrame]] = {
     "mart_risk_metrics": lambda i: portfolio_marts.risk_metrics(i.portfolio),
@@ -48,9 +65,15 @@ def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
     """
     store.clear()
     status = []
+    base = None
     for name, compute in MARTS.items():
         try:
-            store.write(name, compute(inputs), as_of)
+            if name in ("mart_vintages", "mart_hazard"):
+                base = base if base is not None else shared_loan_base(inputs)
+                result = loan_marts.vintages(base) if name == "mart_vintages" else loan_marts.hazard(base)
+            else:
+                result = compute(inputs)
+            store.write(name, result, as_of)
             rows = store.read(name, date.fromisoformat(str(as_of))).count()
             status.append((name, True, rows))
         except Exception:
@@ -84,7 +107,3 @@ def export_json(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
         counts.append((name, spark.read.text(target).count()))
     return spark.createDataFrame(counts, "mart string, records bigint")
 
-
-def stamped(df: DataFrame, snapshot_date: date | str) -> DataFrame:
-    """Attach a constant ``snapshot_date`` column."""
-    return df.withColumn("snapshot_date", F.lit(str(snapshot_date)).cast("date"))

@@ -7,10 +7,11 @@ Instead of one job per rule, rules are grouped by how they are computed:
 * duplicate keys, the previous-row rules and the two default-history rules
   share one shuffle of the panel by (loan, report date): a window orders each
   (loan, date) group, one aggregate per group keeps counts plus the group's
-  first and last row, a small window over those groups links each group to
-  the loan's previous one, and a month-offset equi-join of the groups
-  (loan, month + k for k = 0..12) pairs observations with the next twelve
-  months, so no per-row pairs are built;
+  first and last row (the cells are written once to the shared folder and
+  read by every rule), a small window over those groups links each group to the loan's
+  previous one, and a month-offset equi-join of the groups (loan, month + k
+  for k = 0..12) pairs observations with the next twelve months, so no
+  per-row pairs are built;
 * loans with too many realised LGD/CCF values: one grouped aggregate.
 
 Every plan pre-aggregates before it shuffles where the rule allows it, and no
@@ -31,9 +32,12 @@ from portmon.functions import dates as dt
 from portmon.functions.traffic import color_of
 from portmon.operators.aggregates import count_where
 from portmon.quality import rules as R
+from portmon.session import estimated_bytes, materialise
 
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
 SECONDS_PER_MONTH = 2628288
+# Panels above this estimated size get their history cells written once.
+MATERIALISE_MIN_BYTES = 512 * 1024 * 1024
 
 RESULT_SCHEMA = StructType([
     StructField("rule_id", StringType()),
@@ -207,7 +211,13 @@ def rule_values(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_
         parts.append(head)
     history_kinds = (R.DUPLICATE_KEYS, R.LAG, R.DEFAULT_PAIRS, R.FLAG_WITHOUT_DEFAULT)
     if any(k in kinds for k in history_kinds):
+        # Several rules read the cells. For a large panel they are written once
+        # as a Parquet table in the shared folder, so the panel is scanned and
+        # shuffled a single time and every rule reads only the columns it needs;
+        # a small panel is cheaper to re-read than to write out.
         cells = history_cells(panel)
+        if estimated_bytes(panel) >= MATERIALISE_MIN_BYTES:
+            cells = materialise(cells, "dq-cells")
         if R.DUPLICATE_KEYS in kinds:
             parts.append(_value_rows(_duplicate_keys(cells), ["qt5"]))
         if R.LAG in kinds:

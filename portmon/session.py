@@ -77,3 +77,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialise(df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder below the shared folder
+    and return it read back: later plans start from the table (lineage cut,
+    survives executor loss) and read only the columns they use."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def estimated_bytes(df) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for plain scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
