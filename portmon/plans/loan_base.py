@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portmon.functions import dates as dt
 from portmon.functions import measures as m
 from portmon.operators.intervals import events_by_month, match_window_events
-from portmon.operators.joins import broadcast_if_small
+from portmon.operators.joins import broadcast_if_small, left_join_spreading_nulls
 from portmon.operators.offsets import forward_sums
 
 NEW_BUSINESS_FROM = "2021-01-01"
@@ -121,7 +121,8 @@ def loan_base(portfolio: DataFrame, issues: DataFrame, applications: DataFrame,
     """Loan-months (no guarantees) with route, restructuring, category and flags.
 
     Per-loan attributes are joined once on ``agr_cred_id`` (issues and route
-    combined first), the restructuring lookup on the ledger id and the
+    combined first; rows without a loan id are spread over partitions rather
+    than pooled in one), the restructuring lookup on the ledger id and the
     category on the product - the latter two broadcast when small.
     """
     report = dt.iso_date("report_dt")
@@ -138,10 +139,10 @@ def loan_base(portfolio: DataFrame, issues: DataFrame, applications: DataFrame,
     restructured = broadcast_if_small(first_restructuring(restruct).select("id", "restruct"))
     categories = broadcast_if_small(resolve_product_categories(product_category)
                                     .select(F.col("Product").alias("_dim_product"), "category", "code"))
-    base = (panel
-            .join(per_loan, on="agr_cred_id", how="left")
-            .join(restructured, panel["eks_src_id"] == restructured["id"], "left")
-            .join(categories, panel["product"] == categories["_dim_product"], "left"))
+    with_loan = left_join_spreading_nulls(panel, per_loan, "agr_cred_id")
+    base = (with_loan
+            .join(restructured, with_loan["eks_src_id"] == restructured["id"], "left")
+            .join(categories, with_loan["product"] == categories["_dim_product"], "left"))
     return base.select(
         "report_dt", "inn", "agr_cred_id", "delinq_days", "balance_at_report_dt", "off_balance_at_report_dt",
         "cred_type", "unused_limit_rub", "signed_dt", "cur_default", "issue_dt", "debt_ovr_rub", "debt_due_rub",
