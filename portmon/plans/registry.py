@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,27 +59,40 @@ MARTS: dict[str, Callable[[PanelInputs], DataFrame]] = {
 
 
 def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
-                as_of: date | str) -> DataFrame:
+                as_of: date | str, parallel_jobs: int = 4) -> DataFrame:
     """Clear the store, rebuild every mart and store it under ``as_of``.
 
-    A failing mart is reported with ``ok = false`` and does not stop the
-    others. Returns (mart, ok, rows) with rows counted from the stored data.
+    Marts are submitted from ``parallel_jobs`` threads, so Spark runs several
+    small jobs side by side instead of one after another. A failing mart is
+    reported with ``ok = false`` and does not stop the others. Vintages and
+    hazard share one narrowed loan base. Returns (mart, ok, rows) with rows
+    counted from the stored data.
     """
     store.clear()
-    status = []
-    base = None
-    for name, compute in MARTS.items():
+    lock = threading.Lock()
+    shared: dict[str, DataFrame] = {}
+
+    def loan_base_once() -> DataFrame:
+        with lock:
+            if "base" not in shared:
+                shared["base"] = shared_loan_base(inputs)
+            return shared["base"]
+
+    def rebuild(name: str) -> tuple[str, bool, int | None]:
         try:
-            if name in ("mart_vintages", "mart_hazard"):
-                base = base if base is not None else shared_loan_base(inputs)
-                result = loan_marts.vintages(base) if name == "mart_vintages" else loan_marts.hazard(base)
+            if name == "mart_vintages":
+                result = loan_marts.vintages(loan_base_once())
+            elif name == "mart_hazard":
+                result = loan_marts.hazard(loan_base_once())
             else:
-                result = compute(inputs)
+                result = MARTS[name](inputs)
             store.write(name, result, as_of)
-            rows = store.read(name, date.fromisoformat(str(as_of))).count()
-            status.append((name, True, rows))
+            return name, True, store.read(name, date.fromisoformat(str(as_of))).count()
         except Exception:
-            status.append((name, False, None))
+            return name, False, None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        status = list(pool.map(rebuild, MARTS))
     return spark.createDataFrame(status, "mart string, ok boolean, rows bigint")
 
 
