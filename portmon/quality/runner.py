@@ -15,7 +15,7 @@ Instead of one job per rule, rules are grouped by how they are computed:
 * loans with too many realised LGD/CCF values: one grouped aggregate.
 
 Every plan pre-aggregates before it shuffles where the rule allows it, and no
-group is ever collected into one task beyond one (loan, date) cell. A rule
+group is ever collected into one task. A rule
 whose input columns are missing is reported with status ``skipped`` and no
 value instead of failing the suite.
 """
@@ -32,6 +32,7 @@ from portmon.functions import dates as dt
 from portmon.functions.traffic import color_of
 from portmon.operators.aggregates import count_where
 from portmon.quality import rules as R
+from portmon.quality.previous_row import previous_row_hits
 from portmon.session import estimated_bytes, materialise
 
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
@@ -44,7 +45,6 @@ RESULT_SCHEMA = StructType([
     StructField("value", DoubleType()),
 ])
 
-LAG_ORDER = ["eks_src_id", "balance_at_report_dt", "delinq_days", "cash_flow", "cash_flow_disc"]
 
 
 def _value_rows(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
@@ -79,28 +79,15 @@ def _row_and_freshness(panel: DataFrame, row_rules: Sequence[R.Rule], fresh: Seq
 
 
 def history_cells(panel: DataFrame) -> DataFrame:
-    """One row per (loan, report date) cell with what the history rules need.
+    """One row per (loan, report date) cell with the counts the history rules need.
 
-    The panel is shuffled once by (agr_cred_id, report_dt); a window inside
-    each cell finds every row's predecessor among the cell's rows, and the
-    aggregate that follows reuses that partitioning (no second shuffle).
+    A plain grouped aggregate: partial counts are combined in every task
+    before the shuffle, so a hot loan or the pooled NULL-id rows arrive as
+    a few pre-aggregated rows per task.
     """
-    w = Window.partitionBy("agr_cred_id", "report_dt").orderBy(*[F.col(c).asc_nulls_first() for c in LAG_ORDER])
-    rows = panel.select("agr_cred_id", "report_dt", *LAG_ORDER, "cur_default", "default_in_1y_flag")
-    rows = (rows
-            .withColumn("_prev_bal", F.lag("balance_at_report_dt").over(w))
-            .withColumn("_prev_dd", F.lag("delinq_days").over(w)))
-    same_balance = F.col("balance_at_report_dt") == F.col("_prev_bal")
-    valid_date = dt.is_iso_date("report_dt")
-    row_struct = F.struct(*[F.col(c) for c in LAG_ORDER])
-    return (rows
+    return (panel
             .groupBy("agr_cred_id", "report_dt")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 count_where(same_balance & (F.col("cash_flow") > 0)).alias("in_cell_qt54"),
-                 count_where(same_balance & (F.col("cash_flow_disc") > 0)).alias("in_cell_qt55"),
-                 count_where(valid_date & (F.col("delinq_days") - F.col("_prev_dd") > 0)).alias("in_cell_qt59"),
-                 F.min(row_struct).alias("first_row"),
-                 F.max(row_struct).alias("last_row"),
                  count_where((F.col("cur_default") == 0) & (F.col("default_in_1y_flag") == 0)).alias("n_perf_flag0"),
                  count_where(F.col("cur_default") == 1).alias("n_default"),
                  count_where(F.col("default_in_1y_flag") == 1).alias("n_flag1"),
@@ -112,32 +99,6 @@ def _duplicate_keys(cells: DataFrame) -> DataFrame:
     return cells.agg(count_where(F.col("n_rows") > 1).alias("qt5"))
 
 
-def _lag_rules(cells: DataFrame, ids: set[str]) -> DataFrame:
-    """Previous-row rules: within-cell hits plus the hit at each cell's first row.
-
-    A cell's first row follows the last row of the loan's previous cell; the
-    window linking cells holds one row per (loan, date), so even the pooled
-    NULL-id loan contributes only as many rows as there are dates.
-    """
-    w = Window.partitionBy("agr_cred_id").orderBy(F.col("report_dt").asc_nulls_first())
-    linked = (cells
-              .select("agr_cred_id", "report_dt", "first_row", "in_cell_qt54", "in_cell_qt55", "in_cell_qt59",
-                      F.lag("last_row").over(w).alias("prev_last"),
-                      F.lag("report_dt").over(w).alias("prev_dt")))
-    first, prev = F.col("first_row"), F.col("prev_last")
-    same_balance = first["balance_at_report_dt"] == prev["balance_at_report_dt"]
-    elapsed = F.datediff(dt.iso_date("report_dt"), dt.iso_date("prev_dt"))
-    grew_too_fast = (first["delinq_days"] - prev["delinq_days"]) > elapsed
-    aggs = []
-    if "qt54" in ids:
-        aggs.append((F.sum("in_cell_qt54") + count_where(same_balance & (first["cash_flow"] > 0))).alias("qt54"))
-    if "qt55" in ids:
-        aggs.append((F.sum("in_cell_qt55") + count_where(same_balance & (first["cash_flow_disc"] > 0))).alias("qt55"))
-    if "qt59" in ids:
-        aggs.append((F.sum("in_cell_qt59") + count_where(grew_too_fast)).alias("qt59"))
-    return linked.agg(*aggs)
-
-
 def _dated_cells(cells: DataFrame) -> DataFrame:
     return (cells
             .where(F.col("agr_cred_id").isNotNull() & dt.is_iso_date("report_dt"))
@@ -221,8 +182,8 @@ def rule_values(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_
         if R.DUPLICATE_KEYS in kinds:
             parts.append(_value_rows(_duplicate_keys(cells), ["qt5"]))
         if R.LAG in kinds:
-            lag_ids = {r.rule_id for r in kinds[R.LAG]}
-            parts.append(_value_rows(_lag_rules(cells, lag_ids), sorted(lag_ids)))
+            lag_ids = sorted(r.rule_id for r in kinds[R.LAG])
+            parts.append(_value_rows(previous_row_hits(panel).select(*lag_ids), lag_ids))
         pair_ids = {r.rule_id for r in kinds.get(R.DEFAULT_PAIRS, []) + kinds.get(R.FLAG_WITHOUT_DEFAULT, [])}
         for frame in _default_history_rules(cells, pair_ids):
             parts.append(_value_rows(frame, frame.columns))

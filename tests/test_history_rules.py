@@ -132,3 +132,12 @@ def test_missing_column_is_skipped_not_failed(spark):
     assert result["qt43"]["status"] == "skipped" and result["qt43"]["value"] is None
     assert result["qt44"]["status"] == "skipped"
     assert result["qt1"]["status"] == "ok"
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_previous_row_scan_is_exact_across_partition_borders(spark, partitions):
+    from portmon.quality.previous_row import previous_row_hits
+    rows = random_panel(7, n=220)
+    got = previous_row_hits(_frame(spark, rows), partitions).first().asDict()
+    expected = brute_force(rows)
+    assert got == {k: expected[k] for k in ("qt54", "qt55", "qt59")}
