@@ -170,8 +170,10 @@ def transition_pairs(portfolio: DataFrame) -> DataFrame:
     product of the two counts after one equi-join on (loan, month).
     """
     rows = dated_loan_rows(portfolio).withColumn("_bucket", m.dpd_bucket())
-    last_month = rows.agg(F.max("_mi").alias("_max_mi"))
-    origin = (rows.join(F.broadcast(last_month), F.col("_mi") < F.col("_max_mi"), "inner")
+    last_month = rows.agg(F.max("_mi").alias("_max_mi")).withColumn("_one", F.lit(1))
+    origin = (rows.withColumn("_one", F.lit(1))
+              .join(F.broadcast(last_month), on="_one", how="inner")
+              .where(F.col("_mi") < F.col("_max_mi"))
               .groupBy("agr_cred_id", "_mi", "report_dt", F.col("_bucket").alias("from_bucket"))
               .agg(F.count(F.lit(1)).alias("_n"), F.sum("balance_at_report_dt").alias("_bal"),
                    F.count("balance_at_report_dt").alias("_n_bal")))
@@ -214,8 +216,8 @@ def bucket_projection(portfolio: DataFrame, horizons: int = 12) -> DataFrame:
                .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"), F.lit(1.0).alias("p")))
     matrix = moving.where(F.col("from_state") != "exit").unionByName(staying).checkpoint()
     rows = dated_loan_rows(portfolio).withColumn("state", m.dpd_bucket()).where(F.col("state") != "unknown")
-    last_month = rows.agg(F.max("_mi").alias("_max_mi"))
-    latest = rows.join(F.broadcast(last_month), F.col("_mi") == F.col("_max_mi"), "inner")
+    last_month = rows.agg(F.max("_mi").alias("_mi"))
+    latest = rows.join(F.broadcast(last_month), on="_mi", how="inner")
     counts = latest.groupBy("state").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_all"))
     vector = (counts.withColumn("_one", F.lit(1))

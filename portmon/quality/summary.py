@@ -34,5 +34,5 @@ def color_counts(portfolio: DataFrame, issues: DataFrame, as_of: str = runner.DE
     spark = portfolio.sparkSession
     colors = spark.createDataFrame([(c,) for c in COLORS], "color string")
     counts = results_by_color(portfolio, issues, "all", as_of).groupBy("color").agg(F.count(F.lit(1)).alias("n"))
-    return (F.broadcast(colors).join(counts, on="color", how="left")
+    return (colors.join(counts, on="color", how="left")
             .select("color", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rules")))
