@@ -1,8 +1,10 @@
 """Portfolio marts: one row per report date (or date and product type).
 
-Each mart is a single scan of the panel followed by one hash aggregate. The
-report date is grouped as stored (text), so NULL and malformed dates stay
-visible as their own groups instead of being silently dropped.
+Every mart here is a roll-up of the panel cube (exact sums and counts per
+report date and product type, see ``plans.panel_cube``); pass a precomputed
+``cube`` to build several marts from one scan of the panel. The report date
+is grouped as stored (text), so NULL and malformed dates stay visible as
+their own groups instead of being silently dropped.
 """
 
 from __future__ import annotations
@@ -10,119 +12,118 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portmon.functions import measures as m
-from portmon.operators.aggregates import count_where, drop_last_groups, has_rows_where, mean_where
+from portmon.operators.aggregates import drop_last_groups
+from portmon.plans.panel_cube import double_sum, panel_cube, ratio
 
 
-def npl_shares(portfolio: DataFrame) -> DataFrame:
+def npl_shares(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Share of loan-months more than 90 and more than 0 days past due, per date.
 
     NULL days past due stay in the denominator and count as not past due.
     """
-    return (portfolio
-            .groupBy("report_dt")
-            .agg(F.avg(m.dpd_flag(90)).cast("double").alias("npl91"),
-                 F.avg(m.dpd_flag(0)).cast("double").alias("npl1"))
+    cube = panel_cube(portfolio) if cube is None else cube
+    return (cube.groupBy("report_dt")
+            .agg((F.sum("n_dpd90") / F.sum("n_rows")).cast("double").alias("npl91"),
+                 (F.sum("n_dpd0") / F.sum("n_rows")).cast("double").alias("npl1"))
             .orderBy("report_dt"))
 
 
-def balances(portfolio: DataFrame) -> DataFrame:
+def balances(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Due/overdue principal and interest, their row-wise total and off-balance, per date.
 
     Sums are exact decimals converted to double at the end; a row with any
     NULL term adds nothing to ``total_balance``.
     """
-    return (portfolio
-            .groupBy("report_dt")
-            .agg(m.to_double_sum(F.col("debt_due_rub")).alias("total_due_debt"),
-                 m.to_double_sum(F.col("debt_ovr_rub")).alias("total_ovr_debt"),
-                 m.to_double_sum(F.col("intrst_due_bal_rub")).alias("total_due_int"),
-                 m.to_double_sum(F.col("intrst_ovr_bal_rub")).alias("total_ovr_int"),
-                 m.to_double_sum(m.four_term_balance()).alias("total_balance"),
-                 m.to_double_sum(F.col("off_balance_at_report_dt")).alias("total_offbalance"))
+    cube = panel_cube(portfolio) if cube is None else cube
+    return (cube.groupBy("report_dt")
+            .agg(double_sum("s_due").alias("total_due_debt"),
+                 double_sum("s_ovr").alias("total_ovr_debt"),
+                 double_sum("s_due_int").alias("total_due_int"),
+                 double_sum("s_ovr_int").alias("total_ovr_int"),
+                 double_sum("s_balance4").alias("total_balance"),
+                 double_sum("s_off").alias("total_offbalance"))
             .orderBy("report_dt"))
 
 
-def products(portfolio: DataFrame) -> DataFrame:
+def products(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Loan-month count and principal per report date and product type."""
-    return (portfolio
-            .groupBy("report_dt", "cred_type")
-            .agg(F.count("agr_cred_id").alias("cnt"),
-                 m.to_double_sum(m.principal()).alias("sum"))
+    cube = panel_cube(portfolio) if cube is None else cube
+    return (cube.select("report_dt", "cred_type", F.col("n_ids").alias("cnt"),
+                        F.col("s_principal").cast("double").alias("sum"))
             .orderBy("report_dt", "cred_type"))
 
 
-def default_rate(portfolio: DataFrame, unknown_outcome_dates: int = 12) -> DataFrame:
+def default_rate(portfolio: DataFrame, unknown_outcome_dates: int = 12,
+                 cube: DataFrame | None = None) -> DataFrame:
     """One-year default rate of performing loans per date.
 
-    The last ``unknown_outcome_dates`` dates are dropped: their one-year
-    outcome is not observed yet.
+    Dates with performing rows only; the last ``unknown_outcome_dates`` of them
+    are dropped: their one-year outcome is not observed yet.
     """
-    per_date = (portfolio
-                .where(F.col("cur_default") == 0)
-                .groupBy("report_dt")
-                .agg(F.avg("default_in_1y_flag").cast("double").alias("dr")))
+    cube = panel_cube(portfolio) if cube is None else cube
+    per_date = (cube.groupBy("report_dt")
+                .agg(F.sum("n_perf").alias("_performing"), ratio("s_flag_perf", "n_flag_perf").alias("dr"))
+                .where(F.col("_performing") > 0)
+                .select("report_dt", "dr"))
     return drop_last_groups(per_date, "report_dt", unknown_outcome_dates).orderBy("report_dt")
 
 
-def _risk_aggregates(portfolio: DataFrame, keys: list[str]) -> DataFrame:
-    performing = F.col("cur_default") == 0
-    defaulted = F.col("cur_default") == 1
+def _risk_aggregates(cube: DataFrame, keys: list[str]) -> DataFrame:
     keys_present = F.lit(True)
     for k in keys:
         keys_present = keys_present & F.col(k).isNotNull()
-    grouped = (portfolio
+    grouped = (cube
                .where(keys_present)
                .groupBy(*keys)
-               .agg(mean_where(performing, F.col("pd_pit")).alias("pd_pit"),
-                    mean_where(performing, F.col("lgd_monitoring_longrun")).alias("lgd_lr"),
-                    mean_where(defaulted, F.col("lgd_indefault_longrun")).alias("lgd_id"),
-                    F.avg(F.col("pd_pit") * F.col("lgd_monitoring_longrun")).alias("el"),
-                    has_rows_where(performing).alias("_has_performing"),
-                    has_rows_where(defaulted).alias("_has_defaulted")))
+               .agg(ratio("s_pd_perf", "n_pd_perf").alias("pd_pit"),
+                    ratio("s_lgd_perf", "n_lgd_perf").alias("lgd_lr"),
+                    ratio("s_lgd_def", "n_lgd_def").alias("lgd_id"),
+                    ratio("s_el", "n_el").alias("el"),
+                    F.sum("n_perf").alias("_performing"),
+                    F.sum("n_def").alias("_defaulted")))
     return (grouped
-            .where(F.col("_has_performing") & F.col("_has_defaulted"))
+            .where((F.col("_performing") > 0) & (F.col("_defaulted") > 0))
             .select(*keys, "pd_pit", "lgd_lr", "lgd_id", "el", F.lit(1.0).alias("cor"))
             .orderBy(*keys))
 
 
-def risk_metrics(portfolio: DataFrame) -> DataFrame:
+def risk_metrics(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Average PD and LGD of performing loans, LGD of defaulted loans and EL per date.
 
-    One pass with conditional averages; a date is kept only when it has both
-    performing and defaulted rows (the populations the averages are over).
+    Conditional sums and counts instead of one aggregate per population; a
+    date is kept only when it has both performing and defaulted rows (the
+    populations the averages are over).
     """
-    return _risk_aggregates(portfolio, ["report_dt"])
+    return _risk_aggregates(panel_cube(portfolio) if cube is None else cube, ["report_dt"])
 
 
-def risk_by_product(portfolio: DataFrame) -> DataFrame:
+def risk_by_product(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """The same risk averages per report date and product type."""
-    return _risk_aggregates(portfolio, ["report_dt", "cred_type"])
+    return _risk_aggregates(panel_cube(portfolio) if cube is None else cube, ["report_dt", "cred_type"])
 
 
-def build_aggregates(panel: DataFrame, suffix: str) -> DataFrame:
+def build_aggregates(panel: DataFrame, suffix: str, cube: DataFrame | None = None) -> DataFrame:
     """Per-date figures of one build of the panel, columns suffixed by ``suffix``."""
-    performing = F.col("cur_default") == 0
-    agg = (panel
+    cube = panel_cube(panel) if cube is None else cube
+    agg = (cube
            .where(F.col("report_dt").isNotNull())
            .groupBy("report_dt")
-           .agg(F.count("agr_cred_id").cast("double").alias("count"),
-                m.to_double_sum(F.col("balance_at_report_dt")).alias("balance_sum"),
-                m.to_double_sum(F.col("off_balance_at_report_dt")).alias("off_balance_sum"),
-                F.avg("cur_default").cast("double").alias("defaults_share"),
-                F.when(has_rows_where(performing),
-                       count_where(performing & F.col("default_in_1y_flag").isNotNull()))
-                .cast("double").alias("DR")))
+           .agg(F.sum("n_ids").cast("double").alias("count"),
+                double_sum("s_bal").alias("balance_sum"),
+                double_sum("s_off").alias("off_balance_sum"),
+                ratio("s_default", "n_default_known").alias("defaults_share"),
+                F.when(F.sum("n_perf") > 0, F.sum("n_flag_perf")).cast("double").alias("DR")))
     return agg.select("report_dt", *[F.col(c).alias(f"{c}{suffix}") for c in
                                      ("count", "balance_sum", "off_balance_sum", "defaults_share", "DR")])
 
 
-def build_comparison(current: DataFrame, previous: DataFrame) -> DataFrame:
+def build_comparison(current: DataFrame, previous: DataFrame, current_cube: DataFrame | None = None,
+                     previous_cube: DataFrame | None = None) -> DataFrame:
     """Side-by-side per-date aggregates of two builds of the panel (dates in both).
 
     ``DR`` is the number of performing rows with a known one-year outcome
     (a count, kept so for continuity of the published series).
     """
-    return (build_aggregates(current, "_curr")
-            .join(build_aggregates(previous, "_prev"), on="report_dt", how="inner")
+    return (build_aggregates(current, "_curr", current_cube)
+            .join(build_aggregates(previous, "_prev", previous_cube), on="report_dt", how="inner")
             .orderBy("report_dt"))

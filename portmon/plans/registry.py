@@ -14,6 +14,7 @@ from portmon.plans import loan_base as loan_marts
 from portmon.plans import portfolio as portfolio_marts
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
+from portmon.plans.panel_cube import shared_cube
 from portmon.quality.runner import MATERIALISE_MIN_BYTES
 from portmon.session import estimated_bytes, materialise
 from portmon.sources.snapshots import SnapshotStore
@@ -40,53 +41,76 @@ def shared_loan_base(i: PanelInputs) -> DataFrame:
     return base
 
 
-# mart name -> how to compute it from the inputs
-MARTS: dict[str, Callable[[PanelInputs], DataFrame]] = {
-    "mart_risk_metrics": lambda i: portfolio_marts.risk_metrics(i.portfolio),
-    "mart_risk_products": lambda i: portfolio_marts.risk_by_product(i.portfolio),
-    "mart_balances": lambda i: portfolio_marts.balances(i.portfolio),
-    "mart_products": lambda i: portfolio_marts.products(i.portfolio),
-    "mart_issues_products": lambda i: issue_marts.issues_products(i.issues),
-    "mart_issues_vintage": lambda i: issue_marts.issues_vintage(i.portfolio),
-    "mart_npl": lambda i: portfolio_marts.npl_shares(i.portfolio),
-    "mart_dr": lambda i: portfolio_marts.default_rate(i.portfolio),
-    "mart_dqa_portfolio": lambda i: dq_runner.run_rules(i.portfolio, dq_rules.PORTFOLIO_RULES),
-    "mart_dqa_issues": lambda i: issue_marts.issues_quality(i.issues),
-    "mart_dqa_comparison": lambda i: portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev),
-    "mart_vintages": lambda i: loan_marts.vintages(_loan_base(i)),
-    "mart_hazard": lambda i: loan_marts.hazard(_loan_base(i)),
+class Shared:
+    """Intermediates several marts read, each built once on first use:
+    the panel cube (per-date marts) and the narrowed loan base (vintages and
+    hazard). Safe to use from several threads."""
+
+    def __init__(self, inputs: PanelInputs, reuse: bool = True):
+        self.inputs = inputs
+        self.reuse = reuse
+        self._lock = threading.Lock()
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if not self.reuse:
+            return build()
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    def cube(self) -> DataFrame | None:
+        return self._once("cube", lambda: shared_cube(self.inputs.portfolio)) if self.reuse else None
+
+    def previous_cube(self) -> DataFrame | None:
+        return self._once("previous_cube", lambda: shared_cube(self.inputs.portfolio_prev)) if self.reuse else None
+
+    def loan_base(self) -> DataFrame:
+        return self._once("loan_base", lambda: shared_loan_base(self.inputs))
+
+
+# mart name -> how to compute it from the inputs (and the shared intermediates)
+MARTS: dict[str, Callable[[PanelInputs, Shared], DataFrame]] = {
+    "mart_risk_metrics": lambda i, s: portfolio_marts.risk_metrics(i.portfolio, s.cube()),
+    "mart_risk_products": lambda i, s: portfolio_marts.risk_by_product(i.portfolio, s.cube()),
+    "mart_balances": lambda i, s: portfolio_marts.balances(i.portfolio, s.cube()),
+    "mart_products": lambda i, s: portfolio_marts.products(i.portfolio, s.cube()),
+    "mart_issues_products": lambda i, s: issue_marts.issues_products(i.issues),
+    "mart_issues_vintage": lambda i, s: issue_marts.issues_vintage(i.portfolio),
+    "mart_npl": lambda i, s: portfolio_marts.npl_shares(i.portfolio, s.cube()),
+    "mart_dr": lambda i, s: portfolio_marts.default_rate(i.portfolio, cube=s.cube()),
+    "mart_dqa_portfolio": lambda i, s: dq_runner.run_rules(i.portfolio, dq_rules.PORTFOLIO_RULES),
+    "mart_dqa_issues": lambda i, s: issue_marts.issues_quality(i.issues),
+    "mart_dqa_comparison": lambda i, s: portfolio_marts.build_comparison(
+        i.portfolio, i.portfolio_prev, s.cube(), s.previous_cube()),
+    "mart_vintages": lambda i, s: loan_marts.vintages(s.loan_base()),
+    "mart_hazard": lambda i, s: loan_marts.hazard(s.loan_base()),
 }
 
 
+def compute(inputs: PanelInputs, mart: str) -> DataFrame:
+    """One mart on its own (no shared intermediates)."""
+    return MARTS[mart](inputs, Shared(inputs, reuse=False))
+
+
 def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
                 as_of: date | str, parallel_jobs: int = 4) -> DataFrame:
     """Clear the store, rebuild every mart and store it under ``as_of``.
 
     Marts are submitted from ``parallel_jobs`` threads, so Spark runs several
-    small jobs side by side instead of one after another. A failing mart is
-    reported with ``ok = false`` and does not stop the others. Vintages and
-    hazard share one narrowed loan base. Returns (mart, ok, rows) with rows
-    counted from the stored data.
+    small jobs side by side instead of one after another. The per-date marts
+    roll up one panel cube and vintages and hazard share one narrowed loan
+    base, each built once. A failing mart is reported with ``ok = false`` and
+    does not stop the others. Returns (mart, ok, rows) with rows counted from
+    the stored data.
     """
     store.clear()
-    lock = threading.Lock()
-    shared: dict[str, DataFrame] = {}
-
-    def loan_base_once() -> DataFrame:
-        with lock:
-            if "base" not in shared:
-                shared["base"] = shared_loan_base(inputs)
-            return shared["base"]
+    shared = Shared(inputs)
 
     def rebuild(name: str) -> tuple[str, bool, int | None]:
         try:
-            if name == "mart_vintages":
-                result = loan_marts.vintages(loan_base_once())
-            elif name == "mart_hazard":
-                result = loan_marts.hazard(loan_base_once())
-            else:
-                result = MARTS[name](inputs)
-            store.write(name, result, as_of)
+            store.write(name, MARTS[name](inputs, shared), as_of)
             return name, True, store.read(name, date.fromisoformat(str(as_of))).count()
         except Exception:
             return name, False, None
@@ -101,7 +125,7 @@ def get_or_compute(inputs: PanelInputs, store: SnapshotStore, mart: str, update:
     """A mart from the store, computed and stored when missing or on ``update``."""
     if mart not in MARTS:
         raise KeyError(f"unknown mart {mart!r}")
-    return store.get_or_compute(mart, lambda: MARTS[mart](inputs), update, as_of)
+    return store.get_or_compute(mart, lambda: compute(inputs, mart), update, as_of)
 
 
 def export_json(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore, out_dir: str,

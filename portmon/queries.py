@@ -19,6 +19,7 @@ from portmon.plans import loan_base as loan_marts
 from portmon.plans import portfolio as portfolio_marts
 from portmon.plans import registry
 from portmon.plans import views
+from portmon.plans.panel_cube import shared_cube
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.quality import summary as dq_summary
@@ -228,9 +229,11 @@ def vintage_curve_by_generation(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Headline cards: latest value, change, colour and display scaling per series."""
     i = load_inputs(spark, folder)
-    return views.kpi_cards(portfolio_marts.balances(i.portfolio), portfolio_marts.npl_shares(i.portfolio),
-                           portfolio_marts.default_rate(i.portfolio),
-                           portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev))
+    cube = shared_cube(i.portfolio)
+    return views.kpi_cards(portfolio_marts.balances(i.portfolio, cube),
+                           portfolio_marts.npl_shares(i.portfolio, cube),
+                           portfolio_marts.default_rate(i.portfolio, cube=cube),
+                           portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev, current_cube=cube))
 
 
 def product_share_by_date(spark: SparkSession, folder: str, measure: str = "cnt") -> DataFrame:

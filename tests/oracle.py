@@ -21,17 +21,19 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            return (False, f"{x:.4e}")
+        return (x is None, str(x))
+    return tuple(part(x) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
