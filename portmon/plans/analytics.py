@@ -18,7 +18,7 @@ from portmon.functions import measures as m
 from portmon.operators.joins import broadcast_if_small
 from portmon.operators.ranks import weight_below
 from portmon.plans.loan_base import first_restructuring
-from portmon.session import ensure_checkpoint_dir
+from portmon.session import materialise
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
 STATES = BUCKETS + ("exit",)
@@ -200,10 +200,10 @@ def bucket_projection(portfolio: DataFrame, horizons: int = 12) -> DataFrame:
     month-to-month transition matrix ('exit' and states never left absorb).
 
     The matrix has at most 36 cells and the vector 6 entries; both are
-    checkpointed so the 12 multiplication steps do not re-run the panel plan.
+    written to the shared folder once, so the 12 multiplication steps (joins
+    of these tiny tables) never re-run the panel plan.
     """
     spark = portfolio.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = (transition_pairs(portfolio)
              .where((F.col("from_bucket") != "unknown") & (F.col("to_bucket") != "unknown"))
              .groupBy("from_bucket", "to_bucket").agg(F.sum("pairs").alias("pairs")))
@@ -214,18 +214,18 @@ def bucket_projection(portfolio: DataFrame, horizons: int = 12) -> DataFrame:
                       (F.col("pairs") / F.col("_total")).alias("p")))
     staying = (states.join(out_of, states["state"] == out_of["from_bucket"], "left_anti")
                .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"), F.lit(1.0).alias("p")))
-    matrix = moving.where(F.col("from_state") != "exit").unionByName(staying).checkpoint()
+    matrix = materialise(moving.where(F.col("from_state") != "exit").unionByName(staying), "transition-matrix")
     rows = dated_loan_rows(portfolio).withColumn("state", m.dpd_bucket()).where(F.col("state") != "unknown")
     last_month = rows.agg(F.max("_mi").alias("_mi"))
     latest = rows.join(F.broadcast(last_month), on="_mi", how="inner")
     counts = latest.groupBy("state").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_all"))
-    vector = (counts.withColumn("_one", F.lit(1))
-              .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one", how="inner")
-              .select("state", (F.col("_n") / F.col("_all")).alias("share"))).checkpoint()
+    vector = materialise(counts.withColumn("_one", F.lit(1))
+                         .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one", how="inner")
+                         .select("state", (F.col("_n") / F.col("_all")).alias("share")), "bucket-vector")
     outputs = []
     for h in range(1, horizons + 1):
-        vector = _matrix_power_step(vector, matrix).checkpoint()
+        vector = _matrix_power_step(vector, matrix)
         outputs.append(vector.select(F.lit(h).alias("horizon"), "state", "share"))
     result = outputs[0]
     for o in outputs[1:]:
@@ -414,12 +414,11 @@ def logistic_recalibration(portfolio: DataFrame, max_iter: int = 50, tol: float
     defaults, no non-defaults, or separated classes) gives NULL a, b, log_loss.
     """
     spark = portfolio.sparkSession
-    ensure_checkpoint_dir(spark)
     x = F.log(F.col("pd_pit") / (1 - F.col("pd_pit")))
     rows = portfolio.where((F.col("cur_default") == 0) & F.col("default_in_1y_flag").isin(0, 1)
                            & (F.col("pd_pit") > 0) & (F.col("pd_pit") < 1))
-    cells = (rows.groupBy(x.alias("x"), F.col("default_in_1y_flag").alias("y"))
-             .agg(F.count(F.lit(1)).alias("w"))).checkpoint()
+    cells = materialise(rows.groupBy(x.alias("x"), F.col("default_in_1y_flag").alias("y"))
+                        .agg(F.count(F.lit(1)).alias("w")), "logistic-cells")
     stats = cells.agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("d"),
                       F.max(F.when(F.col("y") == 0, F.col("x"))).alias("max0"),
                       F.min(F.when(F.col("y") == 0, F.col("x"))).alias("min0"),

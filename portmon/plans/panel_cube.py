@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portmon.functions import measures as m
-from portmon.session import ensure_checkpoint_dir
+from portmon.session import materialise
 
 KEYS = ["report_dt", "cred_type"]
 
@@ -24,8 +24,13 @@ def _count_if(condition: Column) -> Column:
     return F.count_if(F.coalesce(condition, F.lit(False)))
 
 
-def panel_cube(portfolio: DataFrame) -> DataFrame:
-    """Exact sums and counts per (report_dt, cred_type), NULL keys kept as groups."""
+def panel_cube(portfolio: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Exact sums and counts per (report_dt, cred_type), NULL keys kept as groups.
+
+    A mart built on its own passes its own grain as ``keys`` (e.g. only
+    ``report_dt``): its roll-up then needs no second shuffle and the scan
+    reads no column the mart does not use.
+    """
     performing = F.col("cur_default") == 0
     defaulted = F.col("cur_default") == 1
     el = F.col("pd_pit") * F.col("lgd_monitoring_longrun")
@@ -33,7 +38,7 @@ def panel_cube(portfolio: DataFrame) -> DataFrame:
     pd_perf = F.when(performing, F.col("pd_pit"))
     lgd_perf = F.when(performing, F.col("lgd_monitoring_longrun"))
     lgd_def = F.when(defaulted, F.col("lgd_indefault_longrun"))
-    return portfolio.groupBy(*KEYS).agg(
+    return portfolio.groupBy(*(keys or KEYS)).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("agr_cred_id").alias("n_ids"),
         F.sum("debt_due_rub").alias("s_due"),
@@ -74,7 +79,7 @@ def double_sum(name: str) -> Column:
 
 
 def shared_cube(portfolio: DataFrame) -> DataFrame:
-    """The cube computed once and checkpointed, for plans that read it several
-    times (its size is dates x product types, whatever the panel's size)."""
-    ensure_checkpoint_dir(portfolio.sparkSession)
-    return panel_cube(portfolio).checkpoint()
+    """The cube computed once and written to the shared folder, for plans that
+    read it several times (its size is dates x product types, whatever the
+    panel's size)."""
+    return materialise(panel_cube(portfolio), "panel-cube")

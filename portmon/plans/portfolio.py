@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from portmon.operators.aggregates import drop_last_groups
 from portmon.plans.panel_cube import double_sum, panel_cube, ratio
 
+BY_DATE = ["report_dt"]
+
 
 def npl_shares(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Share of loan-months more than 90 and more than 0 days past due, per date.
 
     NULL days past due stay in the denominator and count as not past due.
     """
-    cube = panel_cube(portfolio) if cube is None else cube
+    cube = panel_cube(portfolio, BY_DATE) if cube is None else cube
     return (cube.groupBy("report_dt")
             .agg((F.sum("n_dpd90") / F.sum("n_rows")).cast("double").alias("npl91"),
                  (F.sum("n_dpd0") / F.sum("n_rows")).cast("double").alias("npl1"))
@@ -34,7 +36,7 @@ def balances(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     Sums are exact decimals converted to double at the end; a row with any
     NULL term adds nothing to ``total_balance``.
     """
-    cube = panel_cube(portfolio) if cube is None else cube
+    cube = panel_cube(portfolio, BY_DATE) if cube is None else cube
     return (cube.groupBy("report_dt")
             .agg(double_sum("s_due").alias("total_due_debt"),
                  double_sum("s_ovr").alias("total_ovr_debt"),
@@ -60,7 +62,7 @@ def default_rate(portfolio: DataFrame, unknown_outcome_dates: int = 12,
     Dates with performing rows only; the last ``unknown_outcome_dates`` of them
     are dropped: their one-year outcome is not observed yet.
     """
-    cube = panel_cube(portfolio) if cube is None else cube
+    cube = panel_cube(portfolio, BY_DATE) if cube is None else cube
     per_date = (cube.groupBy("report_dt")
                 .agg(F.sum("n_perf").alias("_performing"), ratio("s_flag_perf", "n_flag_perf").alias("dr"))
                 .where(F.col("_performing") > 0)
@@ -94,7 +96,7 @@ def risk_metrics(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFra
     date is kept only when it has both performing and defaulted rows (the
     populations the averages are over).
     """
-    return _risk_aggregates(panel_cube(portfolio) if cube is None else cube, ["report_dt"])
+    return _risk_aggregates(panel_cube(portfolio, BY_DATE) if cube is None else cube, BY_DATE)
 
 
 def risk_by_product(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def risk_by_product(portfolio: DataFrame, cube: DataFrame | None = None) -> Data
 
 def build_aggregates(panel: DataFrame, suffix: str, cube: DataFrame | None = None) -> DataFrame:
     """Per-date figures of one build of the panel, columns suffixed by ``suffix``."""
-    cube = panel_cube(panel) if cube is None else cube
+    cube = panel_cube(panel, BY_DATE) if cube is None else cube
     agg = (cube
            .where(F.col("report_dt").isNotNull())
            .groupBy("report_dt")
