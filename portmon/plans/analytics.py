@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,52 +190,43 @@ def transition_pairs(portfolio: DataFrame) -> DataFrame:
             .orderBy("report_dt", "from_bucket", "to_bucket"))
 
 
-def _matrix_power_step(vector: DataFrame, matrix: DataFrame) -> DataFrame:
-    return (vector.join(matrix, vector["state"] == matrix["from_state"], "inner")
-            .groupBy(F.col("to_state").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("p")).alias("share")))
-
-
 def bucket_projection(portfolio: DataFrame, horizons: int = 12) -> DataFrame:
     """Project the bucket distribution ``horizons`` months ahead with the pooled
     month-to-month transition matrix ('exit' and states never left absorb).
 
-    The matrix has at most 36 cells and the vector 6 entries; both are
-    written to the shared folder once, so the 12 multiplication steps (joins
-    of these tiny tables) never re-run the panel plan.
+    The pair counts behind the matrix are aggregated over the whole panel by
+    Spark; what reaches the driver is the pooled matrix (at most 6 x 6 cells)
+    and the starting distribution (6 shares) - sizes fixed by the number of
+    buckets, not by the data - and the 12 vector-matrix products are numpy.
     """
     spark = portfolio.sparkSession
     pairs = (transition_pairs(portfolio)
              .where((F.col("from_bucket") != "unknown") & (F.col("to_bucket") != "unknown"))
              .groupBy("from_bucket", "to_bucket").agg(F.sum("pairs").alias("pairs")))
-    states = spark.createDataFrame([(s,) for s in STATES], "state string")
-    out_of = pairs.groupBy("from_bucket").agg(F.sum("pairs").alias("_total"))
-    moving = (pairs.join(out_of, on="from_bucket")
-              .select(F.col("from_bucket").alias("from_state"), F.col("to_bucket").alias("to_state"),
-                      (F.col("pairs") / F.col("_total")).alias("p")))
-    staying = (states.join(out_of, states["state"] == out_of["from_bucket"], "left_anti")
-               .select(F.col("state").alias("from_state"), F.col("state").alias("to_state"), F.lit(1.0).alias("p")))
-    matrix = materialise(moving.where(F.col("from_state") != "exit").unionByName(staying), "transition-matrix")
     rows = dated_loan_rows(portfolio).withColumn("state", m.dpd_bucket()).where(F.col("state") != "unknown")
     last_month = rows.agg(F.max("_mi").alias("_mi"))
-    latest = rows.join(F.broadcast(last_month), on="_mi", how="inner")
-    counts = latest.groupBy("state").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_all"))
-    vector = materialise(counts.withColumn("_one", F.lit(1))
-                         .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one", how="inner")
-                         .select("state", (F.col("_n") / F.col("_all")).alias("share")), "bucket-vector")
-    outputs = []
+    latest = (rows.join(F.broadcast(last_month), on="_mi", how="inner")
+              .groupBy("state").agg(F.count(F.lit(1)).alias("n")))
+    index = {state: i for i, state in enumerate(STATES)}
+    counts = np.zeros((len(STATES), len(STATES)))
+    for r in pairs.collect():
+        counts[index[r["from_bucket"]], index[r["to_bucket"]]] += r["pairs"]
+    matrix = np.zeros_like(counts)
+    for i, state in enumerate(STATES):
+        total = counts[i].sum()
+        if state == "exit" or total == 0:
+            matrix[i, i] = 1.0
+        else:
+            matrix[i] = counts[i] / total
+    start = np.zeros(len(STATES))
+    for r in latest.collect():
+        start[index[r["state"]]] = r["n"]
+    vector = start / start.sum() if start.sum() > 0 else start
+    out = []
     for h in range(1, horizons + 1):
-        vector = _matrix_power_step(vector, matrix)
-        outputs.append(vector.select(F.lit(h).alias("horizon"), "state", "share"))
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    full = spark.createDataFrame([(h, st) for h in range(1, horizons + 1) for st in STATES],
-                                 "horizon int, state string")
-    return (full.join(result, on=["horizon", "state"], how="left")
-            .select("horizon", "state", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"))
-            .orderBy("horizon", "state"))
+        vector = vector @ matrix
+        out.extend((h, state, float(vector[i])) for i, state in enumerate(STATES))
+    return spark.createDataFrame(out, "horizon int, state string, share double").orderBy("horizon", "state")
 
 
 def _dated_with_mob(portfolio: DataFrame) -> DataFrame:
