@@ -13,21 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mean_where(condition: Column, value: Column) -> Column:
-    """Mean of ``value`` over rows where ``condition`` is true (NULLs skipped)."""
-    return F.avg(F.when(condition, value))
-
-
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` is true; NULL conditions do not count."""
     return F.count_if(F.coalesce(condition, F.lit(False)))
 
 
-def has_rows_where(condition: Column) -> Column:
-    """True when at least one row of the group satisfies ``condition``."""
-    return F.max(F.coalesce(condition, F.lit(False)))
-
-
 def drop_last_groups(df: DataFrame, order_col: str, n: int) -> DataFrame:
     """Drop the ``n`` rows with the greatest ``order_col`` (NULL sorts first).
 

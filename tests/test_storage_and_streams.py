@@ -8,7 +8,6 @@ import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from portmon import queries
