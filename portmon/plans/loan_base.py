@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portmon.functions import dates as dt
 from portmon.functions import measures as m
 from portmon.operators.intervals import events_by_month, match_window_events
-from portmon.operators.joins import broadcast_if_small, left_join_spreading_nulls
+from portmon.operators.joins import broadcast_if_small, left_join_spreading_nulls, with_row_position
 from portmon.operators.offsets import forward_sums
 
 NEW_BUSINESS_FROM = "2021-01-01"
@@ -127,19 +127,19 @@ def loan_base(portfolio: DataFrame, issues: DataFrame, applications: DataFrame,
     """
     report = dt.iso_date("report_dt")
     signed = dt.iso_date("signed_dt")
-    panel = (portfolio
+    panel = (with_row_position(portfolio)
              .where(not_guarantee())
              .select(report.alias("report_dt"), "inn", "agr_cred_id", "delinq_days", "balance_at_report_dt",
                      "off_balance_at_report_dt", "cred_type", "unused_limit_rub", signed.alias("signed_dt"),
                      "cur_default", "issue_dt", "debt_ovr_rub", "debt_due_rub", "generation", "eks_src_id",
-                     "product", F.trunc(signed, "MM").alias("signed_m")))
+                     "product", F.trunc(signed, "MM").alias("signed_m"), "_row_position"))
     per_loan = (route_flags(portfolio, applications).select("agr_cred_id", "route")
                 .join(issued_new_business(issues),
                       F.col("agr_cred_id") == F.col("clear_agr_cred"), "left"))
     restructured = broadcast_if_small(first_restructuring(restruct).select("id", "restruct"))
     categories = broadcast_if_small(resolve_product_categories(product_category)
                                     .select(F.col("Product").alias("_dim_product"), "category", "code"))
-    with_loan = left_join_spreading_nulls(panel, per_loan, "agr_cred_id")
+    with_loan = left_join_spreading_nulls(panel, per_loan, "agr_cred_id", position="_row_position")
     base = (with_loan
             .join(restructured, with_loan["eks_src_id"] == restructured["id"], "left")
             .join(categories, with_loan["product"] == categories["_dim_product"], "left"))
