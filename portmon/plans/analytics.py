@@ -19,7 +19,7 @@ from portmon.functions import measures as m
 from portmon.operators.joins import broadcast_if_small
 from portmon.operators.ranks import weight_below
 from portmon.plans.loan_base import first_restructuring
-from portmon.session import materialise
+from portmon.session import materialise, reuse
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
 STATES = BUCKETS + ("exit",)
@@ -312,9 +312,9 @@ def pd_powerstat(portfolio: DataFrame) -> DataFrame:
     """
     rows = portfolio.where((F.col("cur_default") == 0) & F.col("pd_pit").isNotNull()
                            & F.col("default_in_1y_flag").isin(0, 1))
-    values = (rows.groupBy("report_dt", "pd_pit")
-              .agg(F.count_if(F.col("default_in_1y_flag") == 1).alias("pos"),
-                   F.count_if(F.col("default_in_1y_flag") == 0).alias("neg")))
+    values = reuse(rows.groupBy("report_dt", "pd_pit")
+                   .agg(F.count_if(F.col("default_in_1y_flag") == 1).alias("pos"),
+                        F.count_if(F.col("default_in_1y_flag") == 0).alias("neg")), "pd-values", portfolio)
     ranked = weight_below(values, ["report_dt"], "pd_pit", ["neg"])
     per_date = (ranked.groupBy("report_dt")
                 .agg(F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum("pos").alias("defaults"),

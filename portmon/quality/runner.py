@@ -33,12 +33,10 @@ from portmon.functions.traffic import color_of
 from portmon.operators.aggregates import count_where
 from portmon.quality import rules as R
 from portmon.quality.previous_row import previous_row_hits
-from portmon.session import estimated_bytes, materialise
+from portmon.session import reuse
 
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
 SECONDS_PER_MONTH = 2628288
-# Panels above this estimated size get their history cells written once.
-MATERIALISE_MIN_BYTES = 512 * 1024 * 1024
 
 RESULT_SCHEMA = StructType([
     StructField("rule_id", StringType()),
@@ -176,9 +174,7 @@ def rule_values(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_
         # as a Parquet table in the shared folder, so the panel is scanned and
         # shuffled a single time and every rule reads only the columns it needs;
         # a small panel is cheaper to re-read than to write out.
-        cells = history_cells(panel)
-        if estimated_bytes(panel) >= MATERIALISE_MIN_BYTES:
-            cells = materialise(cells, "dq-cells")
+        cells = reuse(history_cells(panel), "dq-cells", panel)
         if R.DUPLICATE_KEYS in kinds:
             parts.append(_value_rows(_duplicate_keys(cells), ["qt5"]))
         if R.LAG in kinds:
