@@ -210,7 +210,8 @@ def run_rules(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_AS
         values = rule_values(panel, runnable, as_of)
     else:
         values = spark.createDataFrame([], RESULT_SCHEMA)
-    joined = catalogue.join(values, on="rule_id", how="left")
+    # At most one value per catalogue rule: a bounded side, safe to broadcast.
+    joined = catalogue.join(F.broadcast(values), on="rule_id", how="left")
     value = F.col("value")
     shown = F.when(value == F.floor(value), value.cast("bigint").cast("string")).otherwise(
         F.format_number(value, 2))
