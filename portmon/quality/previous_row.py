@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portmon.functions import dates as dt
+from portmon.operators.joins import with_row_position
 
 # The per-partition scan runs in Python workers; ship this module's functions
 # by value so the workers need numpy and pandas but not this package.
@@ -104,13 +105,18 @@ def previous_row_hits(panel: DataFrame, partitions: int | None = None) -> DataFr
     """
     spark = panel.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = panel.select(
+    # Exact copies share the whole sort key; their file position breaks the
+    # tie so that even a large group of copies can be split across tasks
+    # (copies are identical in every compared column, so their order is moot).
+    rows = with_row_position(panel).select(
         F.col("agr_cred_id").cast("string").alias("_gid"),
         F.col("agr_cred_id").alias("_gid_order"),
         "report_dt", "eks_src_id", "balance_at_report_dt", "delinq_days", "cash_flow", "cash_flow_disc",
         F.col("balance_at_report_dt").cast("string").alias("_bal"),
-        F.datediff(dt.iso_date("report_dt"), F.lit("1970-01-01").cast("date")).alias("_day"))
-    order = [F.col("_gid_order").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ORDER[1:]]
+        F.datediff(dt.iso_date("report_dt"), F.lit("1970-01-01").cast("date")).alias("_day"),
+        "_row_position")
+    order = ([F.col("_gid_order").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ORDER[1:]]
+             + [F.col("_row_position")])
     ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     summaries = ranged.select("_gid", "_bal", "delinq_days", "_day", "cash_flow", "cash_flow_disc") \
         .mapInPandas(_scan_partition, SUMMARY_SCHEMA)

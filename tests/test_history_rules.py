@@ -141,3 +141,15 @@ def test_previous_row_scan_is_exact_across_partition_borders(spark, partitions):
     got = previous_row_hits(_frame(spark, rows), partitions).first().asDict()
     expected = brute_force(rows)
     assert got == {k: expected[k] for k in ("qt54", "qt55", "qt59")}
+
+
+def test_previous_row_scan_splits_a_group_of_copies(spark):
+    from portmon.quality.previous_row import previous_row_hits
+    # 300 copies of one row plus two neighbours: every copy after the first repeats the balance.
+    row = dict(report_dt="2023-05-31", agr_cred_id=None, eks_src_id=7, balance_at_report_dt=100,
+               delinq_days=10, cash_flow=5.0, cash_flow_disc=0.0)
+    rows = [dict(row, report_dt="2023-04-30", delinq_days=0)] + [row] * 300 + [dict(row, report_dt="2023-06-30")]
+    got = previous_row_hits(_frame(spark, rows), 16).first().asDict()
+    expected = brute_force(rows)
+    assert got == {k: expected[k] for k in ("qt54", "qt55", "qt59")}
+    assert got["qt54"] == 301
