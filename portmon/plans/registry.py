@@ -125,20 +125,24 @@ def get_or_compute(inputs: PanelInputs, store: SnapshotStore, mart: str, update:
 
 
 def export_json(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore, out_dir: str,
-                as_of: date | str | None = None) -> DataFrame:
+                as_of: date | str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Write the latest snapshot of every mart as JSON lines under ``out_dir/<mart>``.
 
-    Dates are written as ``yyyy-MM-dd`` text and NULL as JSON null. Returns
-    (mart, records) with records counted back from the written files.
+    Missing snapshots are computed first (sharing the panel cube and loan
+    base). Dates are written as ``yyyy-MM-dd`` text and NULL as JSON null.
+    Returns (mart, records) with records counted back from the written files.
     """
-    counts = []
-    for name in MARTS:
-        snap = get_or_compute(inputs, store, name, False, as_of).drop("snapshot_date")
+    shared = Shared(inputs)
+
+    def export(name: str) -> tuple[str, int]:
+        snap = store.get_or_compute(name, lambda: MARTS[name](inputs, shared), False, as_of)
         target = f"{out_dir.rstrip('/')}/{name}"
-        (snap.write.mode("overwrite")
+        (snap.drop("snapshot_date").write.mode("overwrite")
          .option("ignoreNullFields", "false")
          .option("dateFormat", "yyyy-MM-dd")
          .json(target))
-        counts.append((name, spark.read.text(target).count()))
-    return spark.createDataFrame(counts, "mart string, records bigint")
+        return name, spark.read.text(target).count()
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(export, MARTS))
+    return spark.createDataFrame(counts, "mart string, records bigint")
