@@ -46,3 +46,16 @@ def test_slices_filter_attributes(spark):
     summed = {(r["generation"], r["mob"]): r["value"] for r in
               views.vintage_slice(vintages, count_or_sum="sum", ratio=False).collect()}
     assert summed == {("2021-01-01", 1): 70.0, ("2021-02-01", 2): 10.0}
+
+
+def test_model_monitoring_levels(spark):
+    from tests.test_history_rules import _frame
+    from portmon.plans.analytics import model_monitoring
+    # Perfectly ordered PDs (PowerStat 1) and realised LGD 0.2 above the long-run model (red).
+    rows = [dict(report_dt="2023-01-31", agr_cred_id=i, eks_src_id=i, cur_default=0,
+                 default_in_1y_flag=1 if i >= 8 else 0, pd_pit=0.01 * (i + 1),
+                 lgd_act=0.6, lgd_monitoring_longrun=0.4) for i in range(10)]
+    table = {r["model"]: r for r in model_monitoring(_frame(spark, rows)).collect()}
+    assert table["PD PIT"]["result"] == 1.0 and table["PD PIT"]["traffic_light"] == "green"
+    assert round(table["LGD long-run"]["result"], 9) == 0.2
+    assert table["LGD long-run"]["traffic_light"] == "red"
