@@ -17,8 +17,8 @@ The plan stays linear in the documents:
   sequence goes on.
 * Documents that share a band of coordinates meet in a bucket. No pairs are
   listed: each bucket returns a spanning tree of its most similar documents (by
-  agreeing coordinates), so at most one link per member.
-* Tree links are then verified on the whole texts, and classes are the connected
+  agreeing coordinates) with one spare link per member, so at most two per member.
+* These links are then verified on the whole texts, and classes are the connected
   components of the verified links.
 
 Buckets over ``BUCKET_ROWS`` members are dealt anew into several by hash. Each
@@ -147,17 +147,21 @@ def _tree_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short = np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint16).reshape(len(ids), COORDINATES)
             order = np.lexsort((ids, -members.field("central").to_numpy()))
             ids, short = ids[order], short[order]
-            agree, parent, rest = np.full(len(ids), -1), np.zeros(len(ids), dtype=np.int64), np.arange(1, len(ids))
+            # The best partner so far of every member, and the one that was best before it: the estimate may err.
+            agree, parent, rest = np.full((2, len(ids)), -1), np.zeros((2, len(ids)), dtype=np.int64), np.arange(1, len(ids))
             last = 0
             while len(rest):
                 now = (short[rest] == short[last]).sum(axis=1)
-                better = now > agree[rest]
-                agree[rest[better]], parent[rest[better]] = now[better], last
-                k = int(agree[rest].argmax())
+                second = rest[(now > agree[1, rest]) & (now <= agree[0, rest])]
+                agree[1, second], parent[1, second] = (short[second] == short[last]).sum(axis=1), last
+                better = now > agree[0, rest]
+                first = rest[better]
+                agree[1, first], parent[1, first] = agree[0, first], parent[0, first]
+                agree[0, first], parent[0, first] = now[better], last
+                k = int(agree[0, rest].argmax())
                 last = int(rest[k])
                 rest = np.delete(rest, k)
-                if agree[last] >= (SIMILARITY - ESTIMATE_SLACK) * COORDINATES:
-                    links.append((int(ids[parent[last]]), int(ids[last])))
+                links += [(int(ids[parent[i, last]]), int(ids[last])) for i in (0, 1) if agree[i, last] >= (SIMILARITY - ESTIMATE_SLACK) * COORDINATES]
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmon.llm import language, near_duplicates
+from portmon.llm import decontamination, language, mixing, near_duplicates, personal_data, repeats
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +32,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document: its smallest member and its size."""
     return near_duplicates.near_duplicate_classes(_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources at their target weights takes of every document, in words."""
+    mixed = mixing.mix_sources(_documents(spark, folder))
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, whatever numbers, names and units it was given."""
+    benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return decontamination.benchmark_matches(_documents(spark, folder), benchmark)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by standard form, a digest of these spans, and all spans as text."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs)).drop("text")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("personal", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("personal", lambda x: x["kind"].isin(*personal_data.BASE_KINDS))
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined("personal").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once in the corpus."""
+    found = repeats.remove_repeats(_documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
