@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmon.llm import decontamination, language, mixing, near_duplicates, personal_data, repeats
+from portmon.llm import code_length, decontamination, language, mixing, near_duplicates, personal_data, repeats
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_documents(spark, folder))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a byte-context model and under word counts, both learnt outside the held-out fold."""
+    scored = code_length.score_texts(_documents(spark, folder), ~_held_out(7))
+    return scored.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
