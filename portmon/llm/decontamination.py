@@ -55,7 +55,7 @@ def _hash_of(word: str) -> np.uint64:
     return span_hashes(data, np.array([0]), np.array([len(data)]))[0]
 
 
-def _template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
+def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
     """Words, the hash of each as written in lower case, and its template code (equal to the hash unless it is a slot)."""
     data, size = part.data, len(part.data)
     digit = _DIGIT[data]
@@ -89,7 +89,7 @@ def _template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
 def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]]:
     """Per run of texts: row, place in the text, hash and slot values of its windows; with ``bits``, of those in the table."""
     for part in text_slices(texts):
-        found, hashes, codes = _template_words(part)
+        found, hashes, codes = template_words(part)
         grams, bounds = shingles(codes, found.bounds, WINDOW_WORDS)
         slot = np.concatenate(([0], np.cumsum(codes != hashes)))
         rows = np.repeat(np.arange(part.rows), np.diff(bounds))

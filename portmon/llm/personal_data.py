@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portmon.llm.weak_labels import estimate_labels
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 LOOSE_KINDS = ("email_spelled", "phone_number", "card_number", "iban", "ssn")
 KINDS = BASE_KINDS + LOOSE_KINDS
@@ -166,22 +168,11 @@ class SpanModel:
         return self.bias + sum(self.weights.get(x, 0.0) for x in enumerate(features)) > 0
 
 
-def fit_span_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray, rounds: int = 50) -> SpanModel:
+def fit_span_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> SpanModel:
     """EM over vote combinations with their counts, then a logistic fit of the posteriors on the features."""
     if not len(counts):
         return SpanModel(np.full(3, 0.8), {}, -1.0)
-    right, prior = np.full(votes.shape[1], 0.8), 0.5
-    for _ in range(rounds):
-        yes, no = np.full(len(votes), np.log(prior)), np.full(len(votes), np.log(1 - prior))
-        for k, chance in enumerate(right):
-            yes += np.select([votes[:, k] == 1, votes[:, k] == 0], [np.log(chance), np.log(1 - chance)], 0)
-            no += np.select([votes[:, k] == 1, votes[:, k] == 0], [np.log(1 - chance), np.log(chance)], 0)
-        posterior = 1 / (1 + np.exp(np.clip(no - yes, -50, 50)))
-        # Two made-up votes, one of them wrong, and bounds of 0.55 and 0.99 keep a labeller better than chance but fallible.
-        agree = [(np.where(votes[:, k] == 1, posterior, 1 - posterior) * counts * (votes[:, k] >= 0)).sum() for k in range(len(right))]
-        voted = [(counts * (votes[:, k] >= 0)).sum() for k in range(len(right))]
-        right = np.clip((np.array(agree) + 1) / (np.array(voted) + 2), 0.55, 0.99)
-        prior = float(np.clip((posterior * counts).sum() / counts.sum(), 0.05, 0.95))
+    posterior, right = estimate_labels(votes, counts)
     names = sorted({x for row in features.tolist() for x in enumerate(row)})
     inputs = np.array([[x in enumerate(row) for x in names] for row in map(tuple, features.tolist())], dtype=float)
     inputs = np.column_stack((inputs, np.ones(len(inputs))))

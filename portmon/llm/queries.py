@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmon.llm import code_length, decontamination, language, mixing, near_duplicates, personal_data, repeats
+from portmon.llm import (code_length, decontamination, hamming, language, licenses, mixing, near_duplicates,
+                         personal_data, quality, repeats)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +69,21 @@ def document_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a byte-context model and under word counts, both learnt outside the held-out fold."""
     scored = code_length.score_texts(_documents(spark, folder), ~_held_out(7))
     return scored.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding, among all embeddings."""
+    rows = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest_codes(rows.filter(F.col("id") % 20 == 0), rows)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a scorer that learnt from weak labels, and whether to keep it."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return quality.judge(docs, quality.train(docs)).select("doc_id", "quality", "keep")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices that documents hold."""
+    return licenses.find_notices(_documents(spark, folder))
