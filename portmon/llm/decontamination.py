@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portmon.llm.bit_filter import bit_table, may_have
 from portmon.llm.text import ASCII_LOWER, TextSlice, Words, shingles, span_hashes, text_slices
 
 WINDOW_WORDS = 5
 CONTAINMENT = 0.8
 #: A window of placeholders only says nothing.
 LEAST_LITERALS = 2
-FILTER_BITS = 24
 
 #: Units of measure that become placeholders when they follow a number.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "g", "kg", "gram", "grams",
@@ -98,9 +98,7 @@ def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[np.ndar
         last = np.minimum(first + WINDOW_WORDS, found.bounds[1:][rows])
         use = last - first - (slot[last] - slot[first]) >= LEAST_LITERALS
         if bits is not None:
-            for shift in (64 - FILTER_BITS, 64 - 2 * FILTER_BITS):
-                at = (grams >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
-                use &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+            use &= may_have(bits, grams)
         use = np.flatnonzero(use)
         values = [[int(hashes[k]) - (1 << 63) for k in range(a, b) if codes[k] != hashes[k]] if slot[b] > slot[a] else []
                   for a, b in zip(first[use], last[use])]
@@ -131,13 +129,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float
            .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
     total = own.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
 
-    # The table's size is fixed: at most 2**18 words of 64 bits, whatever the benchmark holds.
-    mask = (1 << FILTER_BITS) - 1
-    cells = own.select(F.explode(F.array(*[F.shiftrightunsigned("window", x).bitwiseAND(F.lit(mask)) for x in (64 - FILTER_BITS, 64 - 2 * FILTER_BITS)])).alias("bit"))
-    filled = (cells.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bits[filled["word"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    shared = spark.sparkContext.broadcast(bits)
+    shared = spark.sparkContext.broadcast(bit_table(own.select("window")))
 
     rows = docs.select(F.col("doc_id").alias("id"), "text").dropna(subset=["id"])
     seen = rows.mapInArrow(_window_rows(lambda: shared.value), f"id {dict(rows.dtypes)['id']}, place long, window long, slots array<long>")

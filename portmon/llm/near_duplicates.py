@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portmon.llm.bit_filter import possible_matches
 from portmon.llm.components import component_of
 from portmon.llm.text import mix, shingles, span_hashes, text_slices, words
 from portmon.session import materialise
@@ -227,7 +228,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     same = F.arrow_udf(weighted_jaccard, "double")
     linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     chosen = described.join(linked, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
-    texts = (rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen")))
+    likely = possible_matches(chosen.select(F.xxhash64("chosen")))
+    texts = (rows.filter(likely(F.xxhash64("id"))).join(chosen, F.col("id").eqNullSafe(F.col("chosen")))
              .filter(F.arrow_udf(content_hashes, "long")("text") == F.col("content")).select("content", "text"))
     first, second = (texts.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     verified = (links.join(first, "a").join(second, "b")

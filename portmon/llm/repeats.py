@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portmon.llm.bit_filter import possible_matches
 from portmon.llm.text import SLICE_BYTES, mix, span_hashes, text_slices
 from portmon.session import materialise
 
@@ -139,9 +140,11 @@ def repeated_ranges(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
 
     # The bytes around the chosen runs, from one text of each key.
     wanted = compared.groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
-    one = texts.groupBy("key").agg(F.min("id").alias("one"))
+    wanted_key = possible_matches(compared.select("key"))
+    some = texts.filter(wanted_key(F.col("key")))
+    one = some.groupBy("key").agg(F.min("id").alias("one"))
     sources = wanted.join(one, "key").withColumnRenamed("key", "of")
-    found = (texts.join(sources, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("one")))
+    found = (some.join(sources, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("one")))
              .select("key", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("run"))
              .select("key", "run.first", "run.last", "run.anchor",
                      F.substring("text", (F.col("run.first") + 1).cast("int"), (F.col("run.last") - F.col("run.first") + LENGTH).cast("int")).alias("bytes")))
