@@ -40,7 +40,7 @@ def _gram_buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[tuple
     first = 0
     while first < len(sizes):
         done = ends[first] - sizes[first]
-        last = max(first + 1, int(np.searchsorted(ends, done + (1 << 20), side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, done + (1 << 18), side="right")))
         joined = "".join(lowered.slice(first, last - first).to_pylist())
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         letter = _is_letter(codes)

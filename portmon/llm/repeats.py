@@ -73,7 +73,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = batch.column(0).to_numpy(zero_copy_only=False)
         for part in text_slices(batch.column(1)):
             # A text longer than a slice is cut into stretches that overlap, so that no string is lost.
-            step = SLICE_BYTES * 2
+            step = SLICE_BYTES * 8
             for low in range(0, max(len(part.data), 1), step):
                 whole = part.rows > 1 or len(part.data) <= step
                 data = part.data if whole else part.data[low:low + step + LENGTH - 1]

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in runs of whole documents of about this many bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
