@@ -137,23 +137,23 @@ def _stream_offsets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
 
     Sums are taken from ``sizes``, the same rows without their texts.
     """
-    counted = sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").cast("long").alias("source_size"))
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
-    grouped = lambda rows: (rows.join(counted.select(F.col("source").alias("of"), "n_docs", "source_size"), same("source", "of")).drop("of")
+    counted = F.broadcast(sizes.groupBy("source_key").agg(F.count("*").alias("n_docs"), F.sum("size").cast("long").alias("source_size")))
+    grouped = lambda rows: (rows.join(counted, "source_key")
                             .withColumn("group", F.pmod("order", F.ceil(F.col("n_docs") / GROUP_ROWS)).cast("long"))
                             .withColumn("row", F.floor(F.col("group") / GROUP_ROWS)))
-    groups = grouped(sizes).groupBy("source", "row", "group").agg(F.sum("size").alias("words"))
-    rows = groups.groupBy("source", "row").agg(F.sum("words").alias("row_words"))
+    groups = grouped(sizes).groupBy("source_key", "row", "group").agg(F.sum("size").alias("words"))
+    rows = groups.groupBy("source_key", "row").agg(F.sum("words").alias("row_words"))
     before = lambda window, order: window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("row_start", F.coalesce(F.sum("row_words").over(before(Window.partitionBy("source"), "row")), F.lit(0)))
-    starts = (groups.join(rows.select(F.col("source").alias("of"), F.col("row").alias("of_row"), "row_start"), same("source", "of") & same("row", "of_row"))
-              .withColumn("group_start", F.col("row_start") + F.coalesce(F.sum("words").over(before(Window.partitionBy("source", "row"), "group")), F.lit(0)))
-              .select(F.col("source").alias("of"), F.col("group").alias("of_group"), "group_start"))
-    inside = Window.partitionBy("source", "group").orderBy("order", *[c for c in ("doc_id",) if c in docs.columns]).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("row_start", F.coalesce(F.sum("row_words").over(before(Window.partitionBy("source_key"), "row")), F.lit(0)))
+    starts = (groups.join(rows, ["source_key", "row"])
+              .withColumn("group_start", F.col("row_start") + F.coalesce(F.sum("words").over(before(Window.partitionBy("source_key", "row"), "group")), F.lit(0)))
+              .select("source_key", "group", "group_start"))
+    # The window and the join below need the same distribution, so texts move once.
+    inside = Window.partitionBy("source_key", "group").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return (grouped(docs).withColumn("offset", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .join(starts, same("source", "of") & same("group", "of_group"))
+            .join(starts, ["source_key", "group"])
             .withColumn("offset", (F.col("offset") + F.col("group_start")).cast("long"))
-            .drop("of", "of_group", "group_start", "group", "row", "n_docs"))
+            .drop("group_start", "group", "row", "n_docs"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, shards: int = SHARDS) -> DataFrame:
@@ -175,15 +175,17 @@ def _sizes(docs: DataFrame) -> DataFrame:
 
 
 def _ordered(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "source").alias("order"))
+    # A key that is never null lets sources be joined by plain equality.
+    return docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), "text", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "source").alias("order"))
 
 
 def _pieces(placed: DataFrame, sizes: DataFrame, weights: tuple[float, ...], total_share: float, shards: int) -> DataFrame:
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, total_share).withColumn("wanted", F.round("target").cast("long"))
     quotas = shard_quotas(targets.select("source", F.ceil(F.col("wanted") / BLOCK_WORDS).alias("n")), shards)
-    plan = (targets.join(quotas.withColumnRenamed("source", "q"), F.col("source").eqNullSafe(F.col("q")))
-            .select(F.col("source").alias("of"), "target", "wanted", "bounds"))
+    # One row per source, and the tree above has held all of them in a single row: small enough to broadcast.
+    plan = F.broadcast(targets.join(quotas.withColumnRenamed("source", "q"), F.col("source").eqNullSafe(F.col("q")))
+                       .select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), "target", "wanted", "bounds"))
     passes = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda k: F.col("offset") + k * F.col("source_size"))
 
     def cut(begin: Column) -> Column:
@@ -199,8 +201,8 @@ def _pieces(placed: DataFrame, sizes: DataFrame, weights: tuple[float, ...], tot
 
         return F.transform(blocks, piece)
 
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("pieces", F.flatten(F.transform(passes, cut))).drop("of", "wanted", "bounds", "offset", "order"))
+    return (placed.join(plan, "source_key")
+            .withColumn("pieces", F.flatten(F.transform(passes, cut))).drop("source_key", "wanted", "bounds", "offset", "order"))
 
 
 def mixed_shards(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, shards: int = SHARDS) -> DataFrame:

@@ -195,7 +195,7 @@ def train(docs: DataFrame, text: str = "text") -> SpanModel:
         yield pa.RecordBatch.from_arrays([pa.array([list(x) for x in seen], pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["what", "n"])
 
     counted = docs.select(text).mapInArrow(count, "what array<int>, n long").groupBy("what").agg(F.sum("n").alias("n")).orderBy("what").collect()
-    what = np.array([x["what"] for x in counted]).reshape(len(counted), -1)
+    what = np.array([x["what"] for x in counted], dtype=int).reshape(len(counted), -1 if counted else 3)
     return fit_span_model(what[:, :3], what[:, 3:], np.array([x["n"] for x in counted], dtype=float))
 
 
