@@ -60,6 +60,8 @@ def _gram_buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[tuple
             grams.append((bucket[useful], kept[np.minimum(bounds, len(useful))]))
         yield first, segment_sums(letter.astype(np.int64), bounds) > 0, grams
         first = last
+    del lowered
+    pa.default_memory_pool().release_unused()  # workers stay alive between stages
 
 
 @dataclass(frozen=True)

@@ -220,7 +220,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 def redact(texts: pa.Array, personal: pa.Array) -> pa.Array:
     """Texts with every span replaced by its kind in angle brackets; overlapping spans become one, named by the first."""
     out = []
-    for value, spans in zip(texts.to_pylist(), personal.to_pylist()):
+    for value, spans in ((x.as_py(), y.as_py()) for x, y in zip(texts, personal)):
         parts, done = [], 0
         for span in sorted(spans or [], key=lambda x: (x["start"], -x["end"])):
             if span["start"] >= done:
