@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` is small.
-
-    Counting a dimension is a cheap job; a dimension that outgrew the bound
-    is left to the planner (sort-merge join, with AQE converting it to a
-    broadcast at runtime if its shuffled size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 NULL_KEY_SPREAD = 1024
 
 

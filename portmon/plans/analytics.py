@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from portmon.functions import dates as dt
 from portmon.functions import measures as m
-from portmon.operators.joins import broadcast_if_small
 from portmon.operators.ranks import weight_below
 from portmon.plans.loan_base import first_restructuring
-from portmon.session import materialise, reuse
+from portmon.session import materialise
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
 STATES = BUCKETS + ("exit",)
@@ -111,7 +110,7 @@ def issues_reconciliation(issues: DataFrame, portfolio: DataFrame) -> DataFrame:
 
 def restructured_share(portfolio: DataFrame, restruct: DataFrame) -> DataFrame:
     """Share of loan-months and exposure of loans restructured since 2021, per date."""
-    ids = broadcast_if_small(first_restructuring(restruct).select(F.col("id").alias("_rid")))
+    ids = first_restructuring(restruct).select(F.col("id").alias("_rid"))
     flagged = portfolio.join(ids, portfolio["eks_src_id"] == ids["_rid"], "left") \
         .withColumn("_restructured", F.col("_rid").isNotNull())
     return (flagged
@@ -146,7 +145,7 @@ def top_clients(portfolio: DataFrame, top: int = 10) -> DataFrame:
             .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one", how="inner")
             .select(F.col("rank").cast("int").alias("rank"), "report_dt", "inn",
                     F.col("exposure").cast("double").alias("exposure"), "loans",
-                    (F.col("exposure") / F.col("_total")).cast("double").alias("share"))
+                    (F.col("exposure").cast("double") / F.col("_total").cast("double")).alias("share"))
             .orderBy("rank"))
 
 
@@ -312,9 +311,9 @@ def pd_powerstat(portfolio: DataFrame) -> DataFrame:
     """
     rows = portfolio.where((F.col("cur_default") == 0) & F.col("pd_pit").isNotNull()
                            & F.col("default_in_1y_flag").isin(0, 1))
-    values = reuse(rows.groupBy("report_dt", "pd_pit")
-                   .agg(F.count_if(F.col("default_in_1y_flag") == 1).alias("pos"),
-                        F.count_if(F.col("default_in_1y_flag") == 0).alias("neg")), "pd-values", portfolio)
+    values = materialise(rows.groupBy("report_dt", "pd_pit")
+                         .agg(F.count_if(F.col("default_in_1y_flag") == 1).alias("pos"),
+                              F.count_if(F.col("default_in_1y_flag") == 0).alias("neg")), "pd-values")
     ranked = weight_below(values, ["report_dt"], "pd_pit", ["neg"])
     per_date = (ranked.groupBy("report_dt")
                 .agg(F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum("pos").alias("defaults"),
@@ -433,12 +432,14 @@ def logistic_recalibration(portfolio: DataFrame, max_iter: int = 50, tol: float
                           F.sum(F.col("w") * p * (1 - p) * F.col("x") * F.col("x")).alias("hbb")).first()
             det = g["haa"] * g["hbb"] - g["hab"] ** 2
             if det <= 0:
-                break
+                raise ArithmeticError("the logistic fit has no unique maximum")
             step_a = (g["hbb"] * g["ga"] - g["hab"] * g["gb"]) / det
             step_b = (g["haa"] * g["gb"] - g["hab"] * g["ga"]) / det
             a, b = a + step_a, b + step_b
             if abs(step_a) <= tol * max(1.0, abs(a)) and abs(step_b) <= tol * max(1.0, abs(b)):
                 break
+        else:
+            raise ArithmeticError(f"the logistic fit did not converge in {max_iter} steps")
         eta = F.lit(a) + F.lit(b) * F.col("x")
         nll = F.col("w") * (F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0)) - F.col("y") * eta)
         loss = cells.agg(F.sum(nll).alias("s")).first()["s"] / n

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portmon.functions import dates as dt
 from portmon.functions import measures as m
 from portmon.operators.intervals import events_by_month, match_window_events
-from portmon.operators.joins import broadcast_if_small, left_join_spreading_nulls, with_row_position
+from portmon.operators.joins import left_join_spreading_nulls, with_row_position
 from portmon.operators.offsets import forward_sums
 
 NEW_BUSINESS_FROM = "2021-01-01"
@@ -56,8 +56,7 @@ def resolve_product_categories(product_category: DataFrame) -> DataFrame:
 def category_lookup(portfolio: DataFrame, product_category: DataFrame) -> DataFrame:
     """Every product seen in the panel with its category and code (11 = none)."""
     products = portfolio.groupBy("product").agg(F.count(F.lit(1)).alias("rows"))
-    dim = broadcast_if_small(resolve_product_categories(product_category)
-                             .select(F.col("Product").alias("_dim_product"), "category"))
+    dim = resolve_product_categories(product_category).select(F.col("Product").alias("_dim_product"), "category")
     return (products
             .join(dim, products["product"] == dim["_dim_product"], "left")
             .select("product", "category",
@@ -136,9 +135,8 @@ def loan_base(portfolio: DataFrame, issues: DataFrame, applications: DataFrame,
     per_loan = (route_flags(portfolio, applications).select("agr_cred_id", "route")
                 .join(issued_new_business(issues),
                       F.col("agr_cred_id") == F.col("clear_agr_cred"), "left"))
-    restructured = broadcast_if_small(first_restructuring(restruct).select("id", "restruct"))
-    categories = broadcast_if_small(resolve_product_categories(product_category)
-                                    .select(F.col("Product").alias("_dim_product"), "category", "code"))
+    restructured = first_restructuring(restruct).select("id", "restruct")
+    categories = resolve_product_categories(product_category).select(F.col("Product").alias("_dim_product"), "category", "code")
     with_loan = left_join_spreading_nulls(panel, per_loan, "agr_cred_id", position="_row_position")
     base = (with_loan
             .join(restructured, with_loan["eks_src_id"] == restructured["id"], "left")

@@ -15,7 +15,7 @@ from portmon.plans import portfolio as portfolio_marts
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.plans.panel_cube import shared_cube
-from portmon.session import reuse
+from portmon.session import materialise
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import PanelInputs
 
@@ -34,7 +34,7 @@ def shared_loan_base(i: PanelInputs) -> DataFrame:
     """The loan base narrowed to what vintages and hazard need; for a large
     panel written once to the shared folder so both marts read it instead of
     each re-running the joins."""
-    return reuse(_loan_base(i).select(*SHARED_BASE_COLUMNS), "loan-base", i.portfolio)
+    return materialise(_loan_base(i).select(*SHARED_BASE_COLUMNS), "loan-base")
 
 
 class Shared:

@@ -33,7 +33,7 @@ from portmon.functions.traffic import color_of
 from portmon.operators.aggregates import count_where
 from portmon.quality import rules as R
 from portmon.quality.previous_row import previous_row_hits
-from portmon.session import reuse
+from portmon.session import materialise
 
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
 SECONDS_PER_MONTH = 2628288
@@ -168,18 +168,16 @@ def rule_values(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_
     head = _row_and_freshness(panel, kinds.get(R.ROW, []), kinds.get(R.FRESHNESS, []), as_of)
     if head is not None:
         parts.append(head)
-    history_kinds = (R.DUPLICATE_KEYS, R.LAG, R.DEFAULT_PAIRS, R.FLAG_WITHOUT_DEFAULT)
-    if any(k in kinds for k in history_kinds):
-        # Several rules read the cells. For a large panel they are written once
-        # as a Parquet table in the shared folder, so the panel is scanned and
-        # shuffled a single time and every rule reads only the columns it needs;
-        # a small panel is cheaper to re-read than to write out.
-        cells = reuse(history_cells(panel), "dq-cells", panel)
+    if R.LAG in kinds:
+        lag_ids = sorted(r.rule_id for r in kinds[R.LAG])
+        parts.append(_value_rows(previous_row_hits(panel).select(*lag_ids), lag_ids))
+    if any(k in kinds for k in (R.DUPLICATE_KEYS, R.DEFAULT_PAIRS, R.FLAG_WITHOUT_DEFAULT)):
+        # Several rules read the cells. They are written once as a Parquet table
+        # in the shared folder, so the panel is scanned and shuffled a single
+        # time and every rule reads only the columns it needs.
+        cells = materialise(history_cells(panel), "dq-cells")
         if R.DUPLICATE_KEYS in kinds:
             parts.append(_value_rows(_duplicate_keys(cells), ["qt5"]))
-        if R.LAG in kinds:
-            lag_ids = sorted(r.rule_id for r in kinds[R.LAG])
-            parts.append(_value_rows(previous_row_hits(panel).select(*lag_ids), lag_ids))
         pair_ids = {r.rule_id for r in kinds.get(R.DEFAULT_PAIRS, []) + kinds.get(R.FLAG_WITHOUT_DEFAULT, [])}
         for frame in _default_history_rules(cells, pair_ids):
             parts.append(_value_rows(frame, frame.columns))

@@ -87,22 +87,3 @@ def materialise(df, purpose: str):
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes for plain scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-# Inputs above this estimated size get intermediates with several readers
-# written once to the shared folder instead of recomputed per reader.
-MATERIALISE_MIN_BYTES = 512 * 1024 * 1024
-
-
-def reuse(df, purpose: str, source=None):
-    """``df`` written once (see ``materialise``) when ``source`` (default
-    ``df``) is large, else ``df`` itself: small inputs are cheaper to re-read
-    than to write out."""
-    if estimated_bytes(df if source is None else source) >= MATERIALISE_MIN_BYTES:
-        return materialise(df, purpose)
-    return df

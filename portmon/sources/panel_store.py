@@ -59,10 +59,14 @@ def load_panel(delivery: DataFrame, table_path: str, quarantine_path: str) -> Da
     """
     classified = classify_report_dates(delivery.select(*schemas.PORTFOLIO.names))
     write_panel(classified.where(F.col("outcome") == LOADED).drop("outcome"), table_path)
-    (classified.where(F.col("outcome") != LOADED)
-     .withColumnRenamed("outcome", "reason")
-     .withColumn("quarantined_at", F.current_timestamp())
-     .write.mode("overwrite").parquet(quarantine_path))
+    rejected = classified.where(F.col("outcome") != LOADED).withColumnRenamed("outcome", "reason")
+    # Each delivery keeps its own partition, named by what it rejects: loading
+    # it again replaces its rows, and other deliveries' rows stay.
+    name = rejected.agg(F.md5(F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)")).cast("string"))).first()[0]
+    (rejected.withColumn("quarantined_at", F.current_timestamp())
+     .withColumn("delivery", F.lit(f"d{name}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery").parquet(quarantine_path))
     return (classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
             .orderBy("outcome"))
 

@@ -36,11 +36,12 @@ from portmon.functions import dates as dt
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str = "portfolio",
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving in ``landing_dir`` with the table's declared schema."""
-    return (spark.readStream.schema(schemas.TABLES[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+    stream = spark.readStream.schema(schemas.TABLES[table])
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing_dir)
 
 
 def _run(query_df: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -122,21 +123,21 @@ def rule_results_from_counts(counts: DataFrame, rules=R.PORTFOLIO_RULES) -> Data
 
 
 def run_npl(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-            files_per_batch: int = 1) -> DataFrame:
+            files_per_batch: int | None = None) -> DataFrame:
     """Process everything landed so far into the running past-due shares."""
     _run(npl_counts(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir, checkpoint_dir)
     return npl_from_counts(latest_result(spark, sink_dir))
 
 
 def run_balances(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Process everything landed so far into the running balance totals."""
     _run(balance_sums(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir, checkpoint_dir)
     return balances_from_sums(latest_result(spark, sink_dir))
 
 
 def run_row_rules(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Process everything landed so far into the running row-rule counts and colours."""
     _run(row_rule_counts(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir,
          checkpoint_dir)
@@ -146,7 +147,7 @@ def run_row_rules(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
 # -- ingestion ----------------------------------------------------------------------
 
 def run_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str,
-               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+               checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append landed panel rows with a valid report date to the panel table
     (partitioned by report date) and the others to the quarantine, exactly once.
 
@@ -176,7 +177,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantin
 # -- application route ---------------------------------------------------------------
 
 def run_application_route(spark: SparkSession, landing_dir: str, portfolio: DataFrame, sink_dir: str,
-                          checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep each eligible loan's application route current as applications land.
 
     Applications are de-duplicated on ``req_id`` (equal ids are copies) and

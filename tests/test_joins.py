@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from portmon.operators.joins import broadcast_if_small, left_join_spreading_nulls
+from portmon.operators.joins import left_join_spreading_nulls
 
 
 def test_left_join_spreading_nulls_equals_plain_left_join(spark):
@@ -22,10 +22,3 @@ def test_null_key_copies_keep_every_row(spark):
     joined = left_join_spreading_nulls(left, right, "k", spread=64)
     assert joined.count() == 2000
     assert joined.where(F.col("w").isNotNull()).count() == 0
-
-
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in str(broadcast_if_small(small, 50)._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(broadcast_if_small(big, 50)._jdf.queryExecution().logical()).lower()

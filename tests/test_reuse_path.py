@@ -8,7 +8,6 @@ from tests.oracle import assert_same_rows
 
 
 def test_written_intermediates_give_the_same_results(spark, odd, monkeypatch):
-    monkeypatch.setattr(session, "MATERIALISE_MIN_BYTES", 0)
     for name in ("dq_qt3_default_pairs", "dq_qt58_flag_without_default", "dq_qt5_duplicate_keys",
                  "pd_powerstat_by_date"):
         assert_same_rows(getattr(queries, name)(spark, odd), oracle_sql_text(name), odd)
