@@ -98,7 +98,9 @@ def issues_reconciliation(issues: DataFrame, portfolio: DataFrame) -> DataFrame:
                 .groupBy("generation").agg(F.count(F.lit(1)).alias("in_panel")))
     panel_only = (panel_keys.join(issued_loans, on="agr_cred_id", how="left_anti")
                   .groupBy("generation").agg(F.count(F.lit(1)).alias("panel_only")))
-    generations = issue_keys.select("generation").unionByName(panel_keys.select("generation")).distinct()
+    # A generation counts as found even if none of its rows has a loan id.
+    generations = (issues.select("generation").unionByName(portfolio.select("generation"))
+                   .where(F.col("generation").isNotNull()).distinct())
     return (generations
             .join(issued, on="generation", how="left")
             .join(in_panel, on="generation", how="left")

@@ -1,7 +1,7 @@
 -- Per generation: issued loans, issued loans seen in the panel, panel loans never issued.
 WITH ik AS (SELECT DISTINCT generation, agr_cred_id FROM issues WHERE agr_cred_id IS NOT NULL AND generation IS NOT NULL),
 pk AS (SELECT DISTINCT generation, agr_cred_id FROM portfolio WHERE agr_cred_id IS NOT NULL AND generation IS NOT NULL),
-g AS (SELECT generation FROM ik UNION SELECT generation FROM pk)
+g AS (SELECT generation FROM issues WHERE generation IS NOT NULL UNION SELECT generation FROM portfolio WHERE generation IS NOT NULL)
 SELECT g.generation,
   (SELECT count(*) FROM ik WHERE ik.generation = g.generation)::BIGINT AS issued,
   (SELECT count(*) FROM ik WHERE ik.generation = g.generation

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ from portmon.session import materialise
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import PanelInputs
 
+log = logging.getLogger(__name__)
+
 
 def _loan_base(i: PanelInputs) -> DataFrame:
     return loan_marts.loan_base(i.portfolio, i.issues, i.applications, i.restruct, i.product_category)
@@ -109,6 +112,7 @@ def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
             store.write(name, MARTS[name](inputs, shared), as_of)
             return name, True, store.read(name, date.fromisoformat(str(as_of))).count()
         except Exception:
+            log.exception("%s could not be rebuilt", name)
             return name, False, None
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:

@@ -9,6 +9,7 @@ modules, which take and return DataFrames.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from portmon.plans import views
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.quality import summary as dq_summary
-from portmon.session import new_run_dir
+from portmon.session import new_run_dir, shared_dir
 from portmon.sources import panel_store
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import load_inputs
@@ -386,26 +387,28 @@ def pd_logistic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- storage and orchestration -------------------------------------------------------
 
-def _store(spark: SparkSession) -> SnapshotStore:
-    return SnapshotStore(spark, new_run_dir(spark, "snapshots"))
+def _store(spark: SparkSession, folder: str, root: str | None) -> SnapshotStore:
+    """The snapshot store at ``root``; by default the one that all jobs over ``folder`` share."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return SnapshotStore(spark, root or f"{shared_dir(spark)}/portmon/snapshots/{name}")
 
 
 def snapshot_get_or_compute(spark: SparkSession, folder: str, mart: str = "mart_npl", update: bool = False,
-                            as_of: str | None = None) -> DataFrame:
+                            as_of: str | None = None, store: str | None = None) -> DataFrame:
     """A mart from the snapshot store (computed and stored on a miss or update), with its date."""
-    return registry.get_or_compute(load_inputs(spark, folder), _store(spark), mart, update, as_of)
+    return registry.get_or_compute(load_inputs(spark, folder), _store(spark, folder, store), mart, update, as_of)
 
 
-def refresh_all_marts(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def refresh_all_marts(spark: SparkSession, folder: str, as_of: str | None = None, store: str | None = None) -> DataFrame:
     """Rebuild and store all thirteen marts; one status row per mart."""
-    return registry.refresh_all(spark, load_inputs(spark, folder), _store(spark),
+    return registry.refresh_all(spark, load_inputs(spark, folder), _store(spark, folder, store),
                                 as_of or date.today().isoformat())
 
 
-def export_marts_json(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+def export_marts_json(spark: SparkSession, folder: str, as_of: str | None = None, store: str | None = None) -> DataFrame:
     """Write every mart's latest snapshot as JSON lines; records written per mart."""
     out = new_run_dir(spark, "json")
-    return registry.export_json(spark, load_inputs(spark, folder), _store(spark), out, as_of)
+    return registry.export_json(spark, load_inputs(spark, folder), _store(spark, folder, store), out, as_of)
 
 
 def load_portfolio_panel(spark: SparkSession, folder: str) -> DataFrame:

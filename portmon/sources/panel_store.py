@@ -1,19 +1,24 @@
-"""Loading panel deliveries into a table partitioned by report date.
+"""Loading panel deliveries into a table kept by report month.
 
 A delivery is validated on its report date: a real calendar date written
-``yyyy-MM-dd``. Valid rows go unchanged into the panel table, partitioned by
-report date so monthly jobs read only their month; the rest go to a
-quarantine table with the reason. Writes use dynamic partition overwrite:
-re-loading a delivery replaces the months it holds and nothing else.
-
-The partition folder is ``report_part=<report_dt>``; ``report_dt`` itself stays
-a data column so that texts a folder name cannot carry (NULL, empty, odd
-spellings kept by older builds) survive unchanged. Rows whose report date is
-not a valid date share the partition ``report_part=_invalid``.
+``yyyy-MM-dd``. Valid rows go unchanged into the panel table; the rest go to a
+quarantine table with the reason.
+
+Each load writes a folder of its own, ``data/<load>/report_part=<report_dt>``,
+and then publishes all its months at once with one small file in ``published``.
+Readers take each month from the load that published it last, so they see a
+month either before or after a load, also when a load breaks off.
+``report_dt`` itself stays a data column so that texts a folder name cannot
+carry (NULL, empty, odd spellings kept by older builds) survive unchanged.
+Rows whose report date is not a valid date share the month ``_invalid``.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +41,49 @@ def classify_report_dates(panel: DataFrame) -> DataFrame:
 INVALID_PARTITION = "_invalid"
 
 
-def write_panel(rows: DataFrame, table_path: str) -> None:
-    """Write panel rows partitioned by report date, replacing only their months."""
+PUBLISHED = "version bigint, load string, report_part string, has_rows boolean"
+
+
+def _published(spark: SparkSession, table_path: str) -> DataFrame:
+    """Which load published which month, in which order; creates no table."""
+    try:
+        return spark.read.schema(PUBLISHED).parquet(f"{table_path}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PUBLISHED)
+
+
+def write_panel(rows: DataFrame, table_path: str, months: Sequence[str] = ()) -> None:
+    """Store panel rows, replacing the months they hold and nothing else.
+
+    ``months`` are replaced even if ``rows`` has none of theirs. One load may
+    write to a table at a time. Files follow the size of a month.
+    """
+    spark = rows.sparkSession
+    load = uuid.uuid4().hex
     part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
-    (rows.withColumn("report_part", part)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_part")
-     .parquet(table_path))
+    (rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part)
+     .hint("rebalance", "report_part")
+     .write.partitionBy("report_part").parquet(f"{table_path}/data/{load}"))
+    version = (_published(spark, table_path).agg(F.max("version")).first()[0] or 0) + 1
+    stored = (spark.read.schema("report_part string").parquet(f"{table_path}/data/{load}")
+              .select("report_part", F.lit(True).alias("has_rows")))
+    emptied = spark.createDataFrame([(month, False) for month in months], "report_part string, has_rows boolean")
+    (stored.unionByName(emptied).groupBy("report_part").agg(F.max("has_rows").alias("has_rows"))
+     .select(F.lit(version).cast("bigint").alias("version"), F.lit(load).alias("load"), "report_part", "has_rows")
+     .coalesce(1).write.mode("append").parquet(f"{table_path}/published"))
 
 
 def read_panel(spark: SparkSession, table_path: str) -> DataFrame:
     """Read a panel table written by this module, columns in declared order."""
-    return spark.read.parquet(table_path).select(*schemas.PORTFOLIO.names)
+    # One row per month: the list of folders to read.
+    latest = (_published(spark, table_path).groupBy("report_part")
+              .agg(F.max_by(F.struct("load", "has_rows"), "version").alias("last")).select("report_part", "last.*").collect())
+    paths = [f"{table_path}/data/{m['load']}/report_part={m['report_part']}" for m in latest if m["has_rows"]]
+    if not paths:
+        return spark.createDataFrame([], schemas.PORTFOLIO)
+    return spark.read.schema(schemas.PORTFOLIO).parquet(*paths)
 
 
 def load_panel(delivery: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -74,12 +109,12 @@ def load_panel(delivery: DataFrame, table_path: str, quarantine_path: str) -> Da
 def upsert_month(spark: SparkSession, table_path: str, delivery: DataFrame, month: str) -> DataFrame:
     """Replace report month ``month`` of the stored panel with the delivery's rows.
 
-    Only the partition ``report_dt = month`` is rewritten; applying the same
-    delivery again gives the same table. Returns per report date of the
+    Other months stay as they are, and a delivery without rows of the month
+    leaves it empty. Applying the same delivery again gives the same table. Returns per report date of the
     resulting table: rows and the sum of ``balance_at_report_dt``.
     """
     rows = delivery.select(*schemas.PORTFOLIO.names).where(F.col("report_dt") == month)
-    write_panel(rows, table_path)
+    write_panel(rows, table_path, [month])
     return month_totals(read_panel(spark, table_path))
 
 

@@ -1,8 +1,9 @@
 """Dated snapshots of marts, stored as Parquet.
 
 Layout: ``<root>/<mart>/epoch=<e>/snapshot_date=<yyyy-MM-dd>/part-*.parquet``.
-Writing a mart for a date replaces only that (epoch, date) partition
-(dynamic partition overwrite), so re-running a day is idempotent. Clearing
+Each snapshot is a table of its own, so a mart without rows keeps its columns.
+Writing a mart for a date replaces only that snapshot, so re-running a day is
+idempotent; one whose write did not finish is not visible. Clearing
 the store starts a new epoch (one row appended to ``<root>/_epochs``): older
 snapshots become invisible to readers without the job deleting anything.
 """
@@ -15,14 +16,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DATE_FOLDER = "snapshot_date="
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 class SnapshotStore:
     """Get-or-compute store of dated mart results under one root folder."""
 
@@ -51,35 +57,28 @@ class SnapshotStore:
 
     # -- snapshots --------------------------------------------------------------
 
-    def mart_path(self, mart: str) -> str:
-        return f"{self.root}/{mart}"
+    def _epoch_path(self, mart: str) -> str:
+        return f"{self.root}/{mart}/epoch={self.current_epoch()}"
 
     def write(self, mart: str, df: DataFrame, as_of: date | str) -> None:
         """Store ``df`` as the snapshot of ``mart`` dated ``as_of`` (replacing that date)."""
-        epoch = self.current_epoch()
-        (df.withColumn("epoch", F.lit(epoch))
-         .withColumn("snapshot_date", F.lit(str(as_of)).cast("date"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch", "snapshot_date")
-         .parquet(self.mart_path(mart)))
+        df.write.mode("overwrite").parquet(f"{self._epoch_path(mart)}/{DATE_FOLDER}{as_of}")
 
     def latest_date(self, mart: str) -> date | None:
         """Date of the newest visible snapshot of ``mart``, or None."""
-        path = self.mart_path(mart)
-        if not _path_exists(self.spark, path):
+        path = self._epoch_path(mart)
+        fs, folder = _file_system(self.spark, path)
+        if not fs.exists(folder):
             return None
-        epoch = self.current_epoch()
-        row = (self.spark.read.parquet(path).where(F.col("epoch") == epoch)
-               .agg(F.max("snapshot_date").alias("d")).first())
-        return row["d"]
+        names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+        dates = [name.removeprefix(DATE_FOLDER) for name in names
+                 if name.startswith(DATE_FOLDER) and _path_exists(self.spark, f"{path}/{name}/_SUCCESS")]
+        return date.fromisoformat(max(dates)) if dates else None
 
     def read(self, mart: str, snapshot_date: date) -> DataFrame:
         """The stored snapshot of ``mart`` for ``snapshot_date`` (with ``snapshot_date``)."""
-        epoch = self.current_epoch()
-        return (self.spark.read.parquet(self.mart_path(mart))
-                .where((F.col("epoch") == epoch) & (F.col("snapshot_date") == F.lit(snapshot_date)))
-                .drop("epoch"))
+        return (self.spark.read.parquet(f"{self._epoch_path(mart)}/{DATE_FOLDER}{snapshot_date}")
+                .withColumn("snapshot_date", F.lit(snapshot_date)))
 
     def get_or_compute(self, mart: str, compute: Callable[[], DataFrame], update: bool = False,
                        as_of: date | str | None = None) -> DataFrame:

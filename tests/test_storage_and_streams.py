@@ -94,6 +94,47 @@ def test_upsert_month_is_idempotent(spark, sf001):
     assert_same_rows(panel_store.month_totals(panel_store.read_panel(spark, table)), sql, sf001)
 
 
+def test_delivery_without_rows_empties_the_month(spark, odd):
+    inputs = load_inputs(spark, odd)
+    table = f"{_scratch()}/panel"
+    panel_store.write_panel(inputs.portfolio_prev, table)
+    before = {r["report_dt"]: r["rows"] for r in panel_store.month_totals(panel_store.read_panel(spark, table)).collect()}
+    assert before == {r["report_dt"]: r["rows"] for r in panel_store.month_totals(inputs.portfolio_prev).collect()}
+    month = max(d for d in before if d and d.startswith("2023-") and len(d) == 10)
+    after = {r["report_dt"]: r["rows"] for r in panel_store.upsert_month(spark, table, inputs.portfolio.limit(0), month).collect()}
+    assert after == {d: n for d, n in before.items() if d != month}
+
+
+def test_quarantine_keeps_earlier_deliveries(spark, odd):
+    run = _scratch()
+    panel = load_inputs(spark, odd).portfolio
+    bad = panel.where(F.col("report_dt").isNull())
+    good = panel.where(F.col("report_dt") == "2023-12-31")
+    panel_store.load_panel(bad, f"{run}/panel", f"{run}/q")
+    panel_store.load_panel(good, f"{run}/panel", f"{run}/q")
+    assert spark.read.parquet(f"{run}/q").count() == bad.count() > 0
+    assert panel_store.read_panel(spark, f"{run}/panel").count() == good.count()
+
+
+def test_mart_without_rows_is_stored_and_read(spark):
+    store = SnapshotStore(spark, _scratch())
+    store.write("mart_dr", spark.createDataFrame([], "report_dt date, dr double"), "2024-03-01")
+    found = store.read("mart_dr", store.latest_date("mart_dr"))
+    assert found.columns == ["report_dt", "dr", "snapshot_date"] and found.count() == 0
+    store.clear()
+    assert store.latest_date("mart_dr") is None
+
+
+def test_refresh_read_and_export_share_one_store(spark, odd):
+    root = _scratch()
+    status = {r["mart"]: r["rows"] for r in queries.refresh_all_marts(spark, odd, "2024-03-01", root).collect()}
+    read = queries.snapshot_get_or_compute(spark, odd, "mart_npl", as_of="2024-04-01", store=root)
+    assert {str(r["snapshot_date"]) for r in read.collect()} == {"2024-03-01"}
+    exported = {r["mart"]: r["records"] for r in queries.export_marts_json(spark, odd, "2024-04-01", root).collect()}
+    assert exported == status
+    assert str(SnapshotStore(spark, root).latest_date("mart_dr")) == "2024-03-01"
+
+
 def _land(folder: str, table: str, landing: str, first: int, last: int, pieces: int = 6) -> None:
     data = pq.read_table(table_path(folder, table))
     size = -(-data.num_rows // pieces)
