@@ -85,6 +85,23 @@ def build_row_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
             .orderBy("report_dt"))
 
 
+def expected_loss(portfolio: DataFrame) -> DataFrame:
+    """Expected loss (PD x LGD x exposure) per report date and product type.
+
+    Rows without a PD or LGD count towards ``exposure`` only; ``el_rate`` is the
+    loss over the exposure of the rated rows, NULL when there is none.
+    """
+    amount = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("double")
+    rows = portfolio.select("report_dt", "cred_type", "pd_pit", "lgd_monitoring_longrun",
+                            (amount("balance_at_report_dt") + amount("off_balance_at_report_dt")).alias("exposure"))
+    loss = F.col("pd_pit") * F.col("lgd_monitoring_longrun") * F.col("exposure")
+    return (rows.withColumn("loss", loss).groupBy("report_dt", "cred_type")
+            .agg(F.sum("exposure").alias("exposure"),
+                 F.coalesce(F.sum(F.when(F.col("loss").isNotNull(), F.col("exposure"))), F.lit(0.0)).alias("rated_exposure"),
+                 F.sum("loss").alias("expected_loss"))
+            .withColumn("el_rate", F.try_divide("expected_loss", "rated_exposure")))
+
+
 def issues_reconciliation(issues: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Per issue month: issued loans, those seen in the panel, panel loans never issued."""
     issue_keys = issues.where(F.col("agr_cred_id").isNotNull() & F.col("generation").isNotNull()) \

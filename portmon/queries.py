@@ -355,6 +355,11 @@ def pd_powerstat_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.pd_powerstat(load_inputs(spark, folder).portfolio)
 
 
+def expected_loss_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected loss and loss rate per date and product type."""
+    return analytics.expected_loss(load_inputs(spark, folder).portfolio)
+
+
 def lgd_backtest_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Realised against long-run LGD per date."""
     return analytics.lgd_backtest(load_inputs(spark, folder).portfolio)
