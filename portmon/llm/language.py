@@ -130,5 +130,6 @@ def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         names = pa.array([*model.languages, UNDETERMINED], pa.string())
         return pa.StructArray.from_arrays([names.take(pa.array(np.where(best < 0, len(model.languages), best))), pa.array(score)], ["lang_pred", "score"])
 
-    return (docs.drop("lang_pred", "score").withColumn("_language", predict(F.col(text)))
+    # Not deterministic: a filter on the result must not run the function a second time.
+    return (docs.drop("lang_pred", "score").withColumn("_language", predict.asNondeterministic()(F.col(text)))
             .select("*", "_language.lang_pred", "_language.score").drop("_language"))

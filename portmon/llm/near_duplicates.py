@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portmon.llm.bit_filter import possible_matches
+from portmon.llm.bit_filter import bit_table, may_have
 from portmon.llm.components import component_of
 from portmon.llm.text import mix, shingles, span_hashes, text_slices, words
 from portmon.session import materialise
@@ -228,9 +228,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     same = F.arrow_udf(weighted_jaccard, "double")
     linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     chosen = described.join(linked, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
-    likely = possible_matches(chosen.select(F.xxhash64("chosen")))
-    texts = (rows.filter(likely(F.xxhash64("id"))).join(chosen, F.col("id").eqNullSafe(F.col("chosen")))
-             .filter(F.arrow_udf(content_hashes, "long")("text") == F.col("content")).select("content", "text"))
+    ids = spark.sparkContext.broadcast(bit_table(chosen.select(F.xxhash64("chosen"))))
+
+    def content_of_chosen(id_hashes: pa.Array, texts: pa.Array) -> pa.Array:
+        """Content of the texts whose id may be a chosen one; null for the others."""
+        wanted = may_have(ids.value, id_hashes.to_numpy(zero_copy_only=False).view(np.uint64))
+        out = np.zeros(len(wanted), dtype=np.int64)
+        out[wanted] = content_hashes(texts.filter(pa.array(wanted))).to_numpy()
+        return pa.array(out, mask=~wanted)
+
+    # Not deterministic: the filter below must not run the function a second time.
+    content = F.arrow_udf(content_of_chosen, "long").asNondeterministic()
+    texts = (rows.withColumn("content", content(F.xxhash64("id"), "text")).filter("content is not null")
+             .join(chosen, "content").filter(F.col("id").eqNullSafe(F.col("chosen"))).select("content", "text"))
     first, second = (texts.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     verified = (links.join(first, "a").join(second, "b")
                 .filter(same("text_a", "text_b") >= SIMILARITY).select("a", "b"))

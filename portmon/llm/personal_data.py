@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portmon.llm.weak_labels import estimate_labels
@@ -199,6 +199,12 @@ def train(docs: DataFrame, text: str = "text") -> SpanModel:
     return fit_span_model(what[:, :3], what[:, 3:], np.array([x["n"] for x in counted], dtype=float))
 
 
+def _accepted(text: str | None, model: SpanModel) -> list[Span]:
+    """All base spans of a text and the loose ones that the model accepts, by kind, then start."""
+    spans = candidate_spans(text) if text else []
+    return sorted((x for x in spans if x.kind in BASE_KINDS or model.accepts(x.features)), key=lambda x: (KINDS.index(x.kind), x.start))
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """``docs`` with ``personal``: an array of (``kind``, ``start``, ``end``) by kind, then start.
 
@@ -208,23 +214,28 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            spans = [x for x in candidate_spans(value.as_py()) if x.kind in BASE_KINDS or model.accepts(x.features)] if value.is_valid else []
-            rows.append([{"kind": x.kind, "start": x.start, "end": x.end} for x in sorted(spans, key=lambda x: (KINDS.index(x.kind), x.start))])
+        rows = [[{"kind": x.kind, "start": x.start, "end": x.end} for x in _accepted(value.as_py(), model)] for value in texts]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return docs.drop("personal").withColumn("personal", find(F.col(text)))
 
 
-def redact(texts: pa.Array, personal: pa.Array) -> pa.Array:
-    """Texts with every span replaced by its kind in angle brackets; overlapping spans become one, named by the first."""
-    out = []
-    for value, spans in ((x.as_py(), y.as_py()) for x, y in zip(texts, personal)):
-        parts, done = [], 0
-        for span in sorted(spans or [], key=lambda x: (x["start"], -x["end"])):
-            if span["start"] >= done:
-                parts += [value[done:span["start"]], f"<{span['kind'].upper()}>"]
-            done = max(done, span["end"])
-        out.append("".join([*parts, value[done:]]) if parts else value)
-    return pa.array(out, pa.string())
+def redacted(text: Column, model: SpanModel) -> Column:
+    """The text with every span replaced by its kind in angle brackets; overlapping spans become one, named by the first.
+
+    Null stays null. Finds and replaces in one pass over the texts.
+    """
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts:
+            value = value.as_py()
+            parts, done = [], 0
+            for span in sorted(_accepted(value, model), key=lambda x: (x.start, -x.end)):
+                if span.start >= done:
+                    parts += [value[done:span.start], f"<{span.kind.upper()}>"]
+                done = max(done, span.end)
+            out.append("".join([*parts, value[done:]]) if parts else value)
+        return pa.array(out, pa.string())
+
+    return clean(text)

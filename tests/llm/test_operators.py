@@ -74,6 +74,8 @@ def test_personal_data_offsets_and_redaction(spark, docs, empty):
     assert [(x["kind"], text[x["start"]:x["end"]]) for x in spans[1]] == [
         ("email", "a.b@c.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0143")]
     assert spans[2] == []
+    clean = {x["doc_id"]: x["clean"] for x in rows.select("doc_id", personal_data.redacted(F.col("text"), model).alias("clean")).collect()}
+    assert clean == {1: "é mail <EMAIL> or <PHONE>, card <CARD>, host 10.0.0.256 <IP>", 2: None}
     assert personal_data.find_personal_data(docs, personal_data.train(empty)).count() == docs.count()
 
 
