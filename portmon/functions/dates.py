@@ -36,6 +36,11 @@ def month_index(d: Column | str) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def month_end_of_index(mi: Column) -> Column:
+    """Last day of the month with the given ``month_index``."""
+    return F.last_day(F.make_date(F.floor((mi - 1) / 12).cast("int"), ((mi - 1) % 12 + 1).cast("int"), F.lit(1)))
+
+
 def months_between(later: Column, earlier: Column) -> Column:
     """Calendar months from ``earlier`` to ``later`` (both DATE).
 

@@ -35,6 +35,12 @@ def events_by_month(events: DataFrame, client: str, date_col: str, event_id: str
                  F.max(F.when(first_day, day)).alias("last_first")))
 
 
+def add_up_months(parts: DataFrame, client: str) -> DataFrame:
+    """One row per (client, month index) from several results of ``events_by_month`` over different events."""
+    return parts.groupBy(client, "_mi").agg(
+        *[F.sum(c).alias(c) for c in ("n_month", "n_first")], *[F.max(c).alias(c) for c in ("last_month", "last_first")])
+
+
 def window_cells(keys: DataFrame, owner: str, client: str, month_start_mi: str, months_back: int) -> DataFrame:
     """Cells (owner, client, month) a window [start - months_back months, start] touches.
 

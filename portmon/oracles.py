@@ -62,6 +62,10 @@ ORACLE_FILES = {
     "pd_calibration_by_rating": "plans/pd_calibration_by_rating_grade.sql",
     "pd_powerstat_by_date": "plans/pd_auc_by_date.sql",
     "lgd_backtest_by_date": "plans/lgd_deviation_by_date.sql",
+    "rebuild_default_flags": "plans/realised_default_flags.sql",
+    "default_episodes": "plans/default_episodes.sql",
+    "vintage_ratio_by_generation": "plans/vintage_ratios_of_issued_loans.sql",
+    "load_applications_sql": "sources/distinct_applications.sql",
 }
 
 

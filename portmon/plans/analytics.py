@@ -18,6 +18,7 @@ from portmon.functions import dates as dt
 from portmon.functions import measures as m
 from portmon.operators.ranks import weight_below
 from portmon.plans.loan_base import first_restructuring
+from portmon.plans.views import latest_rows
 from portmon.session import materialise
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
@@ -40,15 +41,11 @@ def month_gaps(portfolio: DataFrame) -> DataFrame:
     months = dated_loan_rows(portfolio).select("agr_cred_id", "_mi").distinct()
     per_loan = months.groupBy("agr_cred_id").agg(F.min("_mi").alias("_first"), F.max("_mi").alias("_last"),
                                                  F.count(F.lit(1)).alias("observed"))
-
-    def month_end_of(mi):
-        return F.last_day(F.make_date(F.floor((mi - 1) / 12).cast("int"), ((mi - 1) % 12 + 1).cast("int"),
-                                      F.lit(1)))
     return (per_loan
             .withColumn("missing", F.col("_last") - F.col("_first") + 1 - F.col("observed"))
             .where(F.col("missing") > 0)
-            .select("agr_cred_id", month_end_of(F.col("_first")).alias("first_month"),
-                    month_end_of(F.col("_last")).alias("last_month"),
+            .select("agr_cred_id", dt.month_end_of_index(F.col("_first")).alias("first_month"),
+                    dt.month_end_of_index(F.col("_last")).alias("last_month"),
                     "observed", F.col("missing").cast("bigint").alias("missing"))
             .orderBy("agr_cred_id"))
 
@@ -152,12 +149,12 @@ def latest_valid_rows(portfolio: DataFrame) -> DataFrame:
 
 def top_clients(portfolio: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` clients by exposure at the latest date and their portfolio share."""
-    rows = latest_valid_rows(portfolio).withColumn("_exposure", m.exposure())
-    total = rows.agg(F.sum("_exposure").alias("_total"), F.max("report_dt").alias("report_dt"))
-    clients = (rows.where(F.col("inn").isNotNull())
-               .groupBy("inn")
-               .agg(F.sum("_exposure").alias("exposure"), F.count_distinct("agr_cred_id").alias("loans")))
-    best = clients.orderBy(F.col("exposure").desc(), F.col("inn").asc()).limit(top)
+    # One row per client (NULL: all rows without one), read for the ranking and for the total.
+    clients = materialise(latest_valid_rows(portfolio).groupBy("report_dt", "inn")
+                          .agg(F.sum(m.exposure()).alias("exposure"), F.count_distinct("agr_cred_id").alias("loans")),
+                          "client-exposure")
+    total = clients.agg(F.sum("exposure").alias("_total"))
+    best = clients.where(F.col("inn").isNotNull()).orderBy(F.col("exposure").desc(), F.col("inn").asc()).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("exposure").desc(),
                                                                         F.col("inn").asc())))
     return (ranked.withColumn("_one", F.lit(1))
@@ -366,13 +363,13 @@ def model_monitoring(portfolio: DataFrame, min_powerstat_green: float = 0.5, min
     realised and long-run LGD (green up to ``max_lgd_gap_green``, yellow up to
     ``max_lgd_gap_yellow``). Level 1/2/3 is shown as green/yellow/red.
     """
-    power = latest_valid_rows(pd_powerstat(portfolio).where(F.col("powerstat").isNotNull()))
+    power = latest_rows(pd_powerstat(portfolio).where(F.col("powerstat").isNotNull()))
     pd_rows = power.select(F.lit("PD PIT").alias("model"), F.lit("discriminatory power").alias("test"),
                            "report_dt", F.col("powerstat").alias("result"),
                            F.lit(min_powerstat_green).alias("significance"),
                            F.when(F.col("powerstat") >= min_powerstat_green, 1)
                            .when(F.col("powerstat") >= min_powerstat_yellow, 2).otherwise(3).alias("level"))
-    lgd = latest_valid_rows(lgd_backtest(portfolio))
+    lgd = latest_rows(lgd_backtest(portfolio))
     gap = F.abs(F.col("deviation"))
     lgd_rows = lgd.select(F.lit("LGD long-run").alias("model"), F.lit("LGD deviation").alias("test"),
                           "report_dt", F.col("deviation").alias("result"),

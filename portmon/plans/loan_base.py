@@ -85,6 +85,11 @@ def route_flags(portfolio: DataFrame, applications: DataFrame) -> DataFrame:
     month minus six months to that first day, both included; applications
     match on the exact taxpayer id. Exact repeated applications count once.
     """
+    return loan_routes(portfolio, events_by_month(applications.dropDuplicates(), "inn", "req_date", "req_id"))
+
+
+def loan_routes(portfolio: DataFrame, apps: DataFrame) -> DataFrame:
+    """``route_flags`` from applications already counted by client and month."""
     eligible = portfolio.where(F.col("agr_cred_id").isNotNull() & not_guarantee())
     loans = eligible.select("agr_cred_id").distinct()
     signed = dt.iso_date("signed_dt")
@@ -92,7 +97,6 @@ def route_flags(portfolio: DataFrame, applications: DataFrame) -> DataFrame:
                .where(F.col("inn").isNotNull() & signed.isNotNull())
                .select("agr_cred_id", "inn", dt.month_index(signed).alias("_start_mi"))
                .distinct())
-    apps = events_by_month(applications.dropDuplicates(), "inn", "req_date", "req_id")
     matched = match_window_events(windows, apps, "agr_cred_id", "inn", "_start_mi", ROUTE_MONTHS_BACK)
     return (loans.join(matched, on="agr_cred_id", how="left")
             .select("agr_cred_id",
@@ -214,13 +218,13 @@ def hazard(base: DataFrame) -> DataFrame:
     return hazard_numerators(keyed, ["report_dt", "IP", "restruct", "category", "route"])
 
 
-def portfolio_hazard_base(portfolio: DataFrame) -> DataFrame:
-    """Panel rows in the shape ``hazard_numerators`` needs, without enrichment:
+def portfolio_hazard_base(portfolio: DataFrame, *further: str) -> DataFrame:
+    """Panel rows in the shape ``hazard_numerators`` needs, with ``further`` columns:
     id, valid report date, known non-guarantee type."""
     report = dt.iso_date("report_dt")
     return (portfolio
             .where(F.col("agr_cred_id").isNotNull() & report.isNotNull() & not_guarantee())
-            .select("agr_cred_id", "report_dt", "cur_default", "delinq_days",
+            .select("agr_cred_id", "report_dt", "cur_default", "delinq_days", *further,
                     m.exposure().alias("balance"), dt.month_index(report).alias("ym")))
 
 
@@ -229,14 +233,51 @@ def hazard_by_date(portfolio: DataFrame) -> DataFrame:
     return hazard_numerators(portfolio_hazard_base(portfolio), ["report_dt"])
 
 
-def vintage_curves(portfolio: DataFrame, since: str = NEW_BUSINESS_FROM) -> DataFrame:
-    """Counts and amounts 1+/30+/60+/90+ dpd of new loans by generation and
-    months on book (ceil of months between report and signing date)."""
+def hazard_by_segment(portfolio: DataFrame, applications: DataFrame, restruct: DataFrame,
+                      product_category: DataFrame) -> DataFrame:
+    """``hazard_by_date`` split by entity, restructuring, category code and application route."""
+    restructured = first_restructuring(restruct).select("id", "restruct")
+    categories = resolve_product_categories(product_category).select(F.col("Product").alias("_dim_product"), "category")
+    rows = portfolio_hazard_base(portfolio, "inn", "eks_src_id", "product")
+    keyed = (rows.join(route_flags(portfolio, applications).select("agr_cred_id", "route"), "agr_cred_id", "left")
+             .join(restructured, F.col("eks_src_id") == F.col("id"), "left")
+             .join(categories, F.col("product") == F.col("_dim_product"), "left")
+             .select("agr_cred_id", "ym", "report_dt", m.is_sole_trader().alias("IP"), "restruct",
+                     m.category_code(F.col("category"), m.MISSING_CATEGORY_CODE).alias("category"), "route",
+                     "cur_default", "delinq_days", "balance"))
+    return hazard_numerators(keyed, ["report_dt", "IP", "restruct", "category", "route"])
+
+
+def _new_loan_rows(portfolio: DataFrame, since: str) -> DataFrame:
+    """Rows of loans signed since ``since``, with months on book (ceil of months between report and signing date)."""
     report, signed = dt.iso_date("report_dt"), dt.iso_date("signed_dt")
-    rows = (portfolio
+    return (portfolio
             .where(not_guarantee() & (F.col("signed_dt") >= since) & report.isNotNull() & signed.isNotNull())
-            .select("generation", F.ceil(dt.months_between(report, signed)).cast("bigint").alias("mob"),
+            .select("agr_cred_id", "generation", F.ceil(dt.months_between(report, signed)).cast("bigint").alias("mob"),
                     "delinq_days", m.drawn_and_undrawn().alias("summ")))
+
+
+def vintage_ratios(portfolio: DataFrame, issues: DataFrame, since: str = NEW_BUSINESS_FROM) -> DataFrame:
+    """Rows 30+ and 90+ days past due over rows of issued loans, by generation and months on book.
+
+    Rows of loans missing from ``issues`` count in the numerators only, so a ratio may exceed 1.
+    """
+    # Counted per loan first: rows without a loan id become one row per curve point before the join.
+    per_loan = (_new_loan_rows(portfolio, since).groupBy("generation", "mob", "agr_cred_id")
+                .agg(F.count("*").alias("n"), F.count_if(F.col("delinq_days") > 29).alias("n30"),
+                     F.count_if(F.col("delinq_days") > 90).alias("n90")))
+    issued = issued_new_business(issues, since).select("clear_agr_cred")
+    counts = (per_loan.join(issued, F.col("agr_cred_id") == F.col("clear_agr_cred"), "left")
+              .groupBy("generation", "mob")
+              .agg(F.coalesce(F.sum(F.when(F.col("clear_agr_cred").isNotNull(), F.col("n"))), F.lit(0)).alias("gen_count"),
+                   F.sum("n30").alias("npl_30_count"), F.sum("n90").alias("npl_90_count")))
+    return counts.select("*", F.try_divide("npl_30_count", "gen_count").alias("ratio_30"),
+                         F.try_divide("npl_90_count", "gen_count").alias("ratio_90"))
+
+
+def vintage_curves(portfolio: DataFrame, since: str = NEW_BUSINESS_FROM) -> DataFrame:
+    """Counts and amounts 1+/30+/60+/90+ dpd of new loans by generation and months on book."""
+    rows = _new_loan_rows(portfolio, since)
     thresholds = (1, 30, 60, 90)
     limits = {1: 0, 30: 29, 60: 59, 90: 90}
     aggs = [F.count(F.lit(1)).alias("rows")]

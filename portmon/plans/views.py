@@ -85,10 +85,10 @@ def product_shares(products: DataFrame, measure: str = "cnt") -> DataFrame:
 
 
 def latest_rows(df: DataFrame, date_col: str = "report_dt") -> DataFrame:
-    """Rows whose date is the greatest valid ``yyyy-MM-dd`` date of the frame."""
-    valid = df.where(dt.is_iso_date(date_col))
-    latest = valid.agg(F.max(date_col).alias("_latest"))
-    return valid.join(F.broadcast(latest), valid[date_col] == latest["_latest"], "inner").drop("_latest")
+    """Rows of a mart whose date is its greatest valid ``yyyy-MM-dd`` date; the mart is worked out once."""
+    newest = F.max(date_col).over(Window.partitionBy(F.lit(0)))
+    return (df.where(dt.is_iso_date(date_col)).withColumn("_latest", newest)
+            .where(F.col(date_col) == F.col("_latest")).drop("_latest"))
 
 
 def product_mix_latest(products: DataFrame, measure: str = "cnt") -> DataFrame:

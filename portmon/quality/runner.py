@@ -234,6 +234,21 @@ def results(panel: DataFrame, rules: Iterable[R.Rule], as_of: str = DEFAULT_AS_O
             .select("rule_id", "value", "color"))
 
 
+def rule_hits_by_loan(panel: DataFrame, rules: Iterable[R.Rule] = R.PORTFOLIO_RULES) -> DataFrame:
+    """Per loan with a row that breaks a row rule: its rows, the breaking ones, and how many different rules they break.
+
+    Rows without a loan id count as one loan.
+    """
+    broken = {r.rule_id: F.coalesce(r.predicate(), F.lit(False)) for r in rules
+              if r.kind == R.ROW and set(r.columns) <= set(panel.columns)}
+    per_loan = panel.groupBy("agr_cred_id").agg(
+        F.count("*").alias("rows"), F.count_if(F.greatest(*broken.values())).alias("bad_rows"),
+        *[F.max(hit).alias(rule_id) for rule_id, hit in broken.items()])
+    return (per_loan.where(F.col("bad_rows") > 0)
+            .select("agr_cred_id", "rows", "bad_rows",
+                    sum((F.col(rule_id).cast("bigint") for rule_id in broken), F.lit(0)).cast("bigint").alias("rules_broken")))
+
+
 def rule_hits(panel: DataFrame, rules: Iterable[R.Rule] = R.PORTFOLIO_RULES) -> DataFrame:
     """Every panel row that breaks at least one row rule, with the rules it breaks.
 

@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from portmon.plans import analytics
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
+from portmon.plans import loan_history
 from portmon.plans import portfolio as portfolio_marts
 from portmon.plans import registry
 from portmon.plans import views
+from portmon.plans.panel_cube import shared_cube
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.quality import summary as dq_summary
 from portmon.session import new_run_dir, shared_dir
 from portmon.sources import panel_store
 from portmon.sources.snapshots import SnapshotStore
-from portmon.sources.tables import load_inputs
+from portmon.sources.tables import applications_from_sql, load_inputs
+from portmon.streaming import panel_streams
 
 
 # -- portfolio marts ---------------------------------------------------------
@@ -229,9 +232,10 @@ def vintage_curve_by_generation(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Headline cards: latest value, change, colour and display scaling per series."""
     i = load_inputs(spark, folder)
-    return views.kpi_cards(portfolio_marts.balances(i.portfolio), portfolio_marts.npl_shares(i.portfolio),
-                           portfolio_marts.default_rate(i.portfolio),
-                           portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev))
+    cube, previous = shared_cube(i.portfolio), shared_cube(i.portfolio_prev)
+    return views.kpi_cards(portfolio_marts.balances(i.portfolio, cube), portfolio_marts.npl_shares(i.portfolio, cube),
+                           portfolio_marts.default_rate(i.portfolio, cube=cube),
+                           portfolio_marts.build_comparison(i.portfolio, i.portfolio_prev, cube, previous))
 
 
 def product_share_by_date(spark: SparkSession, folder: str, measure: str = "cnt") -> DataFrame:
@@ -360,6 +364,38 @@ def expected_loss_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.expected_loss(load_inputs(spark, folder).portfolio)
 
 
+def hazard_rates_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll and hazard numerators per report date, entity, restructuring, category and route."""
+    i = load_inputs(spark, folder)
+    return loan_marts.hazard_by_segment(i.portfolio, i.applications, i.restruct, i.product_category)
+
+
+def vintage_ratio_by_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares 30+ and 90+ days past due over issued loans, by generation and months on book."""
+    i = load_inputs(spark, folder)
+    return loan_marts.vintage_ratios(i.portfolio, i.issues)
+
+
+def dq_rule_hits_by_loan(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans with rows that break row-level rules: rows, breaking rows and different rules broken."""
+    return dq_runner.rule_hits_by_loan(load_inputs(spark, folder).portfolio)
+
+
+def rebuild_default_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year default outcome of performing loan-months, from the loans' own later months."""
+    return loan_history.realised_default_flags(load_inputs(spark, folder).portfolio)
+
+
+def default_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Default episodes of every loan: first and last month, length, exposure, outcome."""
+    return loan_history.default_episodes(load_inputs(spark, folder).portfolio)
+
+
+def load_applications_sql(spark: SparkSession, folder: str, sql: str = "SELECT * FROM {applications}") -> DataFrame:
+    """Client applications fetched with a SQL text over the tables (names in braces), each once."""
+    return applications_from_sql(spark, sql, **vars(load_inputs(spark, folder)))
+
+
 def lgd_backtest_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Realised against long-run LGD per date."""
     return analytics.lgd_backtest(load_inputs(spark, folder).portfolio)
@@ -420,3 +456,42 @@ def load_portfolio_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the panel's report dates, store valid rows by month, quarantine the rest."""
     run = new_run_dir(spark, "load")
     return panel_store.load_panel(load_inputs(spark, folder).portfolio, f"{run}/panel", f"{run}/quarantine")
+
+
+# -- streams ---------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str]:
+    """One table of ``folder`` as a stream, and a fresh folder for the job's results and progress."""
+    return (panel_streams.read_landing(spark, folder, table, files=f"{table}.parquet"),
+            new_run_dir(spark, f"stream-{table}"))
+
+
+def stream_mart_npl(spark: SparkSession, folder: str) -> DataFrame:
+    """Running past-due shares per report date, kept while panel rows arrive."""
+    panel, run = _table_stream(spark, folder, "portfolio")
+    return panel_streams.run_npl(panel, f"{run}/result", f"{run}/checkpoint")
+
+
+def stream_mart_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Running balance totals per report date."""
+    panel, run = _table_stream(spark, folder, "portfolio")
+    return panel_streams.run_balances(panel, f"{run}/result", f"{run}/checkpoint")
+
+
+def stream_dq_row_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts and colours of the row-level data-quality rules."""
+    panel, run = _table_stream(spark, folder, "portfolio")
+    return panel_streams.run_row_rules(panel, f"{run}/result", f"{run}/checkpoint")
+
+
+def stream_portfolio_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving panel rows stored by month or quarantined, exactly once; rows by outcome."""
+    panel, run = _table_stream(spark, folder, "portfolio")
+    return panel_streams.run_ingest(panel, f"{run}/panel", f"{run}/quarantine", f"{run}/checkpoint")
+
+
+def stream_application_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Application route of every loan, kept while client applications arrive."""
+    applications, run = _table_stream(spark, folder, "applications")
+    return panel_streams.run_application_route(applications, load_inputs(spark, folder).portfolio,
+                                               f"{run}/result", f"{run}/checkpoint")

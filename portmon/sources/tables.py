@@ -82,9 +82,9 @@ def read_category_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", s
                                F.monotonically_increasing_id().alias("row")).alias("line_no"))
 
 
-def applications_from_sql(spark: SparkSession, sql_text: str) -> DataFrame:
-    """Client applications produced by a SQL query over the metastore.
+def applications_from_sql(spark: SparkSession, sql_text: str, **tables: DataFrame) -> DataFrame:
+    """Client applications produced by a SQL query over the metastore, or over ``tables`` named in braces.
 
     Keeps the four columns the route flag needs, each distinct row once.
     """
-    return spark.sql(sql_text).select("TotalValue", "req_id", "req_date", "inn").distinct()
+    return spark.sql(sql_text, **tables).select("TotalValue", "req_id", "req_date", "inn").distinct()

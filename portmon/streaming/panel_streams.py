@@ -1,7 +1,7 @@
 """Structured Streaming versions of the panel marts and loaders.
 
-Panel rows (or applications) arrive as Parquet files in a landing folder and
-are read with ``readStream`` in arrival order. Progress and aggregation state
+Panel rows (or applications) arrive as Parquet files in a folder and are read
+with ``readStream`` (see ``read_landing``). Progress and aggregation state
 live in a checkpoint folder, so a stopped job restarts where it left off
 without losing or double-counting rows:
 
@@ -11,12 +11,11 @@ without losing or double-counting rows:
   own folder, and readers take the newest batch;
 * ingestion appends rows through the file sink, whose commit log makes the
   output exactly-once;
-* the application route keeps applications aggregated per (client, month)
-  and re-derives the per-loan flags against the static panel after every
-  micro-batch.
+* the application route adds up new applications per (client, month) in each
+  micro-batch and stores these sums only.
 
 Shares, colours and flags are computed when the result is read, from the
-exact counts kept in state.
+exact counts stored.
 """
 
 from __future__ import annotations
@@ -26,38 +25,44 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portmon.functions import dates as dt
 from portmon.functions import measures as m
+from portmon.functions.traffic import color_of
 from portmon.operators.aggregates import count_where
-from portmon.operators.intervals import events_by_month
+from portmon.operators.intervals import add_up_months, events_by_month
+from portmon.plans.loan_base import loan_routes
 from portmon.quality import rules as R
 from portmon.sources import schemas
 from portmon.sources.panel_store import INVALID_PARTITION, LOADED, classify_report_dates
-from portmon.functions import dates as dt
+
+#: Most files that one micro-batch writes into a report month.
+FILES_PER_MONTH = 8
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str = "portfolio",
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving in ``landing_dir`` with the table's declared schema."""
+                 files_per_batch: int | None = None, files: str | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``landing_dir`` with the table's declared schema.
+
+    ``files`` is a pattern for the names of the table's files, if the folder holds others, too.
+    """
     stream = spark.readStream.schema(schemas.TABLES[table])
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    if files:
+        stream = stream.option("pathGlobFilter", files)
     return stream.parquet(landing_dir)
 
 
-def _run(query_df: DataFrame, sink_dir: str, checkpoint_dir: str,
-         on_batch: Callable[[DataFrame, int], None] | None = None, until_caught_up: bool = True) -> None:
-    """Run a complete-mode query, writing each batch's result table under ``sink_dir/batch=<id>``."""
+def _run(query_df: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str = "complete",
+         on_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Process all that has arrived, writing each batch's table under ``sink_dir/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = on_batch(batch, batch_id) if on_batch else batch
-        out.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        on_batch(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
 
-    writer = (query_df.writeStream.outputMode("complete")
-              .foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if until_caught_up:
-        query.awaitTermination()
+    (query_df.writeStream.outputMode(output_mode)
+     .foreachBatch(write_batch)
+     .option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def latest_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -107,7 +112,6 @@ def row_rule_counts(panel_stream: DataFrame, rules=R.PORTFOLIO_RULES) -> DataFra
 
 def rule_results_from_counts(counts: DataFrame, rules=R.PORTFOLIO_RULES) -> DataFrame:
     """(rule_id, value, color) from the running counts, in catalogue order."""
-    from portmon.functions.traffic import color_of
     row_rules = [r for r in rules if r.kind == R.ROW]
     long = counts.select(*[F.col(r.rule_id).cast("double").alias(r.rule_id) for r in row_rules]) \
         .unpivot([], [r.rule_id for r in row_rules], "rule_id", "value")
@@ -122,43 +126,41 @@ def rule_results_from_counts(counts: DataFrame, rules=R.PORTFOLIO_RULES) -> Data
             .orderBy("position").drop("position"))
 
 
-def run_npl(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-            files_per_batch: int | None = None) -> DataFrame:
+def run_npl(panel_stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process everything landed so far into the running past-due shares."""
-    _run(npl_counts(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir, checkpoint_dir)
-    return npl_from_counts(latest_result(spark, sink_dir))
+    _run(npl_counts(panel_stream), sink_dir, checkpoint_dir)
+    return npl_from_counts(latest_result(panel_stream.sparkSession, sink_dir))
 
 
-def run_balances(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                 files_per_batch: int | None = None) -> DataFrame:
+def run_balances(panel_stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process everything landed so far into the running balance totals."""
-    _run(balance_sums(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir, checkpoint_dir)
-    return balances_from_sums(latest_result(spark, sink_dir))
+    _run(balance_sums(panel_stream), sink_dir, checkpoint_dir)
+    return balances_from_sums(latest_result(panel_stream.sparkSession, sink_dir))
 
 
-def run_row_rules(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  files_per_batch: int | None = None) -> DataFrame:
+def run_row_rules(panel_stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process everything landed so far into the running row-rule counts and colours."""
-    _run(row_rule_counts(read_landing(spark, landing_dir, files_per_batch=files_per_batch)), sink_dir,
-         checkpoint_dir)
-    return rule_results_from_counts(latest_result(spark, sink_dir))
+    _run(row_rule_counts(panel_stream), sink_dir, checkpoint_dir)
+    return rule_results_from_counts(latest_result(panel_stream.sparkSession, sink_dir))
 
 
 # -- ingestion ----------------------------------------------------------------------
 
-def run_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str,
-               checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def run_ingest(panel_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint_dir: str) -> DataFrame:
     """Append landed panel rows with a valid report date to the panel table
     (partitioned by report date) and the others to the quarantine, exactly once.
 
-    Two file-sink queries read the landing folder, each with its own
-    checkpoint; the sinks' commit logs make restarts neither lose nor repeat
-    rows. Returns (outcome, rows) over everything stored so far.
+    Two file-sink queries read the stream, each with its own checkpoint; the
+    sinks' commit logs make restarts neither lose nor repeat rows. Rows are
+    dealt by month first, so that a batch writes few files into each. Returns
+    (outcome, rows) over everything stored so far.
     """
-    classified = classify_report_dates(read_landing(spark, landing_dir, files_per_batch=files_per_batch))
+    spark = panel_stream.sparkSession
+    classified = classify_report_dates(panel_stream)
     part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
+    piece = F.pmod(F.xxhash64("agr_cred_id", "balance_at_report_dt"), F.lit(FILES_PER_MONTH))
     valid = (classified.where(F.col("outcome") == LOADED).drop("outcome")
-             .withColumn("report_part", part)
+             .withColumn("report_part", part).repartition("report_part", piece)
              .writeStream.format("parquet").partitionBy("report_part")
              .option("checkpointLocation", f"{checkpoint_dir}/panel")
              .trigger(availableNow=True).start(table_path))
@@ -176,34 +178,17 @@ def run_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantin
 
 # -- application route ---------------------------------------------------------------
 
-def run_application_route(spark: SparkSession, landing_dir: str, portfolio: DataFrame, sink_dir: str,
-                          checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep each eligible loan's application route current as applications land.
+def run_application_route(applications_stream: DataFrame, portfolio: DataFrame, sink_dir: str,
+                          checkpoint_dir: str) -> DataFrame:
+    """Each eligible loan's application route, from all applications landed so far.
 
-    Applications are de-duplicated on ``req_id`` (equal ids are copies) and
-    aggregated per (client, month) in the state store, so late and
-    out-of-order applications simply update their month. After each batch
-    the per-loan flags are re-derived from that aggregate and the static
+    Applications are de-duplicated on ``req_id`` (equal ids are copies), which
+    is all the state kept. A micro-batch stores how many new ones each
+    (client, month) has; late and out-of-order applications simply add to
+    their month. The per-loan flags come from the sums of all batches and the
     panel (same rules as ``plans.loan_base.route_flags``).
     """
-    from portmon.plans.loan_base import ROUTE_MONTHS_BACK, not_guarantee
-    from portmon.operators.intervals import match_window_events
-
-    apps = read_landing(spark, landing_dir, table="applications", files_per_batch=files_per_batch)
-    monthly = events_by_month(apps.dropDuplicates(["req_id"]), "inn", "req_date", "req_id")
-    eligible = portfolio.where(F.col("agr_cred_id").isNotNull() & not_guarantee())
-    loans = eligible.select("agr_cred_id").distinct()
-    signed = dt.iso_date("signed_dt")
-    windows = (eligible.where(F.col("inn").isNotNull() & signed.isNotNull())
-               .select("agr_cred_id", "inn", dt.month_index(signed).alias("_start_mi")).distinct())
-
-    def flags(batch: DataFrame, batch_id: int) -> DataFrame:
-        matched = match_window_events(windows, batch, "agr_cred_id", "inn", "_start_mi", ROUTE_MONTHS_BACK)
-        return (loans.join(matched, on="agr_cred_id", how="left")
-                .select("agr_cred_id",
-                        F.when(F.coalesce(F.col("n_events"), F.lit(0)) > 0, 1).otherwise(0).alias("route"),
-                        F.col("last_event").alias("latest_req_date"),
-                        F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("apps")))
-
-    _run(monthly, sink_dir, checkpoint_dir, on_batch=flags)
-    return latest_result(spark, sink_dir).orderBy("agr_cred_id")
+    _run(applications_stream.dropDuplicates(["req_id"]), sink_dir, checkpoint_dir, "append",
+         lambda batch: events_by_month(batch, "inn", "req_date", "req_id"))
+    stored = applications_stream.sparkSession.read.parquet(sink_dir).drop("batch")
+    return loan_routes(portfolio, add_up_months(stored, "inn"))

@@ -8,6 +8,7 @@ import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from portmon import queries
@@ -150,9 +151,9 @@ def test_streaming_npl_survives_a_restart(spark, odd):
     run = _scratch()
     landing = f"{run}/landing"
     _land(odd, "portfolio", landing, 0, 3)
-    streams.run_npl(spark, landing, f"{run}/out", f"{run}/ck")
+    streams.run_npl(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/out", f"{run}/ck")
     _land(odd, "portfolio", landing, 3, 6)  # more files land while the job is stopped
-    result = streams.run_npl(spark, landing, f"{run}/out", f"{run}/ck")
+    result = streams.run_npl(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/out", f"{run}/ck")
     assert_same_rows(result, oracle_sql_text("mart_npl"), odd)
 
 
@@ -160,21 +161,21 @@ def test_streaming_balances_and_rules(spark, sf001):
     run = _scratch()
     landing = f"{run}/landing"
     _land(sf001, "portfolio", landing, 0, 6)
-    assert_same_rows(streams.run_balances(spark, landing, f"{run}/b", f"{run}/bck"),
+    assert_same_rows(streams.run_balances(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/b", f"{run}/bck"),
                      oracle_sql_text("mart_balances"), sf001)
-    assert_same_rows(streams.run_row_rules(spark, landing, f"{run}/r", f"{run}/rck"), row_rules_sql(), sf001)
+    assert_same_rows(streams.run_row_rules(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/r", f"{run}/rck"), row_rules_sql(), sf001)
 
 
 def test_streaming_ingest_exactly_once_across_restart(spark, sf001):
     run = _scratch()
     landing = f"{run}/landing"
     _land(sf001, "portfolio", landing, 0, 2)
-    streams.run_ingest(spark, landing, f"{run}/panel", f"{run}/q", f"{run}/ck")
+    streams.run_ingest(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/panel", f"{run}/q", f"{run}/ck")
     _land(sf001, "portfolio", landing, 2, 6)
     final = {r["outcome"]: r["rows"] for r in
-             streams.run_ingest(spark, landing, f"{run}/panel", f"{run}/q", f"{run}/ck").collect()}
+             streams.run_ingest(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/panel", f"{run}/q", f"{run}/ck").collect()}
     rerun = {r["outcome"]: r["rows"] for r in
-             streams.run_ingest(spark, landing, f"{run}/panel", f"{run}/q", f"{run}/ck").collect()}
+             streams.run_ingest(streams.read_landing(spark, landing, files_per_batch=1), f"{run}/panel", f"{run}/q", f"{run}/ck").collect()}
     batch = {r["outcome"]: r["rows"] for r in queries.load_portfolio_panel(spark, sf001).collect()}
     assert final == batch == rerun
 
@@ -184,5 +185,11 @@ def test_streaming_application_route_matches_batch(spark, sf001):
     landing = f"{run}/landing"
     _land(sf001, "applications", landing, 0, 6)
     portfolio = load_inputs(spark, sf001).portfolio
-    got = streams.run_application_route(spark, landing, portfolio, f"{run}/out", f"{run}/ck")
+    got = streams.run_application_route(streams.read_landing(spark, landing, "applications", 1), portfolio, f"{run}/out", f"{run}/ck")
     assert_same_rows(got, oracle_sql_text("route_flag_per_loan"), sf001)
+
+
+@pytest.mark.parametrize("job, sql", [("stream_mart_npl", "mart_npl"), ("stream_mart_balances", "mart_balances"),
+                                      ("stream_application_route", "route_flag_per_loan")])
+def test_whole_tables_as_streams(spark, odd, job, sql):
+    assert_same_rows(getattr(queries, job)(spark, odd), oracle_sql_text(sql), odd)

@@ -188,3 +188,18 @@ def test_model_monitoring_uses_latest_powerstat(spark, table_dir):
     latest = max(power, key=lambda r: r["report_dt"])
     assert table["PD PIT"]["result"] == pytest.approx(latest["powerstat"])
     assert table["PD PIT"]["traffic_light"] in ("green", "yellow", "red")
+
+
+def test_segments_of_the_hazard_equal_the_hazard_mart(spark, table_dir):
+    rows = lambda df: sorted(map(str, df.withColumn("report_dt", F.col("report_dt").cast("string")).collect()))
+    dated = queries.mart_hazard(spark, table_dir).where(F.col("report_dt").isNotNull())
+    found = queries.hazard_rates_by_segment(spark, table_dir)
+    assert rows(found.select(dated.columns)) == rows(dated)
+
+
+def test_rule_hits_by_loan_sum_up_the_breaking_rows(spark, table_dir):
+    hits, rows = defaultdict(list), Counter(r[0] for r in _portfolio(spark, table_dir).select("agr_cred_id").collect())
+    for r in queries.dq_rule_hits_rows(spark, table_dir).select("agr_cred_id", "violated_rules").collect():
+        hits[r[0]].append(r[1])
+    expected = {(loan, rows[loan], len(rules), len({x for y in rules for x in y})) for loan, rules in hits.items()}
+    assert {tuple(r) for r in queries.dq_rule_hits_by_loan(spark, table_dir).collect()} == expected
