@@ -8,6 +8,11 @@ are hash-joined, and the values behind the placeholders are then compared: along
 one alignment of document and item, equal item values must stand for equal
 document values and different for different ones.
 
+Windows of little else than placeholders (sums, number series, lists of names)
+would match anything of their kind, so they are compared as written. They count
+where the item is taken as a whole: it also matches a text that has enough of all
+its windows.
+
 Documents are read once. A bit table of fixed size, filled from the benchmark's
 window hashes, is broadcast, so that only windows that the benchmark may have
 leave a task; false hits of the table drop out in the join.
@@ -27,7 +32,7 @@ from portmon.llm.text import ASCII_LOWER, TextSlice, Words, shingles, span_hashe
 
 WINDOW_WORDS = 5
 CONTAINMENT = 0.8
-#: A window of placeholders only says nothing.
+#: A template window with fewer says nothing; it is compared as written.
 LEAST_LITERALS = 2
 
 #: Units of measure that become placeholders when they follow a number.
@@ -87,7 +92,10 @@ def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]]:
-    """Per run of texts: row, place in the text, hash and slot values of its windows; with ``bits``, of those in the table."""
+    """Per run of texts: row, place in the text, hash and slot values of its windows; with ``bits``, of those in the table.
+
+    The last bit of a hash is 1 for a window as written, which has no slots, and 0 for a template.
+    """
     for part in text_slices(texts):
         found, hashes, codes = template_words(part)
         grams, bounds = shingles(codes, found.bounds, WINDOW_WORDS)
@@ -96,12 +104,11 @@ def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[np.ndar
         place = np.arange(len(grams)) - bounds[:-1][rows]
         first = found.bounds[:-1][rows] + place
         last = np.minimum(first + WINDOW_WORDS, found.bounds[1:][rows])
-        use = last - first - (slot[last] - slot[first]) >= LEAST_LITERALS
-        if bits is not None:
-            use &= may_have(bits, grams)
-        use = np.flatnonzero(use)
-        values = [[int(hashes[k]) - (1 << 63) for k in range(a, b) if codes[k] != hashes[k]] if slot[b] > slot[a] else []
-                  for a, b in zip(first[use], last[use])]
+        written = last - first - (slot[last] - slot[first]) < LEAST_LITERALS
+        grams = np.where(written, shingles(hashes, found.bounds, WINDOW_WORDS)[0] | np.uint64(1), grams & ~np.uint64(1))
+        use = np.arange(len(grams)) if bits is None else np.flatnonzero(may_have(bits, grams))
+        values = [[int(hashes[k]) - (1 << 63) for k in range(a, b) if codes[k] != hashes[k]] if slot[b] > slot[a] and not as_is else []
+                  for a, b, as_is in zip(first[use], last[use], written[use])]
         yield part.first + rows[use], place[use], grams[use], values
 
 
@@ -118,7 +125,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float
     """``doc_id``, ``item_id``, ``share`` for every document that holds a benchmark item.
 
     ``share`` is the part of the item's windows that the document has with
-    consistent slots, ``containment`` at least. Null and empty texts match
+    consistent slots, ``containment`` at least: of its template windows or of all
+    its windows, whichever is more. Null and empty texts match
     nothing; an item of fewer than five words only matches a text of just these
     words. Rows that share an id count as one document or item; rows without an
     id are left out, as the result could not name them.
@@ -127,7 +135,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float
     items = (benchmark.select(F.col("item_id").alias("id"), "text").dropna(subset=["id"]))
     own = (items.mapInArrow(_window_rows(), f"id {dict(items.dtypes)['id']}, place long, window long, slots array<long>")
            .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
-    total = own.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+    template = lambda window: window.bitwiseAND(F.lit(1)) == 0
+    total = (own.select("item_id", "window").distinct().groupBy("item_id")
+             .agg(F.count("*").alias("n_windows"), F.count_if(template(F.col("window"))).alias("n_templates")))
 
     shared = spark.sparkContext.broadcast(bit_table(own.select("window")))
 
@@ -139,6 +149,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
     consistent = (distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs"))
     return (aligned.filter(consistent).groupBy("id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("held"))
-            .join(total, "item_id").withColumn("share", F.col("held") / F.col("n_windows")).filter(F.col("share") >= containment)
+            .agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("held"))
+            .join(total, "item_id")
+            .withColumn("share", F.greatest(F.size("held") / F.col("n_windows"), F.try_divide(F.size(F.filter("held", template)), F.col("n_templates"))))
+            .filter(F.col("share") >= containment)
             .select(F.col("id").alias("doc_id"), "item_id", "share"))

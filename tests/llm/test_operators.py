@@ -66,6 +66,15 @@ def test_benchmark_items_are_found_with_other_numbers(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_of_numbers_and_names_are_found_as_written(spark):
+    items = ["Compute 12 * 7 - 5 + 3", "2 3 5 7 11 13 17 19", "Alice Bob Carol Dave Erin Frank Grace", "Anna counts 4 8 15 16 23 42 64 99"]
+    other = ["Compute 14 * 6 - 5 + 3", "2 4 6 8 10 12 14 16", "Alice Carol Bob Erin Dave Grace Frank", "then Anna counts 8 4 15 23 16 42 99 64"]
+    rows = [(i, f"{sentence(30)} and {text}, {sentence(30)}", None, None, 0, None) for i, text in enumerate(items + other)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert sorted((x["doc_id"], x["item_id"]) for x in found) == [(i, i) for i in range(len(items))]
+
+
 def test_personal_data_offsets_and_redaction(spark, docs, empty):
     text = "é mail a.b@c.example.com or +1 (202) 555-0143, card 4111 1111 1111 1111, host 10.0.0.256 10.0.0.1"
     rows = spark.createDataFrame([(1, text, None, None, 0, None), (2, None, None, None, 0, None)], SCHEMA)
