@@ -23,7 +23,7 @@ from portmon.llm.text import TextSlice, segment_sums, shingles, span_hashes, tex
 from portmon.llm.weak_labels import estimate_labels
 
 BUCKET_BITS = 13
-#: About so many texts train the scorer; votes are counted over all.
+#: At most so many different texts train the scorer; votes are counted over all.
 TRAINING_ROWS = 3000
 #: Texts with fewer words are too short for most heuristics, which then abstain.
 SHORT = 20
@@ -108,7 +108,7 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float = 0.02)
 
 
 def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Estimate the labellers on all of ``docs``, the scorer on about ``training_rows`` of them chosen by a hash of the text."""
+    """Estimate the labellers on all of ``docs``, the scorer on the ``training_rows`` different texts with the smallest hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(3 ** LABELLERS, dtype=np.int64)
         for batch in batches:
@@ -132,9 +132,11 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
                 labels = chance[(heuristic_votes(part) + 1) @ 3 ** np.arange(LABELLERS)]
                 yield pa.RecordBatch.from_arrays([pa.array(labels), pa.array([np.sqrt(x).astype(np.float16).tobytes() for x in rows], pa.binary())], ["label", "features"])
 
-    keep = min(1.0, training_rows / max(counts.sum(), 1))
-    sample = (texts.filter(F.octet_length("text") > 2).filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(keep * (1 << 20)))
-              .mapInArrow(describe, "label double, features binary").toPandas())
+    hashed = texts.filter(F.octet_length("text") > 2).withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(training_rows).agg(F.max("hash")).first()[0]
+    # Copies fall together before they are described: one text may fill much of the corpus.
+    sample = (hashed.filter(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
+              .select("text").mapInArrow(describe, "label double, features binary").toPandas())
     weights, bias = np.zeros(1 << BUCKET_BITS), 0.0
     if len(sample):
         inputs = np.frombuffer(b"".join(sample["features"]), dtype=np.float16).reshape(len(sample), -1).astype(np.float32)

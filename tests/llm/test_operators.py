@@ -151,6 +151,18 @@ def test_nearest_codes_against_all_pairs(spark):
         assert [x["neighbour"] for x in found if x["query"] == query] == order
 
 
+def test_quality_learns_from_different_texts_at_any_size(spark, monkeypatch):
+    good = [(i, sentence(40).capitalize() + ". " + sentence(30) + ".", None, None, 0, None) for i in range(60)]
+    bad = [(100 + i, " ".join(w.upper() + "!!" for w in sentence(60).split()), None, None, 0, None) for i in range(30)]
+    table = spark.createDataFrame(good + bad + good[:1] * 400 + bad[:1] * 400, SCHEMA)
+    sizes = []
+    fit = quality._fit_logistic
+    monkeypatch.setattr(quality, "_fit_logistic", lambda inputs, labels: sizes.append(len(labels)) or fit(inputs, labels))
+    for rows in (1000, 40, 1):
+        quality.train(table, training_rows=rows)
+    assert sizes == [90, 40, 1]
+
+
 def test_quality_and_licences(spark, docs, empty):
     good = [(i, (sentence(40).capitalize() + ". ") * 1 + sentence(30) + ".", None, None, 0, None) for i in range(60)]
     bad = [(100 + i, " ".join(w.upper() + "!!" for w in sentence(60).split()), None, None, 0, None) for i in range(30)]
