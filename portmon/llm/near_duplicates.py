@@ -23,8 +23,10 @@ The plan stays linear in the documents:
 
 Buckets over ``BUCKET_ROWS`` members are dealt anew into several by hash. Each
 part also gets the bucket's most central members, those that meet most others
-over all bands: around them the copies of one original gather. Every band deals
-differently, so two similar documents get a fresh chance in each band they share.
+over all bands: around them the copies of one original gather. Most members are
+linked that way. In every divided bucket, those outside its largest class so far are
+then compared with all members, block by block, so no two classes of a bucket stay
+apart for having been dealt to different parts.
 """
 
 from __future__ import annotations
@@ -166,6 +168,47 @@ def _tree_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of a block's ``rest`` and its other members that may be similar and are in different classes so far."""
+    for batch in batches:
+        for members in batch.column(0):
+            members = members.values
+            ids, component = (members.field(x).to_numpy() for x in ("content", "component"))
+            rest = members.field("rest").to_numpy(zero_copy_only=False)
+            short = np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint16).reshape(len(ids), COORDINATES)
+            others, other_component, other_short = ids[~rest], component[~rest], short[~rest]
+            for k in np.flatnonzero(rest):
+                near = others[((other_short == short[k]).sum(axis=1) >= (SIMILARITY - ESTIMATE_SLACK) * COORDINATES) & (other_component != component[k])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, ids[k])), pa.array(np.maximum(near, ids[k]))], ["a", "b"])
+
+
+def _links_across_parts(large: DataFrame, distinct: DataFrame, classes: DataFrame) -> DataFrame:
+    """Candidate links between the classes that meet in a divided bucket.
+
+    ``large`` has the members of these buckets. Of two members in different classes,
+    one at least is outside the bucket's largest class: it meets all members.
+    """
+    bucket = ["band", "value"]
+    named = (large.select("content", *bucket).join(classes, F.col("content") == F.col("node"), "left")
+             .select("content", *bucket, F.coalesce("component", "content").alias("component")))
+    named = materialise(named, "divided-buckets")
+    counts = named.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
+    sizes = (counts.groupBy(bucket).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
+             .filter("all > most")
+             .select(*bucket, "largest", F.ceil(F.col("all") / BUCKET_ROWS).cast("int").alias("parts"),
+                     F.ceil((F.col("all") - F.col("most")) / BUCKET_ROWS).cast("int").alias("rest_parts")))
+    met = named.join(sizes, bucket)
+    dealt = lambda parts: F.pmod(F.xxhash64("content", "band"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ["content", *bucket, "component", "part", "rest_part", "rest"]
+    rest = (met.filter("component <> largest").withColumn("rest_part", dealt("rest_parts")).withColumn("part", every("parts"))
+            .withColumn("rest", F.lit(True)))
+    members = met.withColumn("part", dealt("parts")).withColumn("rest_part", every("rest_parts")).withColumn("rest", F.lit(False))
+    blocks = (rest.select(columns).union(members.select(columns)).join(distinct.select("content", "short"), "content")
+              .groupBy(*bucket, "part", "rest_part").agg(F.collect_list(F.struct("content", "short", "component", "rest")).alias("members")))
+    return materialise(blocks.select("members").mapInArrow(_crossing_links, "a long, b long").distinct(), "crossing-links")
+
+
 def weighted_jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
     """Row by row, the similarity of two texts' shingle multisets."""
     out = np.zeros(len(first))
@@ -188,6 +231,29 @@ def weighted_jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+def _verified(links: DataFrame, described: DataFrame, rows: DataFrame) -> DataFrame:
+    """The links whose whole texts are similar enough; only texts of linked documents are moved."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    chosen = described.join(linked, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
+    ids = links.sparkSession.sparkContext.broadcast(bit_table(chosen.select(F.xxhash64("chosen"))))
+
+    def content_of_chosen(id_hashes: pa.Array, texts: pa.Array) -> pa.Array:
+        """Content of the texts whose id may be a chosen one; null for the others."""
+        wanted = may_have(ids.value, id_hashes.to_numpy(zero_copy_only=False).view(np.uint64))
+        out = np.zeros(len(wanted), dtype=np.int64)
+        out[wanted] = content_hashes(texts.filter(pa.array(wanted))).to_numpy()
+        return pa.array(out, mask=~wanted)
+
+    # Not deterministic: the filter below must not run the function a second time.
+    content = F.arrow_udf(content_of_chosen, "long").asNondeterministic()
+    texts = (rows.withColumn("content", content(F.xxhash64("id"), "text")).filter("content is not null")
+             .join(chosen, "content").filter(F.col("id").eqNullSafe(F.col("chosen"))).select("content", "text"))
+    first, second = (texts.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    same = F.arrow_udf(weighted_jaccard, "double")
+    return (links.join(first, "a").join(second, "b")
+            .filter(same("text_a", "text_b") >= SIMILARITY).select("a", "b"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (smallest id of its class), ``class_size``.
 
@@ -224,28 +290,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                .groupBy("band", "value", "part").agg(F.collect_list(F.struct("content", "short", "central")).alias("members")))
     links = materialise(buckets.select("members").mapInArrow(_tree_links, "a long, b long").distinct(), "candidate-links")
 
-    # Whole texts of linked documents only.
-    same = F.arrow_udf(weighted_jaccard, "double")
-    linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    chosen = described.join(linked, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
-    ids = spark.sparkContext.broadcast(bit_table(chosen.select(F.xxhash64("chosen"))))
-
-    def content_of_chosen(id_hashes: pa.Array, texts: pa.Array) -> pa.Array:
-        """Content of the texts whose id may be a chosen one; null for the others."""
-        wanted = may_have(ids.value, id_hashes.to_numpy(zero_copy_only=False).view(np.uint64))
-        out = np.zeros(len(wanted), dtype=np.int64)
-        out[wanted] = content_hashes(texts.filter(pa.array(wanted))).to_numpy()
-        return pa.array(out, mask=~wanted)
-
-    # Not deterministic: the filter below must not run the function a second time.
-    content = F.arrow_udf(content_of_chosen, "long").asNondeterministic()
-    texts = (rows.withColumn("content", content(F.xxhash64("id"), "text")).filter("content is not null")
-             .join(chosen, "content").filter(F.col("id").eqNullSafe(F.col("chosen"))).select("content", "text"))
-    first, second = (texts.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    verified = (links.join(first, "a").join(second, "b")
-                .filter(same("text_a", "text_b") >= SIMILARITY).select("a", "b"))
-
+    verified = materialise(_verified(links, described, rows), "links")
     classes = component_of(verified, spark)
+    divided = materialise(shared.filter(F.col("members") > BUCKET_ROWS), "divided")
+    if not divided.isEmpty():
+        crossing = _links_across_parts(member.join(divided, ["band", "value"]), distinct, classes)
+        classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
     keyed = described.join(classes, described["content"] == classes["node"], "left").select(
         "id", F.when(F.col("n_words") > 0, F.coalesce("component", "content")).alias("key"))
     sizes = (keyed.filter("key is not null").groupBy("key").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")))

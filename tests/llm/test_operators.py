@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,26 @@ def test_near_duplicate_classes(docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_divided_buckets_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(near_duplicates, "CENTRAL_MEMBERS", 1)
+    texts = []
+    for _ in range(6):  # chains of edits: only neighbours are similar enough
+        words = sentence(300).split()
+        for k in range(12):
+            words[k * 24:k * 24 + 20] = sentence(20).split()
+            texts.append(" ".join(words))
+    first, second = np.triu_indices(len(texts), 1)
+    alike = near_duplicates.weighted_jaccard(pa.array([texts[i] for i in first]), pa.array([texts[i] for i in second])).to_numpy() >= near_duplicates.SIMILARITY
+    classes = list(range(len(texts)))
+    for a, b in zip(first[alike], second[alike]):
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if x == high else x for x in classes]
+    table = spark.createDataFrame([(i, text, None, None, 0, None) for i, text in enumerate(texts)], SCHEMA)
+    found = {x["doc_id"]: x["class_id"] for x in near_duplicates.near_duplicate_classes(table).collect()}
+    assert [found[i] for i in range(len(texts))] == classes
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark, docs, empty):
     item = "a train leaves the town with 12 coaches and then Maria counts 12 people on board before noon"
     changed = item.replace("12", "47").replace("Maria", "Peter")
