@@ -8,6 +8,11 @@ an unchanged window always meets its template, one at similarity 0.8 with a
 probability of 0.98 in each of its many positions. What is retrieved counts only
 if the text around it holds at least 0.8 of the template's shingles.
 
+Whole licence texts are cut into overlapping passages, each a template, so quoted
+parts are found too. Short notices are worded in many ways: there the name of a
+licence shortly after "under" is enough. Licences share much of their wording, so
+one whose finds all lie within the larger finds of another is left out.
+
 Templates are a parameter of the program, not data: they go along with the code,
 and each document is settled in one pass without any shuffle.
 """
@@ -15,6 +20,7 @@ and each document is settled in one pass without any shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,10 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS, BAND_ROWS = 4, 2
 SIZES = (1, 2, 4, 8, 16, 32)
+#: Shingles of a passage of a whole licence text; the next one starts halfway.
+PASSAGE = 32
+#: A licence's name may begin so many words after "under".
+NAME_WITHIN = 6
 
 #: Opening words of widely used licences and notices.
 TEMPLATES = {
@@ -39,13 +49,62 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "LGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
 }
 
+#: Names by which short notices call a licence.
+NAMES = [
+    ("MIT", "MIT License"), ("MIT", "MIT Licence"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("BSD", "BSD 3-Clause"), ("BSD", "BSD 2-Clause"),
+    ("Apache-2.0", "Apache License Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"), ("MPL-2.0", "MPL 2.0"),
+    ("GPL", "GNU General Public License"), ("GPL-3.0", "GNU General Public License version 3"), ("GPL-2.0", "GNU General Public License version 2"),
+    ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License"),
+    ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+]
+
+
+def license_texts() -> dict[str, str]:
+    """Whole licence texts by name."""
+    files = (resources.files("portmon.llm") / "license_texts").iterdir()
+    return {x.name.removesuffix(".txt"): x.read_text(encoding="utf-8") for x in sorted(files, key=lambda x: x.name)}
 
-def _shingled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+
+def _shingled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per run of texts: its first row, shingles and their bounds, word hashes and their bounds."""
     for part in text_slices(texts, 1 << 20):
         found, hashes, _ = template_words(part)
-        yield part.first, *shingles(hashes, found.bounds, SHINGLE_WORDS)
+        yield part.first, *shingles(hashes, found.bounds, SHINGLE_WORDS), hashes, found.bounds
+
+
+def _passages(templates: Mapping[str, str], texts: Mapping[str, str]) -> list[tuple[str, np.ndarray]]:
+    """Licence and shingles of every notice and of every passage of the whole texts."""
+    grams = lambda text: next(_shingled(pa.array([text])))[1]
+    out = [(name, grams(text)) for name, text in templates.items()]
+    for name, text in texts.items():
+        own = grams(text)
+        starts = {*range(0, max(len(own) - PASSAGE, 0) + 1, PASSAGE // 2), max(len(own) - PASSAGE, 0)}
+        out += [(name, own[k:k + PASSAGE]) for k in sorted(starts)]
+    return out
+
+
+def _named(hashes: np.ndarray, bounds: np.ndarray, names: list[tuple[str, np.ndarray]], under: np.uint64) -> Iterator[tuple[int, str, int, int]]:
+    """Row, licence, and first and last word (within the text) of every name that follows "under"."""
+    places = np.flatnonzero(hashes == under)
+    if not len(places):
+        return
+    near = np.unique((places[:, None] + np.arange(1, NAME_WITHIN + 1)).ravel())
+    for name, words in names:
+        at = near[near + len(words) <= len(hashes)]
+        for k, word in enumerate(words):
+            at = at[hashes[at + k] == word]
+        for first in at.tolist():
+            begin = int(places[np.searchsorted(places, first) - 1])
+            row = int(np.searchsorted(bounds, begin, side="right")) - 1
+            if first + len(words) <= bounds[row + 1]:
+                yield row, name, begin - int(bounds[row]), first + len(words) - int(bounds[row])
 
 
 def _window_bands(grams: np.ndarray) -> dict[int, np.ndarray]:
@@ -62,33 +121,42 @@ def _window_bands(grams: np.ndarray) -> dict[int, np.ndarray]:
     return out
 
 
-def _index(templates: Mapping[str, str]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By window size: sorted band values and the number of the template of each."""
+def _index(passages: list[tuple[str, np.ndarray]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By window size: sorted band values and the number of the passage of each."""
     rows: dict[int, list[tuple[int, int]]] = {}
-    for number, text in enumerate(templates.values()):
-        _, grams, _ = next(_shingled(pa.array([text])))
+    for number, (_, grams) in enumerate(passages):
         bands = _window_bands(grams)
         size = max(bands)
         rows.setdefault(size, []).extend((int(x), number) for x in np.unique(bands[size]))
     return {size: tuple(np.array(x, dtype=t) for x, t in zip(zip(*sorted(found)), (np.uint64, np.int64))) for size, found in rows.items()}
 
 
-def find_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``license``, ``share`` and ``word`` for every template that a document holds.
+def find_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = CONTAINMENT,
+                 texts: Mapping[str, str] | None = None) -> DataFrame:
+    """``doc_id``, ``license``, ``share`` and ``word`` for every licence that a document names or quotes.
 
     ``share`` is the best containment found and ``word`` the first word of that
     place. Repeated notices of one document count once; null and empty texts have
     none; rows are taken one by one, so repeated rows repeat their result.
-    Templates need at least five words.
+    Templates need at least five words; ``texts`` are whole licences, by default ``license_texts()``.
     """
-    names = list(templates)
+    texts = license_texts() if texts is None else texts
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index(templates)
-        own = [next(_shingled(pa.array([x])))[1] for x in templates.values()]
+        passages = _passages(templates, texts)
+        index = _index(passages)
+        words = lambda text: next(_shingled(pa.array([text])))[3]
+        names, under = [(name, words(text)) for name, text in NAMES], words("under")[0]
         for batch in batches:
-            found: dict[tuple[int, int], tuple[float, int]] = {}
-            for first, grams, bounds in _shingled(batch.column(1)):
+            # By row and passage: share, first word, and the words at which shared shingles start.
+            found: dict[tuple[int, int], tuple[float, int, set[int]]] = {}
+            held: dict[int, dict[str, tuple[float, int, set[int]]]] = {}
+
+            def add(row: int, name: str, share: float, word: int, places: set[int]) -> None:
+                best = held.setdefault(row, {}).get(name, (0.0, 0, set()))
+                held[row][name] = (*max(best[:2], (share, word), key=lambda x: (x[0], -x[1])), best[2] | places)
+
+            for first, grams, bounds, hashes, word_bounds in _shingled(batch.column(1)):
                 for size, bands in _window_bands(grams).items() if len(grams) else ():
                     if size not in index:
                         continue
@@ -98,16 +166,23 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cont
                         low, high = np.searchsorted(values, bands[:, at], "left"), np.searchsorted(values, bands[:, at], "right")
                         row = int(np.searchsorted(bounds, at, side="right")) - 1
                         for number in {int(n) for a, b in zip(low, high) for n in numbers[a:b]}:
-                            length = len(own[number])
-                            begin, end = max(int(bounds[row]), at - length + size), min(int(bounds[row + 1]), at + length)
-                            share = float(np.isin(own[number], grams[begin:end]).mean())
-                            key = (first + row, number)
-                            if share >= containment and share > found.get(key, (0.0, 0))[0]:
-                                found[key] = (share, at - int(bounds[row]))
-            keys = sorted(found)
+                            key, (_, own) = (first + row, number), passages[number]
+                            before = found.get(key, (0.0,))[0]
+                            if before == 1:
+                                continue
+                            begin, end = max(int(bounds[row]), at - len(own) + size), min(int(bounds[row + 1]), at + len(own))
+                            share = float(np.isin(own, grams[begin:end]).mean())
+                            if share >= containment and share > before:
+                                places = np.flatnonzero(np.isin(grams[begin:end], own)) + begin - int(bounds[row])
+                                found[key] = (share, at - int(bounds[row]), set(places.tolist()))
+                for row, name, begin, end in _named(hashes, word_bounds, names, under):
+                    add(first + row, name, 1.0, begin, set(range(begin, end)))
+            for (row, number), (share, word, places) in found.items():
+                add(row, passages[number][0], share, word, places)
+            rows = [(row, name, share, word) for row, own in sorted(held.items()) for name, (share, word, places) in sorted(own.items())
+                    if not any(places < other[2] for other in own.values())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array([x[0] for x in keys], pa.int64())), pa.array([names[x[1]] for x in keys], pa.string()),
-                 pa.array([found[x][0] for x in keys], pa.float64()), pa.array([found[x][1] for x in keys], pa.int64())],
+                [batch.column(0).take(pa.array([x[0] for x in rows], pa.int64())), *(pa.array([x[k] for x in rows], kind) for k, kind in ((1, pa.string()), (2, pa.float64()), (3, pa.int64())))],
                 ["doc_id", "license", "share", "word"])
 
     rows = docs.select("doc_id", F.col("text"))

@@ -194,3 +194,15 @@ def test_quality_and_licences(spark, docs, empty):
     notice = spark.createDataFrame([(1, BASE + "\nReleased under the MIT License.\n" + BASE, None, None, 0, None), (2, BASE, None, None, 0, None)], SCHEMA)
     assert [(x["doc_id"], x["license"]) for x in licenses.find_notices(notice).collect()] == [(1, "MIT")]
     assert licenses.find_notices(empty).count() == 0
+
+
+def test_quoted_edited_and_reworded_licences(spark):
+    texts = licenses.license_texts()
+    part = lambda name, first, last: " ".join(texts[name].split()[first:last])
+    edited = " ".join("changed" if k % 60 == 59 else word for k, word in enumerate(texts["MPL-2.0"].split()[300:700]))
+    lesser = licenses.TEMPLATES["LGPL"].replace("This program", "This library")
+    cases = [("Apache-2.0", part("Apache-2.0", 400, 500)), ("ISC", part("ISC", 30, 100)), ("MPL-2.0", edited), ("GPL-3.0", texts["GPL-3.0"]), ("LGPL", lesser),
+             ("AGPL", licenses.TEMPLATES["AGPL"]), ("MIT", "Released under MIT License"), ("CC-BY-SA-4.0", "shared under CC BY-SA 4.0")]
+    rows = [(i, f"{BASE}. {text}. {BASE}", None, None, 0, None) for i, (_, text) in enumerate(cases)]
+    found = licenses.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((x["doc_id"], x["license"]) for x in found) == [(i, name) for i, (name, _) in enumerate(cases)]
