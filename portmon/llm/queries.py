@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portmon.llm import (code_length, decontamination, hamming, language, licenses, mixing, near_duplicates,
-                         personal_data, quality, repeats)
+from portmon.llm import (code_length, collocations, conversations, decontamination, hamming, language, licenses, mixing,
+                         near_duplicates, passages, personal_data, quality, repeats)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices that documents hold."""
     return licenses.find_notices(_documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(_documents(spark, folder))
+
+
+def documents_without_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document has."""
+    found = passages.remove_earlier_passages(_documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every conversation of ``turns``."""
+    reports, repaired = conversations.repair_conversations(turns)
+    digests = conversations.conversation_digests(repaired).withColumnRenamed("conv_id", "of")
+    return (reports.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+            .withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256"))
