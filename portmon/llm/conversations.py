@@ -30,7 +30,7 @@ from portmon.session import materialise
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 3, 2, 2, 1
 WHITE_SPACE = " \t\n\v\f\r"
 #: Turns whose prices are settled in one auction; they start from the prices of the turns behind.
-BLOCK_TURNS = 16
+BLOCK_TURNS = 4
 
 _FAULTS = ("", "blank", "duplicate", "truncated")
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)
