@@ -3,8 +3,8 @@
 All phrases of up to ``MAX_WORDS`` words are counted with weighted acyclic
 automata, whose arcs are words and carry how often the phrase up to there occurs:
 
-1. Words are counted. A phrase can only be frequent if all its words are, so the
-   others end a phrase like a punctuation mark does.
+1. Words are counted, then pairs of neighbours. A phrase can only be frequent if all
+   its words and pairs are, so the others end a phrase like a punctuation mark does.
 2. Every task sorts the word windows of its texts and builds automata from them,
    one for each range of first two words; states that continue alike are shared.
 3. The automata of a range are united and their weights summed, which gives the
@@ -33,8 +33,9 @@ MAX_WORDS = 5
 TOP = 2000
 #: Text bytes whose phrases meet in one range, on average.
 RANGE_BYTES = 32 << 20
-#: A task hands on its automata when it holds this many different windows.
-FLUSH_WINDOWS = 2_000_000
+#: A task hands on its automata when its different windows have this many words.
+HELD_WORDS = 2_000_000
+PAIR_BITS = 26
 
 _PIECE_ENDS = np.zeros(256, dtype=bool)
 _PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -109,14 +110,17 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return windows[first], np.bincount(which, counts, len(first)).astype(np.int64)
 
 
-def _windows(part: TextSlice, width: int, frequent: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Windows that begin at each word and end with its piece, the text of each, and hashes, texts and byte spans of the words used."""
+def _windows(part: TextSlice, width: int, frequent: np.ndarray | None = None, pairs: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Windows that begin at each word and end with its piece, the text of each, and hashes, texts and byte spans of the words in longer ones."""
     found = words(TextSlice(part.first, data := _AS_READ[part.data], part.bounds))
     hashes = span_hashes(data, found.starts, found.ends) | np.uint64(1)
     used = np.ones(len(hashes), dtype=bool) if frequent is None else may_have(frequent, hashes)
     piece = np.cumsum(_PIECE_ENDS[part.data])[found.starts] if len(hashes) else np.zeros(0, dtype=np.int64)
     ends = ~used
     ends[:-1] |= (piece[1:] != piece[:-1]) | (np.diff(found.rows) > 0)
+    if pairs is not None:
+        met = np.flatnonzero(~ends[:-1])
+        ends[met] = ~may_have(pairs, _names(np.column_stack((hashes[met], hashes[met + 1]))))
     last = np.append(np.flatnonzero(ends), len(hashes) - 1)
     at = np.flatnonzero(used)
     stop = last[np.searchsorted(last, at)]
@@ -125,10 +129,49 @@ def _windows(part: TextSlice, width: int, frequent: np.ndarray | None) -> tuple[
     at, room = at[keep], room[keep]
     padded = np.append(hashes, np.zeros(width, dtype=np.uint64))
     matrix = np.column_stack([np.where(room > k, padded[at + k], np.uint64(0)) for k in range(width)])
-    return matrix, found.rows[at], hashes[used], found.rows[used], found.starts[used], found.ends[used]
+    spelled = np.union1d(at, at + 1) if width > 1 else at[:0]
+    return matrix, found.rows[at], hashes[spelled], found.rows[spelled], found.starts[spelled], found.ends[spelled]
 
 
-def _shard_automata(width: int, ranges: int, frequent: Callable[[], np.ndarray] | None):
+def _pair_codes(ranges: int, frequent: Callable[[], np.ndarray]):
+    """How often neighbours meet: for each range of pairs, the upper halves of their hashes and counts up to 255 in one byte."""
+    def sent(seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.unique((seen % np.uint64(ranges)) << np.uint64(32) | seen >> np.uint64(32), return_counts=True)
+        target = (codes >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(target)) + 1
+        data = [a.tobytes() + b.tobytes() for a, b in zip(np.split(codes.astype(np.uint32), cuts), np.split(np.minimum(counts, 255).astype(np.uint8), cuts))]
+        if len(codes):
+            yield pa.RecordBatch.from_arrays([pa.array(target[np.append(0, cuts)]), pa.array(data, pa.binary())], ["range", "pairs"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, seen = frequent(), []
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                seen.append(_names(_windows(part, 2, table)[0]))
+                if sum(map(len, seen)) > HELD_WORDS:
+                    yield from sent(np.concatenate(seen))
+                    seen = []
+        yield from sent(np.concatenate([np.zeros(0, dtype=np.uint64), *seen]))
+
+    return work
+
+
+def _frequent_pairs(min_count: int):
+    """Pairs of one range that may be frequent, as hashes whose lower half is 0."""
+    def work(table: pa.Table) -> pa.Table:
+        sent = [x.as_py() for x in table["pairs"]]
+        codes = np.concatenate([np.frombuffer(x, np.uint32, len(x) // 5) for x in sent])
+        counts = np.concatenate([np.frombuffer(x, np.uint8, len(x) // 5, len(x) // 5 * 4) for x in sent])
+        order = np.argsort(codes, kind="stable")
+        codes, sums = codes[order], np.concatenate(([0], np.cumsum(counts[order], dtype=np.int64)))
+        first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+        often = np.diff(sums[np.append(first, len(codes))]) >= min(min_count, 255)
+        return pa.table({"hash": (codes[first[often]].astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    return work
+
+
+def _shard_automata(width: int, ranges: int, frequent: Callable[[], tuple[np.ndarray, np.ndarray]] | None = None):
     """Texts to automata by language and range; rows of range -1 list the frequent words' spelling."""
     def rows(held: dict, spelled: dict) -> Iterator[pa.RecordBatch]:
         for lang, parts in held.items():
@@ -144,27 +187,27 @@ def _shard_automata(width: int, ranges: int, frequent: Callable[[], np.ndarray]
             yield pa.RecordBatch.from_pydict({"lang": [lang], "range": pa.array([-1], pa.int32()), "automaton": pa.nulls(1, pa.binary()), "words": [[x.decode() for x in known]]})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, held, spelled, size = frequent and frequent(), {}, {}, 0
+        tables, held, spelled, size = frequent() if frequent else (), {}, {}, 0
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             codes = langs.indices.to_numpy()
             for part in text_slices(batch.column(1)):
-                windows, row, used, of, starts, ends = _windows(part, width, table)
+                windows, row, used, of, starts, ends = _windows(part, width, *tables)
                 spoken = codes[part.first:part.first + part.rows]
                 for code in np.unique(spoken):
                     lang, own = langs.dictionary[int(code)].as_py(), spoken[row] == code
                     if own.any():
                         held.setdefault(lang, []).append(_summed([(windows[own], np.ones(own.sum()))]))
                         size += len(held[lang][-1][0])
-                if table is not None:
+                if tables:
                     text = _AS_READ[part.data].tobytes()
                     one = np.unique(used ^ mix(spoken[of].astype(np.uint64)), return_index=True)[1]
                     for code, start, end in zip(spoken[of[one]].tolist(), starts[one].tolist(), ends[one].tolist()):
                         spelled.setdefault(langs.dictionary[code].as_py(), set()).add(text[start:end])
-                if size > FLUSH_WINDOWS:
+                if size * width > HELD_WORDS:
                     held = {lang: [_summed(parts)] for lang, parts in held.items()}
                     size = sum(len(parts[0][0]) for parts in held.values())
-                    if size > FLUSH_WINDOWS // 2:
+                    if size * width > HELD_WORDS // 2:
                         yield from rows(held, spelled)
                         held, spelled, size = {}, {}, 0
         yield from rows(held, spelled)
@@ -181,7 +224,7 @@ def _united(min_count: int):
                 if depth == len(levels):
                     levels.append([])
                 levels[depth].append(found)
-                if sum(len(x) for x, _ in levels[depth][1:]) > FLUSH_WINDOWS:
+                if sum(x.size for x, _ in levels[depth][1:]) > HELD_WORDS:
                     levels[depth] = [_summed(levels[depth])]
         phrases, counts = [[]], [int(sum(n.sum() for _, n in levels[0]))]
         for found in levels:
@@ -210,11 +253,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     ranges = -(-(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1) // RANGE_BYTES)
     schema, counted = "lang string, range int, automaton binary, words array<string>", "lang string, phrase array<long>, n long"
-    single = (texts.mapInArrow(_shard_automata(1, ranges, None), schema).select("lang", "range", "automaton")
+    single = (texts.mapInArrow(_shard_automata(1, ranges), schema).select("lang", "range", "automaton")
               .groupBy("lang", "range").applyInArrow(_united(min_count), counted))
     single = materialise(single, "word-counts")
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(single.filter(F.size("phrase") > 0).select(F.col("phrase")[0].alias("hash"))))
-    shards = materialise(texts.mapInArrow(_shard_automata(max_words, ranges, lambda: table.value), schema), "phrase-automata")
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent = share(bit_table(single.filter(F.size("phrase") > 0).select(F.col("phrase")[0].alias("hash"))))
+    met = (texts.select("text").mapInArrow(_pair_codes(ranges, lambda: frequent.value), "range int, pairs binary")
+           .groupBy("range").applyInArrow(_frequent_pairs(min_count), "hash long"))
+    both = share((frequent.value, bit_table(met, PAIR_BITS)))
+    shards = materialise(texts.mapInArrow(_shard_automata(max_words, ranges, lambda: both.value), schema), "phrase-automata")
     longer = (shards.filter("range >= 0").select("lang", "range", "automaton").groupBy("lang", "range")
               .applyInArrow(_united(min_count), counted).filter(F.size("phrase") > 1))
     spelling = shards.filter("range < 0").select("lang", F.explode("words").alias("word")).distinct().mapInArrow(_spelling, "lang string, hash long, word string")
