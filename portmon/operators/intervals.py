@@ -41,32 +41,27 @@ def add_up_months(parts: DataFrame, client: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("n_month", "n_first")], *[F.max(c).alias(c) for c in ("last_month", "last_first")])
 
 
-def window_cells(keys: DataFrame, owner: str, client: str, month_start_mi: str, months_back: int) -> DataFrame:
-    """Cells (owner, client, month) a window [start - months_back months, start] touches.
-
-    A month strictly inside the window is covered fully; the start month
-    itself only on its first day. When an owner has several windows, a month
-    covered fully by any of them counts as full.
-    """
-    full = F.explode(F.sequence(F.col(month_start_mi) - months_back, F.col(month_start_mi) - 1))
-    whole_months = keys.select(owner, client, full.alias("_mi"), F.lit(True).alias("_full"))
-    first_days = keys.select(owner, client, F.col(month_start_mi).alias("_mi"), F.lit(False).alias("_full"))
-    return (whole_months.unionByName(first_days)
-            .groupBy(owner, client, "_mi")
-            .agg(F.max("_full").alias("_full")))
-
-
 def match_window_events(keys: DataFrame, events_monthly: DataFrame, owner: str, client: str,
                         month_start_mi: str, months_back: int) -> DataFrame:
-    """Per owner: number of matching events and the latest matching date.
+    """Per owner: number of events in its windows [start - months_back months, start], and the latest date.
 
-    ``keys`` holds (owner, client, month_start_mi) windows; owners without a
-    match get no row.
+    ``keys`` holds (owner, client, month_start_mi) windows. The months before the
+    start are covered fully, the start month itself only on its first day; a month
+    covered fully by any window of an owner counts as full. Every owner gets a row:
+    a window without client or start matches nothing, and such windows are spread
+    by owner.
     """
-    cells = window_cells(keys, owner, client, month_start_mi, months_back)
-    matched = cells.join(events_monthly, on=[client, "_mi"], how="inner")
+    known = F.col(client).isNotNull() & F.col(month_start_mi).isNotNull()
+    months = F.transform(F.sequence(F.lit(0), F.lit(months_back)),
+                         lambda k: F.struct((F.col(month_start_mi) - k).alias("_mi"), (k > 0).alias("_full")))
+    nothing = F.array(F.struct(F.lit(-1).alias("_mi"), F.lit(False).alias("_full")))
+    cells = (keys.select(owner, F.when(known, F.col(client)).otherwise(F.col(owner).cast("string")).alias(client),
+                         F.explode(F.when(known, months).otherwise(nothing)).alias("_cell"))
+             .groupBy(owner, client, F.col("_cell._mi").alias("_mi"))
+             .agg(F.max("_cell._full").alias("_full")))
+    matched = cells.join(events_monthly, on=[client, "_mi"], how="left")
     return (matched
             .groupBy(owner)
-            .agg(F.sum(F.when(F.col("_full"), F.col("n_month")).otherwise(F.col("n_first"))).alias("n_events"),
+            .agg(F.coalesce(F.sum(F.when(F.col("_full"), F.col("n_month")).otherwise(F.col("n_first"))), F.lit(0)).alias("n_events"),
                  F.max(F.when(F.col("_full"), F.col("last_month")).otherwise(F.col("last_first")))
                  .alias("last_event")))

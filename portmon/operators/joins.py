@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def with_row_position(df: DataFrame, name: str = "_row_position") -> DataFrame:
     """
     try:
         return df.select("*", F.col("_metadata.row_index").alias(name))
-    except Exception:
+    except AnalysisException:
         return df.withColumn(name, F.monotonically_increasing_id())
 
 

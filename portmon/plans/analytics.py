@@ -100,27 +100,25 @@ def expected_loss(portfolio: DataFrame) -> DataFrame:
 
 
 def issues_reconciliation(issues: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Per issue month: issued loans, those seen in the panel, panel loans never issued."""
-    issue_keys = issues.where(F.col("agr_cred_id").isNotNull() & F.col("generation").isNotNull()) \
-        .select("generation", "agr_cred_id").distinct()
-    panel_keys = portfolio.where(F.col("agr_cred_id").isNotNull() & F.col("generation").isNotNull()) \
-        .select("generation", "agr_cred_id").distinct()
-    panel_loans = portfolio.where(F.col("agr_cred_id").isNotNull()).select("agr_cred_id").distinct()
-    issued_loans = issues.where(F.col("agr_cred_id").isNotNull()).select("agr_cred_id").distinct()
-    issued = issue_keys.groupBy("generation").agg(F.count(F.lit(1)).alias("issued"))
-    in_panel = (issue_keys.join(panel_loans, on="agr_cred_id", how="left_semi")
-                .groupBy("generation").agg(F.count(F.lit(1)).alias("in_panel")))
-    panel_only = (panel_keys.join(issued_loans, on="agr_cred_id", how="left_anti")
-                  .groupBy("generation").agg(F.count(F.lit(1)).alias("panel_only")))
+    """Per issue month: issued loans, those seen in the panel, panel loans never issued.
+
+    Each table is read once and reduced to its loans and months; what a loan is
+    missing is told by its rows in the other table, of whatever month.
+    """
+    sides = [table.select("generation", "agr_cred_id", F.lit(number).alias("side")) for number, table in enumerate((issues, portfolio))]
+    is_issue, is_panel = F.col("side") == 0, F.col("side") == 1
+    keys = materialise(sides[0].unionByName(sides[1]).groupBy("generation", "agr_cred_id").agg(
+        F.max(is_issue).alias("issued"), F.max(is_panel).alias("seen")), "issued-and-seen")
+    loans = (keys.where(F.col("agr_cred_id").isNotNull()).groupBy("agr_cred_id")
+             .agg(F.max("issued").alias("ever_issued"), F.max("seen").alias("ever_seen")))
+    found = keys.where(F.col("generation").isNotNull() & F.col("agr_cred_id").isNotNull()).join(loans, on="agr_cred_id")
     # A generation counts as found even if none of its rows has a loan id.
-    generations = (issues.select("generation").unionByName(portfolio.select("generation"))
-                   .where(F.col("generation").isNotNull()).distinct())
-    return (generations
-            .join(issued, on="generation", how="left")
-            .join(in_panel, on="generation", how="left")
-            .join(panel_only, on="generation", how="left")
-            .select("generation", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                    for c in ("issued", "in_panel", "panel_only")])
+    anonymous = keys.where(F.col("generation").isNotNull() & F.col("agr_cred_id").isNull())
+    return (found.unionByName(anonymous, allowMissingColumns=True)
+            .groupBy("generation")
+            .agg(F.count_if(F.col("issued") & F.col("ever_issued")).alias("issued"),
+                 F.count_if(F.col("issued") & F.col("ever_seen")).alias("in_panel"),
+                 F.count_if(F.col("seen") & ~F.col("ever_issued")).alias("panel_only"))
             .orderBy("generation"))
 
 

@@ -90,20 +90,12 @@ def route_flags(portfolio: DataFrame, applications: DataFrame) -> DataFrame:
 
 def loan_routes(portfolio: DataFrame, apps: DataFrame) -> DataFrame:
     """``route_flags`` from applications already counted by client and month."""
-    eligible = portfolio.where(F.col("agr_cred_id").isNotNull() & not_guarantee())
-    loans = eligible.select("agr_cred_id").distinct()
-    signed = dt.iso_date("signed_dt")
-    windows = (eligible
-               .where(F.col("inn").isNotNull() & signed.isNotNull())
-               .select("agr_cred_id", "inn", dt.month_index(signed).alias("_start_mi"))
+    windows = (portfolio.where(F.col("agr_cred_id").isNotNull() & not_guarantee())
+               .select("agr_cred_id", "inn", dt.month_index(dt.iso_date("signed_dt")).alias("_start_mi"))
                .distinct())
-    matched = match_window_events(windows, apps, "agr_cred_id", "inn", "_start_mi", ROUTE_MONTHS_BACK)
-    return (loans.join(matched, on="agr_cred_id", how="left")
-            .select("agr_cred_id",
-                    F.when(F.coalesce(F.col("n_events"), F.lit(0)) > 0, 1).otherwise(0).alias("route"),
-                    F.col("last_event").alias("latest_req_date"),
-                    F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("apps"))
-            .orderBy("agr_cred_id"))
+    return match_window_events(windows, apps, "agr_cred_id", "inn", "_start_mi", ROUTE_MONTHS_BACK).select(
+        "agr_cred_id", F.when(F.col("n_events") > 0, 1).otherwise(0).alias("route"),
+        F.col("last_event").alias("latest_req_date"), F.col("n_events").cast("bigint").alias("apps"))
 
 
 def issued_new_business(issues: DataFrame, since: str = NEW_BUSINESS_FROM) -> DataFrame:

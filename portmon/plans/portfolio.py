@@ -70,22 +70,13 @@ def default_rate(portfolio: DataFrame, unknown_outcome_dates: int = 12,
     return drop_last_groups(per_date, "report_dt", unknown_outcome_dates).orderBy("report_dt")
 
 
-def _risk_aggregates(cube: DataFrame, keys: list[str]) -> DataFrame:
-    keys_present = F.lit(True)
-    for k in keys:
-        keys_present = keys_present & F.col(k).isNotNull()
-    grouped = (cube
-               .where(keys_present)
-               .groupBy(*keys)
-               .agg(ratio("s_pd_perf", "n_pd_perf").alias("pd_pit"),
-                    ratio("s_lgd_perf", "n_lgd_perf").alias("lgd_lr"),
-                    ratio("s_lgd_def", "n_lgd_def").alias("lgd_id"),
-                    ratio("s_el", "n_el").alias("el"),
-                    F.sum("n_perf").alias("_performing"),
-                    F.sum("n_def").alias("_defaulted")))
-    return (grouped
-            .where((F.col("_performing") > 0) & (F.col("_defaulted") > 0))
-            .select(*keys, "pd_pit", "lgd_lr", "lgd_id", "el", F.lit(1.0).alias("cor"))
+def _risk_averages(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Averages from sums and counts that are complete for each group."""
+    mean = lambda name: F.when(F.col(f"n_{name}") > 0, F.col(f"s_{name}") / F.col(f"n_{name}")).cast("double")
+    return (cells
+            .where((F.col("n_perf") > 0) & (F.col("n_def") > 0))
+            .select(*keys, mean("pd_perf").alias("pd_pit"), mean("lgd_perf").alias("lgd_lr"), mean("lgd_def").alias("lgd_id"),
+                    mean("el").alias("el"), F.lit(1.0).alias("cor"))
             .orderBy(*keys))
 
 
@@ -96,12 +87,18 @@ def risk_metrics(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFra
     date is kept only when it has both performing and defaulted rows (the
     populations the averages are over).
     """
-    return _risk_aggregates(panel_cube(portfolio, BY_DATE) if cube is None else cube, BY_DATE)
+    dated = F.col("report_dt").isNotNull()
+    if cube is None:
+        return _risk_averages(panel_cube(portfolio.where(dated), BY_DATE), BY_DATE)
+    parts = [f"{kind}_{name}" for name in ("pd_perf", "lgd_perf", "lgd_def", "el") for kind in "sn"] + ["n_perf", "n_def"]
+    return _risk_averages(cube.where(dated).groupBy("report_dt").agg(*[F.sum(x).alias(x) for x in parts]), BY_DATE)
 
 
 def risk_by_product(portfolio: DataFrame, cube: DataFrame | None = None) -> DataFrame:
-    """The same risk averages per report date and product type."""
-    return _risk_aggregates(panel_cube(portfolio) if cube is None else cube, ["report_dt", "cred_type"])
+    """The same risk averages per report date and product type, which is the cube's own grain."""
+    keys = ["report_dt", "cred_type"]
+    cells = panel_cube(portfolio) if cube is None else cube
+    return _risk_averages(cells.where(F.col("report_dt").isNotNull() & F.col("cred_type").isNotNull()), keys)
 
 
 def build_aggregates(panel: DataFrame, suffix: str, cube: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from portmon.plans import portfolio as portfolio_marts
 from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.plans.panel_cube import shared_cube
-from portmon.session import materialise
+from portmon.session import job_tables, materialise
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import PanelInputs
 
@@ -93,6 +94,13 @@ def compute(inputs: PanelInputs, mart: str) -> DataFrame:
     return MARTS[mart](inputs, Shared(inputs, reuse=False))
 
 
+def _side_by_side(job: Callable[[str], tuple], threads: int) -> list[tuple]:
+    """Run a job for every mart in several threads that share the caller's context."""
+    context = copy_context()
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        return list(pool.map(lambda mart: context.copy().run(job, mart), MARTS))
+
+
 def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
                 as_of: date | str, parallel_jobs: int = 4) -> DataFrame:
     """Clear the store, rebuild every mart and store it under ``as_of``.
@@ -115,8 +123,8 @@ def refresh_all(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
             log.exception("%s could not be rebuilt", name)
             return name, False, None
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        status = list(pool.map(rebuild, MARTS))
+    with job_tables(spark):
+        status = _side_by_side(rebuild, parallel_jobs)
     return spark.createDataFrame(status, "mart string, ok boolean, rows bigint")
 
 
@@ -125,7 +133,8 @@ def get_or_compute(inputs: PanelInputs, store: SnapshotStore, mart: str, update:
     """A mart from the store, computed and stored when missing or on ``update``."""
     if mart not in MARTS:
         raise KeyError(f"unknown mart {mart!r}")
-    return store.get_or_compute(mart, lambda: compute(inputs, mart), update, as_of)
+    with job_tables(store.spark):
+        return store.get_or_compute(mart, lambda: compute(inputs, mart), update, as_of)
 
 
 def export_json(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore, out_dir: str,
@@ -147,6 +156,6 @@ def export_json(spark: SparkSession, inputs: PanelInputs, store: SnapshotStore,
          .json(target))
         return name, spark.read.text(target).count()
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        counts = list(pool.map(export, MARTS))
+    with job_tables(spark):
+        counts = _side_by_side(export, parallel_jobs)
     return spark.createDataFrame(counts, "mart string, records bigint")

@@ -215,3 +215,23 @@ def split_series(mart: DataFrame, split_column: str, value_column: str,
     return (mart.select(F.col(argument_column).alias("argument"), F.col(split_column).alias("split"),
                         F.col(value_column).cast("double").alias("value"))
             .orderBy("split", "argument"))
+
+
+def dashboard_series(products: DataFrame, issued: DataFrame) -> DataFrame:
+    """The charts by product type as one long table: count and amount of the portfolio and of issued loans.
+
+    A product type of NULL is a line of its own, and a missing amount stays NULL.
+    """
+    def lines(mart: DataFrame, source: str) -> DataFrame:
+        return (mart.select("report_dt", "cred_type", F.col("cnt").cast("double").alias("cnt"), F.col("sum").cast("double").alias("sum"))
+                .unpivot(["report_dt", "cred_type"], ["cnt", "sum"], "measure", "value").withColumn("source", F.lit(source)))
+
+    return (lines(products, "portfolio").unionByName(lines(issues_on_report_axis(issued).select("report_dt", "cred_type", "cnt", "sum"), "issues"))
+            .select("source", "measure", "report_dt", "cred_type", "value"))
+
+
+def write_series_json(series: DataFrame, path: str) -> None:
+    """One JSON object per source, measure and date, with ``values`` from product type to value; NULL types are called "empty"."""
+    by_type = F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.coalesce("cred_type", F.lit("empty")), "value"))))
+    (series.groupBy("source", "measure", "report_dt").agg(by_type.alias("values"))
+     .write.mode("overwrite").option("ignoreNullFields", "false").json(path))

@@ -76,6 +76,10 @@ def _row_and_freshness(panel: DataFrame, row_rules: Sequence[R.Rule], fresh: Seq
     return _value_rows(one_row, cols)
 
 
+#: Months in a block: cells up to a year apart are at most one block apart.
+YEAR_BLOCK = 13
+
+
 def history_cells(panel: DataFrame) -> DataFrame:
     """One row per (loan, report date) cell with the counts the history rules need.
 
@@ -107,19 +111,18 @@ def _dated_cells(cells: DataFrame) -> DataFrame:
 def following_year_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Link each earlier cell with the same loan's later cells 0 < months <= 12 ahead.
 
-    Two dates more than 0 and at most 12 months apart differ in month index
-    by 0 to 12, so each earlier cell is expanded to 13 target months and
-    equi-joined on (loan, month index); the exact month distance is checked
-    after the join. Work grows with cells x 13, never with rows squared.
-    Both inputs are dated cells (see ``_dated_cells``).
+    Two dates more than 0 and at most 12 months apart lie in the same block of 13
+    months or in neighbouring ones. Later cells go to their own block, earlier ones
+    to theirs and the next, and the exact distance is checked after the join on
+    (loan, block). Both inputs are dated cells (see ``_dated_cells``).
     """
-    a = earlier.select(*[F.col(c).alias(f"a_{c}") if c not in ("agr_cred_id",) else F.col(c)
-                         for c in earlier.columns if c != "_mi"],
-                       F.explode(F.sequence(F.col("_mi"), F.col("_mi") + 12)).alias("_mi"))
-    b = later.select("agr_cred_id", "_mi", *[F.col(c).alias(f"b_{c}") for c in later.columns
-                                             if c not in ("agr_cred_id", "_mi")])
+    block = F.floor(F.col("_mi") / YEAR_BLOCK)
+    a = earlier.select("agr_cred_id", *[F.col(c).alias(f"a_{c}") for c in earlier.columns if c not in ("agr_cred_id", "_mi")],
+                       F.explode(F.array(block, block + 1)).alias("_block"))
+    b = later.select("agr_cred_id", block.alias("_block"), *[F.col(c).alias(f"b_{c}") for c in later.columns
+                                                             if c not in ("agr_cred_id", "_mi")])
     gap = dt.months_between(F.col("b__date"), F.col("a__date"))
-    return a.join(b, on=["agr_cred_id", "_mi"], how="inner").where((gap > 0) & (gap <= 12))
+    return a.join(b, on=["agr_cred_id", "_block"], how="inner").where((gap > 0) & (gap <= 12))
 
 
 def _default_history_rules(cells: DataFrame, ids: set[str]) -> list[DataFrame]:
