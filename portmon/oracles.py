@@ -66,6 +66,9 @@ ORACLE_FILES = {
     "default_episodes": "plans/default_episodes.sql",
     "vintage_ratio_by_generation": "plans/vintage_ratios_of_issued_loans.sql",
     "load_applications_sql": "sources/distinct_applications.sql",
+    "rating_stability_by_month": "plans/rating_stability_by_month.sql",
+    "dashboard_split_series": "plans/dashboard_series_by_type.sql",
+    "publish_clean_panel": "sources/clean_panel.sql",
 }
 
 

@@ -15,9 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from portmon.plans import analytics
+from portmon.plans import challenger
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
 from portmon.plans import loan_history
+from portmon.plans import population
 from portmon.plans import portfolio as portfolio_marts
 from portmon.plans import registry
 from portmon.plans import views
@@ -28,7 +30,7 @@ from portmon.quality import summary as dq_summary
 from portmon.session import new_run_dir, shared_dir
 from portmon.sources import panel_store
 from portmon.sources.snapshots import SnapshotStore
-from portmon.sources.tables import applications_from_sql, load_inputs
+from portmon.sources.tables import applications_from_sql, load_inputs, table_path
 from portmon.streaming import panel_streams
 
 
@@ -426,12 +428,26 @@ def pd_logistic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.logistic_recalibration(load_inputs(spark, folder).portfolio)
 
 
+def rating_stability_by_month(spark: SparkSession, folder: str, base: date = population.BASE_MONTH) -> DataFrame:
+    """Population stability index of performing loans' ratings per month, against a base month."""
+    return population.rating_stability(load_inputs(spark, folder).portfolio, base)
+
+
+def pd_challenger_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Default probabilities of later performing loans from a model of earlier months, beside the published PD."""
+    return challenger.challenger_pd(load_inputs(spark, folder).portfolio)
+
+
 # -- storage and orchestration -------------------------------------------------------
 
+def _name_of(folder: str) -> str:
+    """Tells apart what jobs over different folders keep."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _store(spark: SparkSession, folder: str, root: str | None) -> SnapshotStore:
     """The snapshot store at ``root``; by default the one that all jobs over ``folder`` share."""
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return SnapshotStore(spark, root or f"{shared_dir(spark)}/portmon/snapshots/{name}")
+    return SnapshotStore(spark, root or f"{shared_dir(spark)}/portmon/snapshots/{_name_of(folder)}")
 
 
 def snapshot_get_or_compute(spark: SparkSession, folder: str, mart: str = "mart_npl", update: bool = False,
@@ -452,17 +468,36 @@ def export_marts_json(spark: SparkSession, folder: str, as_of: str | None = None
     return registry.export_json(spark, load_inputs(spark, folder), _store(spark, folder, store), out, as_of)
 
 
-def load_portfolio_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the panel's report dates, store valid rows by month, quarantine the rest."""
-    run = new_run_dir(spark, "load")
-    return panel_store.load_panel(load_inputs(spark, folder).portfolio, f"{run}/panel", f"{run}/quarantine")
+def load_portfolio_panel(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Validate the panel's report dates, store valid rows by month, quarantine the rest.
+
+    ``table`` names the catalog table; by default ``folder`` has one of its own.
+    """
+    table = table or f"loan_panel_{_name_of(folder)}"
+    return panel_store.load_panel(load_inputs(spark, folder).portfolio, table, f"{shared_dir(spark)}/portmon/quarantine/{table}")
+
+
+def publish_clean_panel(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """One trusted row per loan and report date, published as a table; the rest is quarantined."""
+    table = table or f"clean_panel_{_name_of(folder)}"
+    return panel_store.publish_clean_panel(load_inputs(spark, folder).portfolio, table, f"{shared_dir(spark)}/portmon/quarantine/{table}")
+
+
+def dashboard_split_series(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The dashboard's charts by product type as one long table, also written as JSON lines (to ``out``)."""
+    i = load_inputs(spark, folder)
+    series = views.dashboard_series(portfolio_marts.products(i.portfolio), issue_marts.issues_products(i.issues))
+    views.write_series_json(series, out or new_run_dir(spark, "series-json"))
+    return series
 
 
 # -- streams ---------------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str]:
-    """One table of ``folder`` as a stream, and a fresh folder for the job's results and progress."""
-    return (panel_streams.read_landing(spark, folder, table, files=f"{table}.parquet"),
+    """One table of ``folder``, a file or a folder of files, as a stream, and a fresh folder for the job's results and progress."""
+    path = table_path(folder, table)
+    # As a pattern, though one that only this name matches: Spark streams a single file by pattern only.
+    return (panel_streams.read_landing(spark, f"{path[:-1]}[{path[-1]}]", table),
             new_run_dir(spark, f"stream-{table}"))
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -69,11 +72,31 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/portmon/{purpose}/{uuid.uuid4().hex}"
 
 
+_job_tables: ContextVar[list[str] | None] = ContextVar("job_tables", default=None)
+
+
+@contextmanager
+def job_tables(spark: SparkSession) -> Iterator[None]:
+    """For jobs that store their results before they return: intermediate tables written inside go when the job ends."""
+    made: list[str] = []
+    token = _job_tables.set(made)
+    try:
+        yield
+    finally:
+        _job_tables.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialise(df, purpose: str):
     """Write ``df`` as a Parquet table in a fresh folder below the shared folder
     and return it read back: later plans start from the table (lineage cut,
-    survives executor loss) and read only the columns they use."""
+    survives executor loss) and read only the columns they use. Inside
+    ``job_tables`` the table lives as long as the job."""
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
+    if (made := _job_tables.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

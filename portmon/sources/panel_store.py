@@ -1,34 +1,35 @@
-"""Loading panel deliveries into a table kept by report month.
+"""Panel tables kept by report month in Spark's catalog.
 
 A delivery is validated on its report date: a real calendar date written
 ``yyyy-MM-dd``. Valid rows go unchanged into the panel table; the rest go to a
 quarantine table with the reason.
 
-Each load writes a folder of its own, ``data/<load>/report_part=<report_dt>``,
-and then publishes all its months at once with one small file in ``published``.
-Readers take each month from the load that published it last, so they see a
-month either before or after a load, also when a load breaks off.
-``report_dt`` itself stays a data column so that texts a folder name cannot
-carry (NULL, empty, odd spellings kept by older builds) survive unchanged.
-Rows whose report date is not a valid date share the month ``_invalid``.
+The catalog knows the folder of every month. A load writes its months to a new
+folder and then points the catalog to them, so readers see a month either before
+or after a load, also when a load breaks off, and other months stay as they are.
+Folders of replaced months remain until someone clears them. ``report_dt``
+itself stays a data column so that texts a folder name cannot carry (NULL, empty,
+odd spellings kept by older builds) survive unchanged. Rows whose report date is
+not a valid date share the month ``_invalid``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portmon.functions import dates as dt
+from portmon.session import new_run_dir
 from portmon.sources import schemas
 
 LOADED = "loaded"
 MISSING = "report_dt_missing"
 INVALID = "report_dt_invalid"
 
+INVALID_PARTITION = "_invalid"
+
 
 def classify_report_dates(panel: DataFrame) -> DataFrame:
     """Add ``outcome``: 'loaded', 'report_dt_missing' (NULL) or 'report_dt_invalid'."""
@@ -38,84 +39,73 @@ def classify_report_dates(panel: DataFrame) -> DataFrame:
     return panel.withColumn("outcome", outcome)
 
 
-INVALID_PARTITION = "_invalid"
-
-
-PUBLISHED = "version bigint, load string, report_part string, has_rows boolean"
-
-
-def _published(spark: SparkSession, table_path: str) -> DataFrame:
-    """Which load published which month, in which order; creates no table."""
-    try:
-        return spark.read.schema(PUBLISHED).parquet(f"{table_path}/published")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], PUBLISHED)
+def write_panel(rows: DataFrame, table: str, months: Sequence[str] = (), whole: bool = False) -> None:
+    """Store panel rows in a catalog table, replacing the months they hold and nothing else.
 
-
-def write_panel(rows: DataFrame, table_path: str, months: Sequence[str] = ()) -> None:
-    """Store panel rows, replacing the months they hold and nothing else.
-
-    ``months`` are replaced even if ``rows`` has none of theirs. One load may
-    write to a table at a time. Files follow the size of a month.
+    ``months`` are replaced even if ``rows`` has none of theirs; with ``whole``
+    every month is. Creates the table if it is new. Files follow the size of a month.
     """
     spark = rows.sparkSession
-    load = uuid.uuid4().hex
+    load = new_run_dir(spark, f"panels/{table}")
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in schemas.PORTFOLIO)
+        spark.sql(f"CREATE TABLE {table} ({columns}, report_part string) USING parquet "
+                  f"PARTITIONED BY (report_part) LOCATION '{load}/table'")
     part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
     (rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part)
      .hint("rebalance", "report_part")
-     .write.partitionBy("report_part").parquet(f"{table_path}/data/{load}"))
-    version = (_published(spark, table_path).agg(F.max("version")).first()[0] or 0) + 1
-    stored = (spark.read.schema("report_part string").parquet(f"{table_path}/data/{load}")
-              .select("report_part", F.lit(True).alias("has_rows")))
-    emptied = spark.createDataFrame([(month, False) for month in months], "report_part string, has_rows boolean")
-    (stored.unionByName(emptied).groupBy("report_part").agg(F.max("has_rows").alias("has_rows"))
-     .select(F.lit(version).cast("bigint").alias("version"), F.lit(load).alias("load"), "report_part", "has_rows")
-     .coalesce(1).write.mode("append").parquet(f"{table_path}/published"))
-
-
-def read_panel(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a panel table written by this module, columns in declared order."""
-    # One row per month: the list of folders to read.
-    latest = (_published(spark, table_path).groupBy("report_part")
-              .agg(F.max_by(F.struct("load", "has_rows"), "version").alias("last")).select("report_part", "last.*").collect())
-    paths = [f"{table_path}/data/{m['load']}/report_part={m['report_part']}" for m in latest if m["has_rows"]]
-    if not paths:
-        return spark.createDataFrame([], schemas.PORTFOLIO)
-    return spark.read.schema(schemas.PORTFOLIO).parquet(*paths)
-
-
-def load_panel(delivery: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+     .write.partitionBy("report_part").parquet(f"{load}/rows"))
+    known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    stored = {r[0] for r in spark.read.schema("report_part string").parquet(f"{load}/rows").distinct().collect()}
+    for month in sorted(stored):
+        change = "PARTITION (report_part = '{0}') SET LOCATION" if month in known else "ADD PARTITION (report_part = '{0}') LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change.format(month)} '{load}/rows/report_part={month}'")
+    for month in sorted((known if whole else known & set(months)) - stored):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (report_part = '{month}')")
+
+
+def read_panel(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a panel table, columns in declared order."""
+    return spark.table(table).select(*schemas.PORTFOLIO.names)
+
+
+def load_panel(delivery: DataFrame, table: str, quarantine_path: str) -> DataFrame:
     """Validate a delivery, write valid rows by month and quarantine the rest.
 
     Returns (outcome, rows) for the outcomes that occur; the counts add up
     to the delivery's row count.
     """
     classified = classify_report_dates(delivery.select(*schemas.PORTFOLIO.names))
-    write_panel(classified.where(F.col("outcome") == LOADED).drop("outcome"), table_path)
-    rejected = classified.where(F.col("outcome") != LOADED).withColumnRenamed("outcome", "reason")
-    # Each delivery keeps its own partition, named by what it rejects: loading
-    # it again replaces its rows, and other deliveries' rows stay.
+    write_panel(classified.where(F.col("outcome") == LOADED).drop("outcome"), table)
+    quarantine(classified.where(F.col("outcome") != LOADED).withColumnRenamed("outcome", "reason"), quarantine_path)
+    return (classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("outcome"))
+
+
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Set rows aside with their ``reason``.
+
+    Each delivery keeps its own partition, named by what it rejects: setting the
+    same rows aside again replaces them, and other deliveries' rows stay.
+    """
     name = rejected.agg(F.md5(F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)")).cast("string"))).first()[0]
     (rejected.withColumn("quarantined_at", F.current_timestamp())
      .withColumn("delivery", F.lit(f"d{name}"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery").parquet(quarantine_path))
-    return (classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-            .orderBy("outcome"))
+     .partitionBy("delivery").parquet(path))
 
 
-def upsert_month(spark: SparkSession, table_path: str, delivery: DataFrame, month: str) -> DataFrame:
+def upsert_month(spark: SparkSession, table: str, delivery: DataFrame, month: str) -> DataFrame:
     """Replace report month ``month`` of the stored panel with the delivery's rows.
 
     Other months stay as they are, and a delivery without rows of the month
-    leaves it empty. Applying the same delivery again gives the same table. Returns per report date of the
-    resulting table: rows and the sum of ``balance_at_report_dt``.
+    leaves it empty. Applying the same delivery again gives the same table.
+    Returns per report date of the resulting table: rows and the sum of
+    ``balance_at_report_dt``.
     """
     rows = delivery.select(*schemas.PORTFOLIO.names).where(F.col("report_dt") == month)
-    write_panel(rows, table_path, [month])
-    return month_totals(read_panel(spark, table_path))
+    write_panel(rows, table, [month])
+    return month_totals(read_panel(spark, table))
 
 
 def month_totals(panel: DataFrame) -> DataFrame:
@@ -124,3 +114,26 @@ def month_totals(panel: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("balance_at_report_dt").cast("double").alias("balance_sum"))
             .orderBy("report_dt"))
+
+
+def publish_clean_panel(panel: DataFrame, table: str, quarantine_path: str) -> DataFrame:
+    """Publish one trusted row per loan and report date, and set aside what cannot be used.
+
+    Exact repeats count as one row. Unusable, with their reason in the quarantine,
+    are rows without a loan id or a valid report date, and rows that differ
+    although they share both: nothing says which of them is right. The table is
+    replaced as a whole; publishing its own rows again changes nothing.
+    """
+    columns = schemas.PORTFOLIO.names
+    rows = classify_report_dates(panel.select(*columns))
+    reason = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(F.col("agr_cred_id").isNull(), "agr_cred_id_missing")
+    keyed = rows.where(reason.isNull())
+    whole = F.struct(*columns)
+    per_key = keyed.groupBy(F.col("report_dt").alias("_date"), F.col("agr_cred_id").alias("_loan")).agg(F.min(whole).alias("_row"), F.max(whole).alias("_other"))
+    write_panel(per_key.where(F.col("_row") == F.col("_other")).select("_row.*"), table, whole=True)
+    # Rows are compared by their least and greatest: these differ wherever any two do.
+    unclear = per_key.where(F.col("_row") != F.col("_other")).select("_date", "_loan")
+    unclear_rows = keyed.join(unclear, (F.col("report_dt") == F.col("_date")) & (F.col("agr_cred_id") == F.col("_loan")), "left_semi")
+    quarantine(rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns, "reason")
+               .unionByName(unclear_rows.select(*columns, F.lit("rows_differ").alias("reason"))).distinct(), quarantine_path)
+    return read_panel(panel.sparkSession, table)

@@ -66,22 +66,6 @@ def load_inputs(spark: SparkSession, folder: str) -> PanelInputs:
     )
 
 
-def read_category_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ";") -> DataFrame:
-    """Read the product -> category dimension from a delimited text file.
-
-    The file has a header line and two columns (product, category), renamed
-    to ``Product`` and ``Category``; ``line_no`` keeps file order so repeated
-    products resolve to their last line. Spark accepts UTF-*, ISO-8859-1 and
-    US-ASCII; other encodings such as windows-1251 need the session setting
-    ``spark.sql.legacy.javaCharsets=true``.
-    """
-    raw = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-           .schema("Product string, Category string").csv(path))
-    return raw.select("Product", "Category",
-                      F.struct(F.col("_metadata.file_path").alias("file"),
-                               F.monotonically_increasing_id().alias("row")).alias("line_no"))
-
-
 def applications_from_sql(spark: SparkSession, sql_text: str, **tables: DataFrame) -> DataFrame:
     """Client applications produced by a SQL query over the metastore, or over ``tables`` named in braces.
 

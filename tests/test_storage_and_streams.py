@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 from portmon import queries
 from portmon.plans import portfolio as marts
 from portmon.plans import registry
-from portmon.sources import panel_store
+from portmon.plans.revisions import revision_history
+from portmon.session import job_tables, materialise
+from portmon.sources import panel_store, schemas
 from portmon.sources.snapshots import SnapshotStore
-from portmon.sources.tables import load_inputs, table_path
+from portmon.sources.tables import load_inputs, read_table, table_path
 from portmon.streaming import panel_streams as streams
 from tests.oracle import assert_same_rows
 from portmon.oracles import oracle_sql_text, row_rules_sql
@@ -66,27 +70,36 @@ def test_export_writes_one_object_per_row(spark, sf001):
     assert len(sample) == 1  # the NULL report date group is written with a JSON null
 
 
+def _table() -> str:
+    return f"panel_{uuid.uuid4().hex}"
+
+
 def test_load_panel_rerun_replaces(spark, odd):
-    inputs = load_inputs(spark, odd)
-    run = _scratch()
-    first = {r["outcome"]: r["rows"] for r in
-             panel_store.load_panel(inputs.portfolio, f"{run}/panel", f"{run}/q").collect()}
-    second = {r["outcome"]: r["rows"] for r in
-              panel_store.load_panel(inputs.portfolio, f"{run}/panel", f"{run}/q").collect()}
+    inputs, table, quarantine = load_inputs(spark, odd), _table(), f"{_scratch()}/q"
+    first, second = ({r["outcome"]: r["rows"] for r in panel_store.load_panel(inputs.portfolio, table, quarantine).collect()}
+                     for _ in range(2))
     assert first == second
     assert sum(first.values()) == inputs.portfolio.count()
-    stored = panel_store.read_panel(spark, f"{run}/panel")
-    assert stored.count() == first["loaded"]
-    assert spark.read.parquet(f"{run}/q").count() == sum(v for k, v in first.items() if k != "loaded")
+    assert panel_store.read_panel(spark, table).count() == first["loaded"]
+    assert spark.read.parquet(quarantine).count() == sum(v for k, v in first.items() if k != "loaded")
+
+
+def test_load_query_replaces_what_it_stored(spark, odd):
+    table = _table()
+    first = _rows(queries.load_portfolio_panel(spark, odd, table))
+    stored = _rows(panel_store.read_panel(spark, table))
+    assert _rows(queries.load_portfolio_panel(spark, odd, table)) == first
+    assert _rows(panel_store.read_panel(spark, table)) == stored
 
 
 def test_upsert_month_is_idempotent(spark, sf001):
-    inputs = load_inputs(spark, sf001)
-    table = f"{_scratch()}/panel"
+    inputs, table = load_inputs(spark, sf001), _table()
     panel_store.write_panel(inputs.portfolio_prev, table)
+    other_files = {x for x in spark.table(table).inputFiles() if "2024-06-30" not in x}
     once = _rows(panel_store.upsert_month(spark, table, inputs.portfolio, "2024-06-30"))
     twice = _rows(panel_store.upsert_month(spark, table, inputs.portfolio, "2024-06-30"))
     assert once == twice
+    assert {x for x in spark.table(table).inputFiles() if "2024-06-30" not in x} == other_files
     sql = """
     WITH t AS (SELECT report_dt, balance_at_report_dt FROM portfolio_prev WHERE report_dt IS DISTINCT FROM '2024-06-30'
                UNION ALL SELECT report_dt, balance_at_report_dt FROM portfolio WHERE report_dt = '2024-06-30')
@@ -96,8 +109,7 @@ def test_upsert_month_is_idempotent(spark, sf001):
 
 
 def test_delivery_without_rows_empties_the_month(spark, odd):
-    inputs = load_inputs(spark, odd)
-    table = f"{_scratch()}/panel"
+    inputs, table = load_inputs(spark, odd), _table()
     panel_store.write_panel(inputs.portfolio_prev, table)
     before = {r["report_dt"]: r["rows"] for r in panel_store.month_totals(panel_store.read_panel(spark, table)).collect()}
     assert before == {r["report_dt"]: r["rows"] for r in panel_store.month_totals(inputs.portfolio_prev).collect()}
@@ -107,14 +119,46 @@ def test_delivery_without_rows_empties_the_month(spark, odd):
 
 
 def test_quarantine_keeps_earlier_deliveries(spark, odd):
-    run = _scratch()
+    table, quarantine = _table(), f"{_scratch()}/q"
     panel = load_inputs(spark, odd).portfolio
     bad = panel.where(F.col("report_dt").isNull())
     good = panel.where(F.col("report_dt") == "2023-12-31")
-    panel_store.load_panel(bad, f"{run}/panel", f"{run}/q")
-    panel_store.load_panel(good, f"{run}/panel", f"{run}/q")
-    assert spark.read.parquet(f"{run}/q").count() == bad.count() > 0
-    assert panel_store.read_panel(spark, f"{run}/panel").count() == good.count()
+    panel_store.load_panel(bad, table, quarantine)
+    panel_store.load_panel(good, table, quarantine)
+    assert spark.read.parquet(quarantine).count() == bad.count() > 0
+    assert panel_store.read_panel(spark, table).count() == good.count()
+
+
+def test_clean_panel_is_stable_and_complete(spark, odd):
+    table, quarantine = _table(), f"{_scratch()}/q"
+    panel = load_inputs(spark, odd).portfolio
+    clean = _rows(panel_store.publish_clean_panel(panel, table, quarantine))
+    aside = spark.read.parquet(quarantine)
+    assert {r["reason"] for r in aside.collect()} == {"agr_cred_id_missing", "report_dt_missing", "report_dt_invalid", "rows_differ"}
+    assert _rows(aside.select(*panel.columns).union(panel_store.read_panel(spark, table))) == _rows(panel.distinct())
+    assert _rows(panel_store.publish_clean_panel(panel_store.read_panel(spark, table), table, quarantine)) == clean
+
+
+def test_jobs_that_store_results_remove_their_tables(spark, odd):
+    kept = {}
+    with job_tables(spark):
+        table = materialise(spark.range(3), "test-job")
+        assert table.count() == 3
+        kept["path"] = table.inputFiles()[0].removeprefix("file:")
+    assert not Path(kept["path"]).parent.exists()
+
+
+def test_revisions_between_snapshots(spark):
+    store = SnapshotStore(spark, _scratch())
+    mart = lambda rows: spark.createDataFrame(rows, "report_dt string, npl1 double, npl91 double")
+    earlier, later = date(2024, 10, 11), date(2025, 1, 14)
+    store.write("mart_npl", mart([("2024-01-31", 0.1, None), (None, 0.2, 0.3)]), earlier)
+    store.write("mart_npl", mart([("2024-01-31", 0.1, 0.5), ("2024-02-29", 0.4, 0.6)]), later)
+    store.write("mart_dr", mart([]), earlier)
+    store.write("mart_dr", mart([]), later)
+    found = {tuple(r)[1:] for r in revision_history(store, earlier, later, ["mart_npl", "mart_dr"]).collect()}
+    assert found == {("npl1", "2024-01-31", 0.1, 0.1), ("npl91", "2024-01-31", None, 0.5), ("npl1", None, 0.2, None),
+                     ("npl91", None, 0.3, None), ("npl1", "2024-02-29", None, 0.4), ("npl91", "2024-02-29", None, 0.6)}
 
 
 def test_mart_without_rows_is_stored_and_read(spark):
@@ -193,3 +237,14 @@ def test_streaming_application_route_matches_batch(spark, sf001):
                                       ("stream_application_route", "route_flag_per_loan")])
 def test_whole_tables_as_streams(spark, odd, job, sql):
     assert_same_rows(getattr(queries, job)(spark, odd), oracle_sql_text(sql), odd)
+
+
+def test_tables_of_several_files_as_streams(spark, odd):
+    folder = _scratch()
+    for table in schemas.TABLES:
+        read_table(spark, table_path(odd, table), table).repartition(4).write.parquet(table_path(folder, table))
+    assert_same_rows(queries.stream_mart_npl(spark, folder), oracle_sql_text("mart_npl"), odd)
+    assert_same_rows(queries.stream_mart_balances(spark, folder), oracle_sql_text("mart_balances"), odd)
+    assert_same_rows(queries.stream_dq_row_rules(spark, folder), row_rules_sql(), odd)
+    assert_same_rows(queries.stream_application_route(spark, folder), oracle_sql_text("route_flag_per_loan"), odd)
+    assert _rows(queries.stream_portfolio_ingest(spark, folder)) == _rows(queries.load_portfolio_panel(spark, odd, _table()))

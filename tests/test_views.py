@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from portmon.plans import views
 
 
@@ -15,6 +17,20 @@ def test_split_series_orders_one_line_per_split(spark):
                     ("2024-01-31", "РК", 2.0), ("2024-02-29", "РК", 3.0)]
 
 
+def test_series_as_json_with_a_line_without_type(spark, tmp_path):
+    mart = spark.createDataFrame([("2024-01-31", "РК", 3, None), ("2024-01-31", None, 1, 10.0), (None, "ОВ", 2, 5.0)],
+                                 "report_dt string, cred_type string, cnt bigint, sum double")
+    issued = spark.createDataFrame([("2021-03-01 00:00:00", None, 2, 7.5)], "generation string, cred_type string, cnt bigint, sum double")
+    series = views.dashboard_series(mart, issued)
+    assert series.count() == 8
+    views.write_series_json(series, f"{tmp_path}/out")
+    lines = [json.loads(x["value"]) for x in spark.read.text(f"{tmp_path}/out").collect()]
+    found = {(x["source"], x["measure"], x["report_dt"]): x["values"] for x in lines}
+    assert found == {("portfolio", "cnt", "2024-01-31"): {"РК": 3.0, "empty": 1.0}, ("portfolio", "sum", "2024-01-31"): {"РК": None, "empty": 10.0},
+                     ("portfolio", "cnt", None): {"ОВ": 2.0}, ("portfolio", "sum", None): {"ОВ": 5.0},
+                     ("issues", "cnt", "2021-03-01 00:00:00"): {"empty": 2.0}, ("issues", "sum", "2021-03-01 00:00:00"): {"empty": 7.5}}
+
+
 def test_issue_marts_on_report_axis(spark):
     mart = spark.createDataFrame([("2021-03-01 00:00:00", "РК", 2, 10.0)],
                                  "generation string, cred_type string, cnt bigint, sum double")
