@@ -12,7 +12,7 @@ expansion followed by an equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portmon.functions import dates as dt
@@ -41,25 +41,32 @@ def add_up_months(parts: DataFrame, client: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("n_month", "n_first")], *[F.max(c).alias(c) for c in ("last_month", "last_first")])
 
 
-def match_window_events(keys: DataFrame, events_monthly: DataFrame, owner: str, client: str,
-                        month_start_mi: str, months_back: int) -> DataFrame:
-    """Per owner: number of events in its windows [start - months_back months, start], and the latest date.
+def window_cells(keys: DataFrame, by: list[str], client: Column, month_start_mi: str, months_back: int) -> DataFrame:
+    """Months that the windows [start - months_back months, start] of each group touch: ``by``, ``_mi``, ``_full``.
 
-    ``keys`` holds (owner, client, month_start_mi) windows. The months before the
-    start are covered fully, the start month itself only on its first day; a month
-    covered fully by any window of an owner counts as full. Every owner gets a row:
-    a window without client or start matches nothing, and such windows are spread
-    by owner.
+    The months before the start are covered fully, the start month itself only on
+    its first day; a month covered fully by any window of a group counts as full.
+    Windows without client or start touch month -1, in which nothing happens.
     """
-    known = F.col(client).isNotNull() & F.col(month_start_mi).isNotNull()
+    known = client.isNotNull() & F.col(month_start_mi).isNotNull()
     months = F.transform(F.sequence(F.lit(0), F.lit(months_back)),
                          lambda k: F.struct((F.col(month_start_mi) - k).alias("_mi"), (k > 0).alias("_full")))
     nothing = F.array(F.struct(F.lit(-1).alias("_mi"), F.lit(False).alias("_full")))
-    cells = (keys.select(owner, F.when(known, F.col(client)).otherwise(F.col(owner).cast("string")).alias(client),
-                         F.explode(F.when(known, months).otherwise(nothing)).alias("_cell"))
-             .groupBy(owner, client, F.col("_cell._mi").alias("_mi"))
-             .agg(F.max("_cell._full").alias("_full")))
-    matched = cells.join(events_monthly, on=[client, "_mi"], how="left")
+    return (keys.select(*by, F.explode(F.when(known, months).otherwise(nothing)).alias("_cell"))
+            .groupBy(*by, F.col("_cell._mi").alias("_mi"))
+            .agg(F.max("_cell._full").alias("_full")))
+
+
+def match_window_events(keys: DataFrame, events_monthly: DataFrame, owner: str, client: str,
+                        month_start_mi: str, months_back: int) -> DataFrame:
+    """Per owner: number of events in its windows (see ``window_cells``), and the latest date.
+
+    ``keys`` holds (owner, client, month_start_mi) windows. Every owner gets a row;
+    owners without a client are spread, as each stands for a client of its own.
+    """
+    own = keys.withColumn("_known", F.col(client)).withColumn(client, F.coalesce(client, F.col(owner).cast("string")))
+    matched = (window_cells(own, [owner, client], F.col("_known"), month_start_mi, months_back)
+               .join(events_monthly, on=[client, "_mi"], how="left"))
     return (matched
             .groupBy(owner)
             .agg(F.coalesce(F.sum(F.when(F.col("_full"), F.col("n_month")).otherwise(F.col("n_first"))), F.lit(0)).alias("n_events"),

@@ -69,6 +69,10 @@ ORACLE_FILES = {
     "rating_stability_by_month": "plans/rating_stability_by_month.sql",
     "dashboard_split_series": "plans/dashboard_series_by_type.sql",
     "publish_clean_panel": "sources/clean_panel.sql",
+    "client_month_panel": "plans/client_months.sql",
+    "application_conversion_by_month": "plans/application_conversion.sql",
+    "complete_issues_table": "plans/issues_completed_from_panel.sql",
+    "panel_build_history": "sources/panel_versions.sql",
 }
 
 
@@ -108,6 +112,24 @@ def color_counts_sql() -> str:
             "GROUP BY c.color")
 
 
+def loan_base_sql(query: str = "SELECT * FROM base") -> str:
+    """``query`` over ``base``, the enriched loan-months."""
+    text = lambda file: (_HERE / "plans" / file).read_text(encoding="utf-8")
+    parts = {"route": text("application_route_per_loan.sql"), "restructured": text("first_restructuring_month.sql"),
+             "categories": text("product_category_resolved.sql"), "base": text("loan_base_rows.sql")}
+    return "WITH " + ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in parts.items()) + f"\nSELECT * FROM (\n{query}\n)"
+
+
+def vintages_sql() -> str:
+    """The vintage mart."""
+    return loan_base_sql((_HERE / "plans/vintages_by_attributes.sql").read_text(encoding="utf-8"))
+
+
+def hazard_sql() -> str:
+    """The roll and hazard mart."""
+    return loan_base_sql((_HERE / "plans/hazard_by_attributes.sql").read_text(encoding="utf-8"))
+
+
 def oracle_sql_text(name: str) -> str:
     """The reference SQL of query ``name``."""
     return (_HERE / ORACLE_FILES[name]).read_text(encoding="utf-8")
@@ -118,4 +140,7 @@ def oracle_queries() -> dict[str, str]:
     texts = {name: oracle_sql_text(name) for name in ORACLE_FILES}
     texts["dq_results_by_color"] = all_rule_results_sql()
     texts["dq_color_counts"] = color_counts_sql()
+    texts["mart_loan_base"] = loan_base_sql()
+    texts["mart_vintages"] = vintages_sql()
+    texts["mart_hazard"] = texts["hazard_rates_by_segment"] = hazard_sql()
     return texts

@@ -48,3 +48,18 @@ def issues_quality(issues: DataFrame) -> DataFrame:
                                     F.col("value").cast("bigint")).alias("description"),
                     "value",
                     yellow_if_positive(F.col("value")).alias("color")))
+
+
+def complete_issues(issues: DataFrame, clean_panel: DataFrame) -> DataFrame:
+    """Issued loans, and loans missing there as the panel first shows them in their month of issue.
+
+    ``clean_panel`` has one row per loan and report date. Loans that it shows later
+    only are left out: their amounts at issue are unknown. ``source`` tells the two apart.
+    """
+    columns = issues.columns
+    first = (clean_panel.join(issues.select("agr_cred_id").distinct(), on="agr_cred_id", how="left_anti")
+             .groupBy("agr_cred_id").agg(F.min_by(F.struct("report_dt", *[x for x in columns if x != "agr_cred_id"]), "report_dt").alias("_first"))
+             .select("agr_cred_id", "_first.*"))
+    at_issue = first.where(F.substring("report_dt", 1, 7) == F.substring("generation", 1, 7))
+    return (issues.withColumn("source", F.lit("issues"))
+            .unionByName(at_issue.select(*columns, F.lit("panel").alias("source"))))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portmon.plans import analytics
 from portmon.plans import challenger
+from portmon.plans import clients
+from portmon.plans import forecast
 from portmon.plans import issues as issue_marts
 from portmon.plans import loan_base as loan_marts
 from portmon.plans import loan_history
@@ -28,11 +30,14 @@ from portmon.quality import rules as dq_rules
 from portmon.quality import runner as dq_runner
 from portmon.quality import summary as dq_summary
 from portmon.session import new_run_dir, shared_dir
-from portmon.sources import panel_store
+from portmon.sources import build_history, panel_store
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import applications_from_sql, load_inputs, table_path
 from portmon.streaming import panel_streams
 
+#: Delivery dates of the two builds of the panel.
+PREVIOUS_BUILD, CURRENT_BUILD = date(2024, 10, 11), date(2025, 1, 14)
+
 
 # -- portfolio marts ---------------------------------------------------------
 
@@ -438,6 +443,28 @@ def pd_challenger_model(spark: SparkSession, folder: str) -> DataFrame:
     return challenger.challenger_pd(load_inputs(spark, folder).portfolio)
 
 
+def client_month_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure, worst delinquency and default state of every client and month."""
+    return clients.client_months(load_inputs(spark, folder).portfolio)
+
+
+def application_conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit applications and those that led to a loan, per month of application."""
+    i = load_inputs(spark, folder)
+    return clients.application_conversion(i.applications, i.portfolio)
+
+
+def vintage_default_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Default curves of generations, continued as older ones developed at the same age."""
+    return forecast.default_forecast(load_inputs(spark, folder).portfolio)
+
+
+def complete_issues_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Issued loans, completed by loans that the panel shows from their month of issue on."""
+    i = load_inputs(spark, folder)
+    return issue_marts.complete_issues(i.issues, panel_store.trusted_rows(i.portfolio))
+
+
 # -- storage and orchestration -------------------------------------------------------
 
 def _name_of(folder: str) -> str:
@@ -483,6 +510,15 @@ def publish_clean_panel(spark: SparkSession, folder: str, table: str | None = No
     return panel_store.publish_clean_panel(load_inputs(spark, folder).portfolio, table, f"{shared_dir(spark)}/portmon/quarantine/{table}")
 
 
+def panel_build_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """All versions of panel rows over the previous and the current build, with the dates between which they held."""
+    i = load_inputs(spark, folder)
+    table = table or f"panel_history_{_name_of(folder)}"
+    for build, delivered in ((i.portfolio_prev, PREVIOUS_BUILD), (i.portfolio, CURRENT_BUILD)):
+        build_history.add_build(build, table, delivered)
+    return build_history.read_history(spark, table)
+
+
 def dashboard_split_series(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The dashboard's charts by product type as one long table, also written as JSON lines (to ``out``)."""
     i = load_inputs(spark, folder)

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from portmon.functions import dates as dt
 from portmon.session import new_run_dir
@@ -39,29 +40,40 @@ def classify_report_dates(panel: DataFrame) -> DataFrame:
     return panel.withColumn("outcome", outcome)
 
 
-def write_panel(rows: DataFrame, table: str, months: Sequence[str] = (), whole: bool = False) -> None:
-    """Store panel rows in a catalog table, replacing the months they hold and nothing else.
+def ensure_table(spark: SparkSession, table: str, columns: StructType, partition: str) -> None:
+    """Create a catalog table partitioned by the text column ``partition`` unless it exists."""
+    if not spark.catalog.tableExists(table):
+        declared = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in columns)
+        spark.sql(f"CREATE TABLE {table} ({declared}, {partition} string) USING parquet "
+                  f"PARTITIONED BY ({partition}) LOCATION '{new_run_dir(spark, f'tables/{table}')}'")
+
 
-    ``months`` are replaced even if ``rows`` has none of theirs; with ``whole``
-    every month is. Creates the table if it is new. Files follow the size of a month.
+def replace_partitions(rows: DataFrame, table: str, partition: str, emptied: Sequence[str] | None = ()) -> None:
+    """Write ``rows`` to a new folder and point the catalog to its partitions, in their order.
+
+    Partitions in ``emptied`` (None: all) go if ``rows`` has none of their rows.
     """
     spark = rows.sparkSession
-    load = new_run_dir(spark, f"panels/{table}")
-    if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in schemas.PORTFOLIO)
-        spark.sql(f"CREATE TABLE {table} ({columns}, report_part string) USING parquet "
-                  f"PARTITIONED BY (report_part) LOCATION '{load}/table'")
-    part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
-    (rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part)
-     .hint("rebalance", "report_part")
-     .write.partitionBy("report_part").parquet(f"{load}/rows"))
+    load = new_run_dir(spark, f"tables/{table}")
+    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(load)
     known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    stored = {r[0] for r in spark.read.schema("report_part string").parquet(f"{load}/rows").distinct().collect()}
-    for month in sorted(stored):
-        change = "PARTITION (report_part = '{0}') SET LOCATION" if month in known else "ADD PARTITION (report_part = '{0}') LOCATION"
-        spark.sql(f"ALTER TABLE {table} {change.format(month)} '{load}/rows/report_part={month}'")
-    for month in sorted((known if whole else known & set(months)) - stored):
-        spark.sql(f"ALTER TABLE {table} DROP PARTITION (report_part = '{month}')")
+    stored = {r[0] for r in spark.read.schema(f"{partition} string").parquet(load).distinct().collect()}
+    for name in sorted(stored):
+        change = "PARTITION ({0} = '{1}') SET LOCATION" if name in known else "ADD PARTITION ({0} = '{1}') LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change.format(partition, name)} '{load}/{partition}={name}'")
+    for name in sorted((known if emptied is None else known & set(emptied)) - stored):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({partition} = '{name}')")
+
+
+def write_panel(rows: DataFrame, table: str, months: Sequence[str] | None = ()) -> None:
+    """Store panel rows in a catalog table, replacing the months they hold and nothing else.
+
+    ``months`` (None: all) are replaced even if ``rows`` has none of theirs.
+    Creates the table if it is new. Files follow the size of a month.
+    """
+    ensure_table(rows.sparkSession, table, schemas.PORTFOLIO, "report_part")
+    part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
+    replace_partitions(rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part), table, "report_part", months)
 
 
 def read_panel(spark: SparkSession, table: str) -> DataFrame:
@@ -116,6 +128,20 @@ def month_totals(panel: DataFrame) -> DataFrame:
             .orderBy("report_dt"))
 
 
+def _rows_by_key(panel: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
+    """Panel rows, why a row cannot have a key, and the least and greatest row of each key; these differ wherever any two do."""
+    rows = classify_report_dates(panel.select(*schemas.PORTFOLIO.names))
+    reason = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(F.col("agr_cred_id").isNull(), "agr_cred_id_missing")
+    whole = F.struct(*schemas.PORTFOLIO.names)
+    return rows, reason, (rows.where(reason.isNull()).groupBy(F.col("report_dt").alias("_date"), F.col("agr_cred_id").alias("_loan"))
+                          .agg(F.min(whole).alias("_row"), F.max(whole).alias("_other")))
+
+
+def trusted_rows(panel: DataFrame) -> DataFrame:
+    """Panel rows whose loan id and valid report date no different row shares, each once."""
+    return _rows_by_key(panel)[2].where(F.col("_row") == F.col("_other")).select("_row.*")
+
+
 def publish_clean_panel(panel: DataFrame, table: str, quarantine_path: str) -> DataFrame:
     """Publish one trusted row per loan and report date, and set aside what cannot be used.
 
@@ -124,16 +150,11 @@ def publish_clean_panel(panel: DataFrame, table: str, quarantine_path: str) -> D
     although they share both: nothing says which of them is right. The table is
     replaced as a whole; publishing its own rows again changes nothing.
     """
-    columns = schemas.PORTFOLIO.names
-    rows = classify_report_dates(panel.select(*columns))
-    reason = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(F.col("agr_cred_id").isNull(), "agr_cred_id_missing")
-    keyed = rows.where(reason.isNull())
-    whole = F.struct(*columns)
-    per_key = keyed.groupBy(F.col("report_dt").alias("_date"), F.col("agr_cred_id").alias("_loan")).agg(F.min(whole).alias("_row"), F.max(whole).alias("_other"))
-    write_panel(per_key.where(F.col("_row") == F.col("_other")).select("_row.*"), table, whole=True)
-    # Rows are compared by their least and greatest: these differ wherever any two do.
+    rows, reason, per_key = _rows_by_key(panel)
+    write_panel(trusted_rows(panel), table, None)
     unclear = per_key.where(F.col("_row") != F.col("_other")).select("_date", "_loan")
-    unclear_rows = keyed.join(unclear, (F.col("report_dt") == F.col("_date")) & (F.col("agr_cred_id") == F.col("_loan")), "left_semi")
+    unclear_rows = rows.where(reason.isNull()).join(unclear, (F.col("report_dt") == F.col("_date")) & (F.col("agr_cred_id") == F.col("_loan")), "left_semi")
+    columns = schemas.PORTFOLIO.names
     quarantine(rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns, "reason")
                .unionByName(unclear_rows.select(*columns, F.lit("rows_differ").alias("reason"))).distinct(), quarantine_path)
     return read_panel(panel.sparkSession, table)

@@ -18,7 +18,7 @@ from portmon.plans import portfolio as marts
 from portmon.plans import registry
 from portmon.plans.revisions import revision_history
 from portmon.session import job_tables, materialise
-from portmon.sources import panel_store, schemas
+from portmon.sources import build_history, panel_store, schemas
 from portmon.sources.snapshots import SnapshotStore
 from portmon.sources.tables import load_inputs, read_table, table_path
 from portmon.streaming import panel_streams as streams
@@ -139,6 +139,19 @@ def test_clean_panel_is_stable_and_complete(spark, odd):
     assert _rows(panel_store.publish_clean_panel(panel_store.read_panel(spark, table), table, quarantine)) == clean
 
 
+def test_panel_as_it_stood(spark, odd):
+    inputs, table = load_inputs(spark, odd), _table()
+    builds = {date(2024, 10, 11): inputs.portfolio_prev, date(2025, 1, 14): inputs.portfolio}
+    for day, build in builds.items():
+        build_history.add_build(build, table, day)
+    stored = _rows(build_history.read_history(spark, table))
+    for day, build in builds.items():
+        assert _rows(build_history.as_of(spark, table, day)) == _rows(build.drop("TABLE_SIGNATURE").distinct())
+        build_history.add_build(build, table, day)
+        assert _rows(build_history.read_history(spark, table)) == stored
+    assert build_history.as_of(spark, table, date(2024, 1, 1)).count() == 0
+
+
 def test_jobs_that_store_results_remove_their_tables(spark, odd):
     kept = {}
     with job_tables(spark):
