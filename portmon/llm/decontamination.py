@@ -3,7 +3,9 @@
 A benchmark question leaks even when its numbers, names or units were changed.
 Both sides are therefore turned into templates: numbers, names (capitalised
 words inside a sentence) and units after a number become typed placeholders,
-other words are lower-cased, punctuation goes. Windows of five template words
+other words are lower-cased, punctuation goes. A sentence's first word is a name if
+the text has it as one elsewhere; otherwise nothing tells, and both readings are
+compared, each with its like. Windows of five template words
 are hash-joined, and the values behind the placeholders are then compared: along
 one alignment of document and item, equal item values must stand for equal
 document values and different for different ones.
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portmon.llm.bit_filter import bit_table, may_have
-from portmon.llm.text import ASCII_LOWER, TextSlice, Words, shingles, span_hashes, text_slices
+from portmon.llm.text import ASCII_LOWER, TextSlice, Words, mix, shingles, span_hashes, text_slices
 
 WINDOW_WORDS = 5
 CONTAINMENT = 0.8
@@ -60,8 +62,11 @@ def _hash_of(word: str) -> np.uint64:
     return span_hashes(data, np.array([0]), np.array([len(data)]))[0]
 
 
-def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words, the hash of each as written in lower case, and its template code (equal to the hash unless it is a slot)."""
+def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, the hash of each as written in lower case, and its template code (equal to the hash unless it is a slot) in two readings.
+
+    The second takes every capitalised first word of a sentence for a name.
+    """
     data, size = part.data, len(part.data)
     digit = _DIGIT[data]
     inside = _WORD[data]
@@ -76,7 +81,7 @@ def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
     found = Words(starts, ends, np.searchsorted(starts, part.bounds))
     hashes = span_hashes(ASCII_LOWER[data], starts, ends)
     if not len(starts):
-        return found, hashes, hashes
+        return found, hashes, hashes, hashes
     letters = np.concatenate(([0], np.cumsum(inside & ~digit & ~_POINT[data])))
     number = letters[ends] == letters[starts]
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
@@ -84,47 +89,50 @@ def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray]:
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     first = found.bounds[:-1]
     opens[first[first < len(starts)]] = True
-    name = _UPPER[data[starts]] & ~_UPPER[data[np.minimum(starts + 1, size - 1)]] & (ends - starts > 1) & ~opens
+    capital = _UPPER[data[starts]] & ~_UPPER[data[np.minimum(starts + 1, size - 1)]] & (ends - starts > 1)
+    own = hashes ^ mix(found.rows.astype(np.uint64))
+    name = capital & (~opens | np.isin(own, own[capital & ~opens]))
     unit = np.isin(hashes, np.array([_hash_of(x) for x in UNITS]))
     unit[1:] &= number[:-1]
     unit[0] = False
-    return found, hashes, np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, hashes)))
+    return found, hashes, *(np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(x, _NAME, hashes))) for x in (name, capital))
 
 
-def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]]:
-    """Per run of texts: row, place in the text, hash and slot values of its windows; with ``bits``, of those in the table.
+def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[list[int]]]]:
+    """Per reading and run of texts: row, place in the text, hash and slot values of its windows; with ``bits``, of those in the table.
 
     The last bit of a hash is 1 for a window as written, which has no slots, and 0 for a template.
     """
     for part in text_slices(texts):
-        found, hashes, codes = template_words(part)
-        grams, bounds = shingles(codes, found.bounds, WINDOW_WORDS)
-        slot = np.concatenate(([0], np.cumsum(codes != hashes)))
+        found, hashes, *readings = template_words(part)
+        as_is, bounds = shingles(hashes, found.bounds, WINDOW_WORDS)
         rows = np.repeat(np.arange(part.rows), np.diff(bounds))
-        place = np.arange(len(grams)) - bounds[:-1][rows]
+        place = np.arange(len(as_is)) - bounds[:-1][rows]
         first = found.bounds[:-1][rows] + place
         last = np.minimum(first + WINDOW_WORDS, found.bounds[1:][rows])
-        written = last - first - (slot[last] - slot[first]) < LEAST_LITERALS
-        grams = np.where(written, shingles(hashes, found.bounds, WINDOW_WORDS)[0] | np.uint64(1), grams & ~np.uint64(1))
-        use = np.arange(len(grams)) if bits is None else np.flatnonzero(may_have(bits, grams))
-        values = [[int(hashes[k]) - (1 << 63) for k in range(a, b) if codes[k] != hashes[k]] if slot[b] > slot[a] and not as_is else []
-                  for a, b, as_is in zip(first[use], last[use], written[use])]
-        yield part.first + rows[use], place[use], grams[use], values
+        for reading, codes in enumerate(readings):
+            slot = np.concatenate(([0], np.cumsum(codes != hashes)))
+            written = last - first - (slot[last] - slot[first]) < LEAST_LITERALS
+            grams = np.where(written, as_is | np.uint64(1), shingles(codes, found.bounds, WINDOW_WORDS)[0] & ~np.uint64(1))
+            use = np.arange(len(grams)) if bits is None else np.flatnonzero(may_have(bits, grams))
+            values = [[int(hashes[k]) - (1 << 63) for k in range(a, b) if codes[k] != hashes[k]] if slot[b] > slot[a] and not plain else []
+                      for a, b, plain in zip(first[use], last[use], written[use])]
+            yield reading, part.first + rows[use], place[use], grams[use], values
 
 
 def _window_rows(bits_of=lambda: None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, place, grams, values in _windows(batch.column(1), bits_of()):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(place), pa.array(grams.view(np.int64)), pa.array(values, pa.list_(pa.int64()))],
-                                                 ["id", "place", "window", "slots"])
+            for reading, rows, place, grams, values in _windows(batch.column(1), bits_of()):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.full(len(rows), reading, np.int32)), pa.array(place), pa.array(grams.view(np.int64)),
+                                                  pa.array(values, pa.list_(pa.int64()))], ["id", "reading", "place", "window", "slots"])
     return find
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` for every document that holds a benchmark item.
 
-    ``share`` is the part of the item's windows that the document has with
+    ``share`` is the part of the item's windows that the document has, in one reading, with
     consistent slots, ``containment`` at least: of its template windows or of all
     its windows, whichever is more. Null and empty texts match
     nothing; an item of fewer than five words only matches a text of just these
@@ -133,24 +141,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, containment: float
     """
     spark = docs.sparkSession
     items = (benchmark.select(F.col("item_id").alias("id"), "text").dropna(subset=["id"]))
-    own = (items.mapInArrow(_window_rows(), f"id {dict(items.dtypes)['id']}, place long, window long, slots array<long>")
-           .select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
+    own = (items.mapInArrow(_window_rows(), f"id {dict(items.dtypes)['id']}, reading int, place long, window long, slots array<long>")
+           .select(F.col("id").alias("item_id"), "reading", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
     template = lambda window: window.bitwiseAND(F.lit(1)) == 0
-    total = (own.select("item_id", "window").distinct().groupBy("item_id")
+    total = (own.select("item_id", "reading", "window").distinct().groupBy("item_id", "reading")
              .agg(F.count("*").alias("n_windows"), F.count_if(template(F.col("window"))).alias("n_templates")))
 
     shared = spark.sparkContext.broadcast(bit_table(own.select("window")))
 
     rows = docs.select(F.col("doc_id").alias("id"), "text").dropna(subset=["id"])
-    seen = rows.mapInArrow(_window_rows(lambda: shared.value), f"id {dict(rows.dtypes)['id']}, place long, window long, slots array<long>")
+    seen = rows.mapInArrow(_window_rows(lambda: shared.value), f"id {dict(rows.dtypes)['id']}, reading int, place long, window long, slots array<long>")
     pairs = F.transform(F.arrays_zip("item_slots", "slots"), lambda x: F.struct(x["item_slots"].alias("item"), x["slots"].alias("doc")))
-    aligned = (seen.join(own, "window").groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+    aligned = (seen.join(own, ["window", "reading"]).groupBy("id", "item_id", "reading", (F.col("place") - F.col("item_place")).alias("shift"))
                .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
     consistent = (distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs"))
-    return (aligned.filter(consistent).groupBy("id", "item_id")
+    return (aligned.filter(consistent).groupBy("id", "item_id", "reading")
             .agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("held"))
-            .join(total, "item_id")
+            .join(total, ["item_id", "reading"])
             .withColumn("share", F.greatest(F.size("held") / F.col("n_windows"), F.try_divide(F.size(F.filter("held", template)), F.col("n_templates"))))
-            .filter(F.col("share") >= containment)
-            .select(F.col("id").alias("doc_id"), "item_id", "share"))
+            .groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max("share").alias("share"))
+            .filter(F.col("share") >= containment))

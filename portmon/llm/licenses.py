@@ -10,7 +10,8 @@ if the text around it holds at least 0.8 of the template's shingles.
 
 Whole licence texts are cut into overlapping passages, each a template, so quoted
 parts are found too. Short notices are worded in many ways: there the name of a
-licence shortly after "under" is enough. Licences share much of their wording, so
+licence is enough where words such as "under", "license" or "licensed" lead to it.
+Names that are also common words or institutions need a verb of licensing, too. Licences share much of their wording, so
 one whose finds all lie within the larger finds of another is left out.
 
 Templates are a parameter of the program, not data: they go along with the code,
@@ -36,7 +37,11 @@ BANDS, BAND_ROWS = 4, 2
 SIZES = (1, 2, 4, 8, 16, 32)
 #: Shingles of a passage of a whole licence text; the next one starts halfway.
 PASSAGE = 32
-#: A licence's name may begin so many words after "under".
+#: What leads to a licence's name, words that may stand between, and verbs that tell a licence from another "under".
+LEAD_INS = "under license licence licensed identifier"
+BETWEEN = "the a an terms conditions and of is same standard permissive new modified simplified"
+VERBS = "licensed released distributed available published provided shared"
+#: So many words may stand between.
 NAME_WITHIN = 6
 
 #: Opening words of widely used licences and notices.
@@ -61,9 +66,15 @@ NAMES = [
     ("Apache-2.0", "Apache License Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"), ("MPL-2.0", "MPL 2.0"),
     ("GPL", "GNU General Public License"), ("GPL-3.0", "GNU General Public License version 3"), ("GPL-2.0", "GNU General Public License version 2"),
-    ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License"),
-    ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("GPL", "GNU GPL"), ("GPL-3.0", "GNU GPL version 3"), ("GPL-3.0", "GNU GPL v3"), ("GPL-3.0", "GPLv3"), ("GPL-3.0", "GPL v3"), ("GPL-3.0", "GPL 3.0"),
+    ("GPL-2.0", "GNU GPL version 2"), ("GPL-2.0", "GNU GPL v2"), ("GPL-2.0", "GPLv2"), ("GPL-2.0", "GPL v2"), ("GPL-2.0", "GPL 2.0"),
+    ("LGPL", "GNU Lesser General Public License"), ("LGPL-2.1", "LGPL 2.1"), ("LGPL-3.0", "LGPL 3.0"), ("LGPL-3.0", "LGPLv3"),
+    ("AGPL", "GNU Affero General Public License"), ("AGPL", "AGPL 3.0"), ("AGPL", "AGPLv3"),
+    ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"), ("CC0-1.0", "CC0 1.0"),
 ]
+#: Names that mean other things without a verb of licensing, and titles that need nothing to lead to them.
+SHORT_NAMES = [("MIT", "MIT"), ("ISC", "ISC"), ("BSD", "BSD")]
+TITLES = [("MIT", "The MIT License MIT"), ("ISC", "ISC License ISC"), ("BSD", "BSD 3-Clause License"), ("BSD", "BSD 2-Clause License")]
 
 
 def license_texts() -> dict[str, str]:
@@ -75,7 +86,7 @@ def license_texts() -> dict[str, str]:
 def _shingled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per run of texts: its first row, shingles and their bounds, word hashes and their bounds."""
     for part in text_slices(texts, 1 << 20):
-        found, hashes, _ = template_words(part)
+        found, hashes, *_ = template_words(part)
         yield part.first, *shingles(hashes, found.bounds, SHINGLE_WORDS), hashes, found.bounds
 
 
@@ -90,21 +101,47 @@ def _passages(templates: Mapping[str, str], texts: Mapping[str, str]) -> list[tu
     return out
 
 
-def _named(hashes: np.ndarray, bounds: np.ndarray, names: list[tuple[str, np.ndarray]], under: np.uint64) -> Iterator[tuple[int, str, int, int]]:
-    """Row, licence, and first and last word (within the text) of every name that follows "under"."""
-    places = np.flatnonzero(hashes == under)
-    if not len(places):
-        return
-    near = np.unique((places[:, None] + np.arange(1, NAME_WITHIN + 1)).ravel())
-    for name, words in names:
-        at = near[near + len(words) <= len(hashes)]
-        for k, word in enumerate(words):
-            at = at[hashes[at + k] == word]
-        for first in at.tolist():
-            begin = int(places[np.searchsorted(places, first) - 1])
-            row = int(np.searchsorted(bounds, begin, side="right")) - 1
-            if first + len(words) <= bounds[row + 1]:
-                yield row, name, begin - int(bounds[row]), first + len(words) - int(bounds[row])
+def _word_hashes(text: str) -> np.ndarray:
+    return next(_shingled(pa.array([text])))[3]
+
+
+class _Names:
+    """Finds licences by name."""
+
+    def __init__(self) -> None:
+        self.names = [(name, _word_hashes(text), kind) for kind, names in enumerate((NAMES, SHORT_NAMES, TITLES)) for name, text in names]
+        self.lead_ins, self.between, self.verbs = map(_word_hashes, (LEAD_INS, BETWEEN, VERBS))
+        self.under, self.licensed = _word_hashes("under licensed")
+
+    def find(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, int, int]]:
+        """Row, licence, and first and last word (within the text) of every notice."""
+        padded = np.concatenate((np.zeros(1, dtype=np.uint64), hashes, np.zeros(8, dtype=np.uint64)))
+        leads = np.isin(padded, np.concatenate((self.lead_ins, self.between)))
+        for name, words, kind in self.names:
+            at = np.flatnonzero(hashes == words[0])
+            for k, word in enumerate(words[1:], 2):
+                at = at[padded[at + k] == word]
+            if kind < 2:
+                at = at[leads[at] | (padded[at + len(words) + 1] == self.licensed)]
+            for first in at.tolist():
+                row = int(np.searchsorted(bounds, first, side="right")) - 1
+                low, end = int(bounds[row]), first + len(words)
+                begin = first if kind == 2 else self._lead_in(hashes, low, first, end, int(bounds[row + 1]), kind == 1)
+                if end <= bounds[row + 1] and begin is not None:
+                    yield row, name, begin - low, end - low
+
+    def _lead_in(self, hashes: np.ndarray, low: int, first: int, end: int, high: int, short: bool) -> int | None:
+        """Where the notice begins that holds the name at ``first``; None if nothing tells that it is one."""
+        if end < high and hashes[end] == self.licensed:
+            return first
+        at = first - 1
+        while at >= low and first - at <= NAME_WITHIN and hashes[at] in self.between:
+            at -= 1
+        if at < low or hashes[at] not in self.lead_ins:
+            return None
+        if short and hashes[at] == self.under and (at == low or hashes[at - 1] not in self.verbs):
+            return None
+        return at
 
 
 def _window_bands(grams: np.ndarray) -> dict[int, np.ndarray]:
@@ -145,8 +182,7 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cont
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = _passages(templates, texts)
         index = _index(passages)
-        words = lambda text: next(_shingled(pa.array([text])))[3]
-        names, under = [(name, words(text)) for name, text in NAMES], words("under")[0]
+        names = _Names()
         for batch in batches:
             # By row and passage: share, first word, and the words at which shared shingles start.
             found: dict[tuple[int, int], tuple[float, int, set[int]]] = {}
@@ -175,7 +211,7 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cont
                             if share >= containment and share > before:
                                 places = np.flatnonzero(np.isin(grams[begin:end], own)) + begin - int(bounds[row])
                                 found[key] = (share, at - int(bounds[row]), set(places.tolist()))
-                for row, name, begin, end in _named(hashes, word_bounds, names, under):
+                for row, name, begin, end in names.find(hashes, word_bounds):
                     add(first + row, name, 1.0, begin, set(range(begin, end)))
             for (row, number), (share, word, places) in found.items():
                 add(row, passages[number][0], share, word, places)

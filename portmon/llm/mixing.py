@@ -85,21 +85,24 @@ def _hypergeometric(drawn: Column, good: Column, rest: Column, uniform: Column)
     mode = F.least(F.greatest(F.floor((drawn + 1.0) * (good + 1.0) / (total + 2.0)).cast("long"), low), high)
     spread = (9 * F.sqrt(drawn * (good / total) * (rest / total) * (total - drawn) / F.greatest(total - 1, F.lit(1))) + 9).cast("long")
 
-    def grow(steps: Column, ratio) -> Column:
-        """Running products of ``ratio``, starting from the mode's weight of 1."""
-        return F.aggregate(steps, F.array(F.lit(1.0)), lambda all_, x: F.concat(all_, F.array(F.element_at(all_, -1) * ratio(x.cast("double")))))
-
     def pick(span: Column) -> Column:
         first, mode, last = span["first"], span["mode"], span["last"]
-        none = F.array().cast("array<bigint>")
-        up = grow(F.when(last > mode, F.sequence(mode + 1, last)).otherwise(none),
-                  lambda k: (good - k + 1) * (drawn - k + 1) / (k * (rest - drawn + k)))
-        down = grow(F.when(first < mode, F.sequence(mode - 1, first, F.lit(-1).cast("long"))).otherwise(none),
-                    lambda k: (k + 1) * (rest - drawn + k + 1) / ((good - k) * (drawn - k)))
-        chances = F.concat(F.reverse(F.slice(down, 2, F.greatest(F.size(down) - 1, F.lit(1)))), up)
-        return _let(chances, lambda all_: _let(uniform * F.aggregate(all_, F.lit(0.0), lambda x, y: x + y), lambda aim: F.least(last, first + F.aggregate(
-            all_, F.struct(F.lit(0.0).alias("sum"), F.lit(0).cast("long").alias("n")), lambda x, y: F.struct(
-                (x["sum"] + y).alias("sum"), (x["n"] + F.when(x["sum"] + y < aim, 1).otherwise(0)).cast("long").alias("n")))["n"])))
+        outwards = F.concat(F.sequence(mode, last), F.when(first < mode, F.sequence(mode - 1, first, F.lit(-1).cast("long"))).otherwise(F.array().cast("array<bigint>")))
+
+        def ratio(value: Column) -> Column:
+            """The value's chance over that of its neighbour towards the mode."""
+            k = value.cast("double")
+            return (F.when(value > mode, (good - k + 1) * (drawn - k + 1) / (k * (rest - drawn + k)))
+                    .when(value < mode, (k + 1) * (rest - drawn + k + 1) / ((good - k) * (drawn - k))).otherwise(1.0))
+
+        def walk(aim: Column) -> Column:
+            """Adds up chances from the mode's, taken as 1, outwards; ``at`` is the value at which the sum reaches ``aim``."""
+            def step(state: Column, value: Column) -> Column:
+                return _let(F.when(value == mode - 1, 1.0).otherwise(state["chance"]) * ratio(value), lambda chance: F.struct(
+                    chance.alias("chance"), (state["sum"] + chance).alias("sum"), F.when(state["sum"] < aim, value).otherwise(state["at"]).alias("at")))
+            return F.aggregate(outwards, F.struct(F.lit(1.0).alias("chance"), F.lit(0.0).alias("sum"), mode.alias("at")), step)
+
+        return _let(uniform * walk(F.lit(0.0))["sum"], lambda aim: walk(aim)["at"])
 
     span = F.struct(F.greatest(low, mode - spread).alias("first"), mode.alias("mode"), F.least(high, mode + spread).alias("last"))
     return F.when(total == 0, F.lit(0).cast("long")).otherwise(_let(span, pick))
@@ -175,8 +178,8 @@ def _sizes(docs: DataFrame) -> DataFrame:
 
 
 def _ordered(docs: DataFrame) -> DataFrame:
-    # A key that is never null lets sources be joined by plain equality.
-    return docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), "text", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "source").alias("order"))
+    # A key that is never null lets sources be joined by plain equality. The order follows the text, too, as ids may be missing.
+    return docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), "text", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "source", "text").alias("order"))
 
 
 def _pieces(placed: DataFrame, sizes: DataFrame, weights: tuple[float, ...], total_share: float, shards: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -87,6 +88,21 @@ def test_benchmark_items_are_found_with_other_numbers(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, benchmark).count() == 0
 
 
+def test_changed_questions_are_found(spark):
+    forms = ["{a} has {n} apples. {b} gives {a} {m} more apples. How many apples does {a} have now?",
+             "{a} walks {n} km to the station. Then {b} drives {m} km further. How far did they travel together that day?",
+             "A shop sells {n} pens and {m} books. {a} buys all of them for the school. What does {b} have to pay in the end?",
+             "On Monday {a} read {n} pages of the long novel. {b} read {m} pages. Who of them was the faster reader, and by how much?"]
+    names = ["Maria", "Peter", "Anna", "Oscar", "Ingrid", "Tom", "Lucia", "Hugo", "Vera", "Emil"]
+    draw = lambda: dict(zip("abnm", [*RNG.choice(names, 2, replace=False), *RNG.choice(np.arange(2, 99), 2, replace=False)]))
+    benchmark = spark.createDataFrame([(i, form.format(**draw())) for i, form in enumerate(forms)], "item_id long, text string")
+    changed = [(i, f"{sentence(40)}. {forms[i % 4].format(**draw())} {sentence(40)}") for i in range(80)]
+    clean = [(1000 + i, f"{names[i % 10]} has {i} {sentence(6)}. How many {sentence(8)} does {names[i % 7]} have now?") for i in range(40)]
+    docs = spark.createDataFrame(changed + clean, "doc_id long, text string")
+    found = {(x["doc_id"], x["item_id"]) for x in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found <= {(i, i % 4) for i in range(80)} and len(found) >= 0.9 * 80
+
+
 def test_benchmark_items_of_numbers_and_names_are_found_as_written(spark):
     items = ["Compute 12 * 7 - 5 + 3", "2 3 5 7 11 13 17 19", "Alice Bob Carol Dave Erin Frank Grace", "Anna counts 4 8 15 16 23 42 64 99"]
     other = ["Compute 14 * 6 - 5 + 3", "2 4 6 8 10 12 14 16", "Alice Carol Bob Erin Dave Grace Frank", "then Anna counts 8 4 15 23 16 42 99 64"]
@@ -123,6 +139,26 @@ def test_mix_meets_targets_and_repeats_itself(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_without_ids_repeats_itself(spark):
+    rows = spark.createDataFrame([(None, sentence(20 + i % 50), None, "ab"[i % 3 > 0], 0, None) for i in range(300)], SCHEMA)
+    pieces = lambda table: sorted((x["shard"], x["position"], x["text"]) for x in mixing.mixed_shards(table).collect())
+    assert pieces(rows.repartition(7, "text")) == pieces(rows.repartition(2))
+
+
+def test_quotas_of_very_many_blocks(spark):
+    blocks = spark.createDataFrame([("a", 5_000_000_000), ("b", 3_000_000_000), (None, 7)], "source string, n long")
+    found = {x["source"]: np.diff(x["bounds"]) for x in mixing.shard_quotas(blocks, 8).collect()}
+    assert {k: int(v.sum()) for k, v in found.items()} == {"a": 5_000_000_000, "b": 3_000_000_000, None: 7}
+    assert np.ptp(sum(found.values())) <= 1 and 1 < np.std(found["a"]) < 100_000
+
+
+def test_draws_follow_the_hypergeometric_distribution(spark):
+    drawn = spark.range(20_000).select(mixing._hypergeometric(F.lit(6), F.lit(5), F.lit(7), F.rand(3)).alias("k")).groupBy("k").count().collect()
+    for x in drawn:
+        chance = math.comb(5, x["k"]) * math.comb(7, 6 - x["k"]) / math.comb(12, 6)
+        assert abs(x["count"] / 20_000 - chance) < 4 * math.sqrt(chance / 20_000) + 1e-4
+
+
 @pytest.mark.parametrize("group_rows", [0, 100_000])
 def test_repeats_against_every_window(docs, group_rows):
     rows = [(x["doc_id"], (x["text"] or "").encode()) for x in docs.collect()]
@@ -206,3 +242,15 @@ def test_quoted_edited_and_reworded_licences(spark):
     rows = [(i, f"{BASE}. {text}. {BASE}", None, None, 0, None) for i, (_, text) in enumerate(cases)]
     found = licenses.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((x["doc_id"], x["license"]) for x in found) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
+def test_common_notices_by_name(spark):
+    cases = {"SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "Licensed under the GPLv3": "GPL-3.0", "This project is MIT licensed": "MIT", "The MIT License (MIT)": "MIT",
+             "licensed under the terms of the GNU GPL version 2": "GPL-2.0", "License: CC BY-SA 4.0": "CC-BY-SA-4.0", "License: MIT": "MIT", "Released under MIT.": "MIT",
+             "distributed under the BSD 3-Clause License": "BSD", "SPDX-License-Identifier: GPL-2.0": "GPL-2.0", "This file is available under the Mozilla Public License 2.0": "MPL-2.0"}
+    other = ["we moved under the old MIT License plate", "she studied under MIT professors", "er kommt mit der Bahn", "a license to fish", "the BSD and ISC offices are closed"]
+    rows = spark.createDataFrame([(i, f"{BASE}. {text}. {BASE}") for i, text in enumerate([*cases, *other])], "doc_id long, text string")
+    found = {}
+    for x in licenses.find_notices(rows.union(rows.limit(0)).union(spark.createDataFrame([(99, None)], rows.schema))).collect():
+        found.setdefault(x["doc_id"], set()).add(x["license"])
+    assert found == {i: {name} for i, name in enumerate(cases.values())}
