@@ -3,9 +3,8 @@
 A benchmark question leaks even when its numbers, names or units were changed.
 Both sides are therefore turned into templates: numbers, names (capitalised
 words inside a sentence) and units after a number become typed placeholders,
-other words are lower-cased, punctuation goes. A sentence's first word is a name if
-the text has it as one elsewhere; otherwise nothing tells, and both readings are
-compared, each with its like. Windows of five template words
+other words are lower-cased, punctuation goes. Nothing tells whether a sentence's
+first word is a name, so both readings are compared, each with its like. Windows of five template words
 are hash-joined, and the values behind the placeholders are then compared: along
 one alignment of document and item, equal item values must stand for equal
 document values and different for different ones.
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portmon.llm.bit_filter import bit_table, may_have
-from portmon.llm.text import ASCII_LOWER, TextSlice, Words, mix, shingles, span_hashes, text_slices
+from portmon.llm.text import ASCII_LOWER, TextSlice, Words, shingles, span_hashes, text_slices
 
 WINDOW_WORDS = 5
 CONTAINMENT = 0.8
@@ -90,12 +89,10 @@ def template_words(part: TextSlice) -> tuple[Words, np.ndarray, np.ndarray, np.n
     first = found.bounds[:-1]
     opens[first[first < len(starts)]] = True
     capital = _UPPER[data[starts]] & ~_UPPER[data[np.minimum(starts + 1, size - 1)]] & (ends - starts > 1)
-    own = hashes ^ mix(found.rows.astype(np.uint64))
-    name = capital & (~opens | np.isin(own, own[capital & ~opens]))
     unit = np.isin(hashes, np.array([_hash_of(x) for x in UNITS]))
     unit[1:] &= number[:-1]
     unit[0] = False
-    return found, hashes, *(np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(x, _NAME, hashes))) for x in (name, capital))
+    return found, hashes, *(np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(x, _NAME, hashes))) for x in (capital & ~opens, capital))
 
 
 def _windows(texts: pa.Array, bits: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[list[int]]]]:

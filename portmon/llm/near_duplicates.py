@@ -24,9 +24,9 @@ The plan stays linear in the documents:
 Buckets over ``BUCKET_ROWS`` members are dealt anew into several by hash. Each
 part also gets the bucket's most central members, those that meet most others
 over all bands: around them the copies of one original gather. Most members are
-linked that way. In every divided bucket, those outside its largest class so far are
-then compared with all members, block by block, so no two classes of a bucket stay
-apart for having been dealt to different parts.
+linked that way. In every bucket that still has several classes, members outside the
+largest are then compared with all members, block by block, so no two classes of a
+bucket stay apart for a link that the trees left out.
 """
 
 from __future__ import annotations
@@ -182,28 +182,29 @@ def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, ids[k])), pa.array(np.maximum(near, ids[k]))], ["a", "b"])
 
 
-def _links_across_parts(large: DataFrame, distinct: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate links between the classes that meet in a divided bucket.
+def _links_across_classes(met: DataFrame, distinct: DataFrame, classes: DataFrame) -> DataFrame:
+    """Candidate links between the classes that meet in a bucket.
 
-    ``large`` has the members of these buckets. Of two members in different classes,
-    one at least is outside the bucket's largest class: it meets all members.
+    ``met`` has the members of all buckets. The trees keep a few links only, so two
+    classes may still hold similar texts. Of two members in different classes, one
+    at least is outside the bucket's largest class: it meets all members.
     """
     bucket = ["band", "value"]
-    named = (large.select("content", *bucket).join(classes, F.col("content") == F.col("node"), "left")
+    named = (met.join(classes, F.col("content") == F.col("node"), "left")
              .select("content", *bucket, F.coalesce("component", "content").alias("component")))
-    named = materialise(named, "divided-buckets")
+    named = materialise(named, "buckets-by-class")
     counts = named.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
     sizes = (counts.groupBy(bucket).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
              .filter("all > most")
              .select(*bucket, "largest", F.ceil(F.col("all") / BUCKET_ROWS).cast("int").alias("parts"),
                      F.ceil((F.col("all") - F.col("most")) / BUCKET_ROWS).cast("int").alias("rest_parts")))
-    met = named.join(sizes, bucket)
+    open_ = named.join(sizes, bucket)
     dealt = lambda parts: F.pmod(F.xxhash64("content", "band"), F.col(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     columns = ["content", *bucket, "component", "part", "rest_part", "rest"]
-    rest = (met.filter("component <> largest").withColumn("rest_part", dealt("rest_parts")).withColumn("part", every("parts"))
+    rest = (open_.filter("component <> largest").withColumn("rest_part", dealt("rest_parts")).withColumn("part", every("parts"))
             .withColumn("rest", F.lit(True)))
-    members = met.withColumn("part", dealt("parts")).withColumn("rest_part", every("rest_parts")).withColumn("rest", F.lit(False))
+    members = open_.withColumn("part", dealt("parts")).withColumn("rest_part", every("rest_parts")).withColumn("rest", F.lit(False))
     blocks = (rest.select(columns).union(members.select(columns)).join(distinct.select("content", "short"), "content")
               .groupBy(*bucket, "part", "rest_part").agg(F.collect_list(F.struct("content", "short", "component", "rest")).alias("members")))
     return materialise(blocks.select("members").mapInArrow(_crossing_links, "a long, b long").distinct(), "crossing-links")
@@ -264,8 +265,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     (null where the whole class has no id).
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    described = materialise(rows.mapInArrow(_describe, "id long, n_words long, content long, bands array<long>, short binary"), "signatures")
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    described = materialise(rows.mapInArrow(_describe, f"id {dict(rows.dtypes)['id']}, n_words long, content long, bands array<long>, short binary"), "signatures")
     # One document stands for all that have the same words in the same order.
     distinct = (described.filter("n_words > 0").groupBy("content")
                 .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("short").alias("short")))
@@ -292,10 +293,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     verified = materialise(_verified(links, described, rows), "links")
     classes = component_of(verified, spark)
-    divided = materialise(shared.filter(F.col("members") > BUCKET_ROWS), "divided")
-    if not divided.isEmpty():
-        crossing = _links_across_parts(member.join(divided, ["band", "value"]), distinct, classes)
-        classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
+    crossing = _links_across_classes(met.select("content", "band", "value"), distinct, classes)
+    classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
     keyed = described.join(classes, described["content"] == classes["node"], "left").select(
         "id", F.when(F.col("n_words") > 0, F.coalesce("component", "content")).alias("key"))
     sizes = (keyed.filter("key is not null").groupBy("key").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")))

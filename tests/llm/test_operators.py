@@ -58,8 +58,14 @@ def test_near_duplicate_classes(docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
-def test_divided_buckets_against_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 2)
+def test_near_duplicates_with_text_ids(spark):
+    rows = spark.createDataFrame([("b", BASE), ("a", BASE + " tail"), ("c", sentence(90)), (None, BASE)], "doc_id string, text string")
+    assert {x["doc_id"]: x["class_id"] for x in near_duplicates.near_duplicate_classes(rows).collect()} == {"a": "a", "b": "a", "c": "c", None: "a"}
+
+
+@pytest.mark.parametrize("bucket_rows", [2, 4096])
+def test_buckets_against_all_pairs(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", bucket_rows)
     monkeypatch.setattr(near_duplicates, "CENTRAL_MEMBERS", 1)
     texts = []
     for _ in range(6):  # chains of edits: only neighbours are similar enough
