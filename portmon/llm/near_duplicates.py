@@ -24,9 +24,9 @@ The plan stays linear in the documents:
 Buckets over ``BUCKET_ROWS`` members are dealt anew into several by hash. Each
 part also gets the bucket's most central members, those that meet most others
 over all bands: around them the copies of one original gather. Most members are
-linked that way. In every bucket that still has several classes, members outside the
-largest are then compared with all members, block by block, so no two classes of a
-bucket stay apart for a link that the trees left out.
+linked that way. In every divided bucket, those outside its largest class so far are
+then compared with all members, block by block, so no two classes of a bucket stay
+apart for having been dealt to different parts.
 """
 
 from __future__ import annotations
@@ -183,10 +183,9 @@ def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _links_across_classes(met: DataFrame, distinct: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate links between the classes that meet in a bucket.
+    """Candidate links between the classes that meet in a divided bucket.
 
-    ``met`` has the members of all buckets. The trees keep a few links only, so two
-    classes may still hold similar texts. Of two members in different classes, one
+    ``met`` has the members of these buckets. Of two members in different classes, one
     at least is outside the bucket's largest class: it meets all members.
     """
     bucket = ["band", "value"]
@@ -293,8 +292,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     verified = materialise(_verified(links, described, rows), "links")
     classes = component_of(verified, spark)
-    crossing = _links_across_classes(met.select("content", "band", "value"), distinct, classes)
-    classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
+    divided = materialise(shared.filter(F.col("members") > BUCKET_ROWS), "divided")
+    if not divided.isEmpty():
+        crossing = _links_across_classes(member.join(divided, ["band", "value"]), distinct, classes)
+        classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
     keyed = described.join(classes, described["content"] == classes["node"], "left").select(
         "id", F.when(F.col("n_words") > 0, F.coalesce("component", "content")).alias("key"))
     sizes = (keyed.filter("key is not null").groupBy("key").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")))
