@@ -142,5 +142,5 @@ def oracle_queries() -> dict[str, str]:
     texts["dq_color_counts"] = color_counts_sql()
     texts["mart_loan_base"] = loan_base_sql()
     texts["mart_vintages"] = vintages_sql()
-    texts["mart_hazard"] = texts["hazard_rates_by_segment"] = hazard_sql()
+    texts["mart_hazard"] = hazard_sql()
     return texts
