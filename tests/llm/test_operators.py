@@ -117,6 +117,17 @@ def test_benchmark_items_of_numbers_and_names_are_found_as_written(spark):
     assert sorted((x["doc_id"], x["item_id"]) for x in found) == [(i, i) for i in range(len(items))]
 
 
+def test_loose_personal_data_needs_evidence(spark):
+    # Numbers made up for the test.
+    personal = ["my SSN is 123-45-6789", "social security number 321-54-9876", "call 202-555-0143 now", "bank transfer to GB82 WEST 1234 5698 7654 32"]
+    other = ["order code 123-45-6789", "build 202-555-0143 failed", "part 2123465659789240 of the list"]
+    plain = [f"write to user{i}@mail.example.com from 10.0.{i}.1" for i in range(200)]
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for model in (personal_data.train(table(plain)), personal_data.train(table(plain + personal + other))):
+        found = {x["text"]: len(x["personal"]) for x in personal_data.find_personal_data(table(personal + other), model).collect()}
+        assert found == {**dict.fromkeys(personal, 1), **dict.fromkeys(other, 0)}
+
+
 def test_personal_data_offsets_and_redaction(spark, docs, empty):
     text = "é mail a.b@c.example.com or +1 (202) 555-0143, card 4111 1111 1111 1111, host 10.0.0.256 10.0.0.1"
     rows = spark.createDataFrame([(1, text, None, None, 0, None), (2, None, None, None, 0, None)], SCHEMA)
@@ -213,6 +224,32 @@ def test_nearest_codes_against_all_pairs(spark):
         assert [x["neighbour"] for x in found if x["query"] == query] == order
 
 
+@pytest.mark.parametrize("words, spread", [(1, 3), (1, 64), (3, 6)])
+def test_nearest_wide_and_repeated_codes(words, spread):
+    centres = RNG.integers(0, 2**63, (40, words)).astype(np.uint64)
+    codes = centres[RNG.integers(0, 40, 3000)]
+    for _ in range(spread):  # most codes are a few bits from a centre
+        codes[np.arange(3000), RNG.integers(0, words, 3000)] ^= np.uint64(1) << RNG.integers(0, 64, 3000).astype(np.uint64)
+    codes[:1000] = codes[0]
+    ids = RNG.integers(0, 2500, 3000)
+    ids[:100] = 7
+    asked = np.concatenate((np.arange(5), RNG.integers(0, 3000, 30)))
+    row, distance, found = hamming.nearest(codes[asked], ids[asked], *hamming.reachable(codes, ids, 5), 5)
+    for i, at in enumerate(asked):
+        away = np.bitwise_count(codes ^ codes[at]).sum(axis=1)
+        expected = sorted((int(d), int(x)) for d, x in zip(away, ids) if x != ids[at])[:5]
+        assert list(zip(distance[row == i].tolist(), found[row == i].tolist())) == expected
+
+
+def test_sign_codes_have_all_numbers(spark):
+    vectors = [[1.0] * 64 + [-1.0] * 64 + [1.0], [-1.0] * 64 + [1.0], [], None]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<double>").withColumn("code", hamming.sign_code(F.col("vector")))
+    assert [x["code"] for x in rows.orderBy("id").collect()] == [[-1, 0, 1], [0, 1], [0], None]
+    found = hamming.nearest_codes(rows.union(rows), rows).orderBy("query", "rank").collect()
+    assert [(x["query"], x["neighbour"], x["distance"]) for x in found] == [(0, 2, 65), (0, 1, 66), (1, 2, 1), (1, 0, 66), (2, 1, 1), (2, 0, 65)]
+    assert hamming.nearest_codes(rows.limit(0), rows.limit(0)).count() == 0
+
+
 def test_quality_learns_from_different_texts_at_any_size(spark, monkeypatch):
     good = [(i, sentence(40).capitalize() + ". " + sentence(30) + ".", None, None, 0, None) for i in range(60)]
     bad = [(100 + i, " ".join(w.upper() + "!!" for w in sentence(60).split()), None, None, 0, None) for i in range(30)]
