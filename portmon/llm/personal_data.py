@@ -48,8 +48,8 @@ _LOOSE = {
     "ssn": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
 
-#: Gazetteer: top-level domains, countries that issue bank accounts, and words that announce each kind.
-DOMAINS = frozenset("com org net edu gov io co info de fr es it uk us eu ru cn jp in br".split())
+#: Gazetteer: generic top-level domains (those of countries have two letters), countries that issue bank accounts, and words that announce each kind.
+DOMAINS = frozenset("com org net edu gov mil int info biz name pro museum coop aero jobs mobi travel app dev cloud online site shop store tech xyz".split())
 IBAN_COUNTRIES = frozenset("AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LI LT LU LV MT NL NO PL PT RO SE SI SK TR".split())
 CUES = {
     "email": "mail e-mail contact write", "ip": "ip address host server client login", "card": "card visa mastercard credit pay payment",
@@ -58,6 +58,8 @@ CUES = {
 _CUE = {kind: re.compile(rf"\b(?:{'|'.join(map(re.escape, CUES[of].split()))})\b", re.I)
         for kind, of in {**{k: k for k in CUES}, "email_spelled": "email", "phone_number": "phone", "card_number": "card"}.items()}
 CONTEXT = 40
+#: Ridge penalty against single candidates, so that a rare kind is judged by its own evidence in a corpus of any size.
+PENALTY = 0.1
 
 
 def _luhn(digits: str) -> bool:
@@ -105,12 +107,12 @@ class Span:
 
 
 def _pattern_vote(kind: str, body: str) -> int:
-    """Check digits and number ranges; a spelled-out address has none."""
+    """Check digits and number ranges. A number in range proves nothing, nor does the form of a spelled-out address."""
     if kind == "iban":
         compact = body.replace(" ", "")
         return int(int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1)
     if kind == "ssn":
-        return int(body[:3] not in ("000", "666") and body[0] != "9" and body[4:6] != "00" and body[7:] != "0000")
+        return -1 if body[:3] not in ("000", "666") and body[0] != "9" and body[4:6] != "00" and body[7:] != "0000" else 0
     if kind == "card_number":
         return int(_luhn(re.sub("[^0-9]", "", body)))
     return -1 if kind in ("email_spelled", "phone_number") else 1
@@ -119,7 +121,8 @@ def _pattern_vote(kind: str, body: str) -> int:
 def _gazetteer_vote(kind: str, body: str) -> int:
     """Known domains, account countries, card issuers and networks."""
     if kind in ("email", "email_spelled"):
-        return int(re.split(r"[^A-Za-z]+", body)[-1].lower() in DOMAINS)
+        ending = re.split(r"[^A-Za-z]+", body)[-1].lower()
+        return int(len(ending) == 2 or ending in DOMAINS)
     if kind == "iban":
         return int(body[:2] in IBAN_COUNTRIES)
     if kind in ("card", "card_number"):
@@ -165,22 +168,34 @@ class SpanModel:
     bias: float
 
     def accepts(self, features: tuple[int, ...]) -> bool:
+        """Whether a loose span is rather personal than not; of kinds never met in training, only what check digits or a cue confirm."""
+        kind, pattern, _, cue, *_ = features
+        if (0, kind) not in self.weights:
+            return pattern == 2 or (cue == 1 and pattern != 1)
         return self.bias + sum(self.weights.get(x, 0.0) for x in enumerate(features)) > 0
 
 
 def fit_span_model(votes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> SpanModel:
-    """EM over vote combinations with their counts, then a logistic fit of the posteriors on the features."""
+    """EM over vote combinations with their counts, then a logistic fit of the posteriors on the features.
+
+    The classifier learns from loose spans alone, as it decides on no others:
+    the far more frequent standard forms would make it accept anything.
+    """
     if not len(counts):
         return SpanModel(np.full(3, 0.8), {}, -1.0)
     posterior, right = estimate_labels(votes, counts)
+    loose = features[:, 0] >= len(BASE_KINDS)
+    if not loose.any():
+        return SpanModel(right, {}, -1.0)
+    posterior, features, counts = posterior[loose], features[loose], counts[loose]
     names = sorted({x for row in features.tolist() for x in enumerate(row)})
     inputs = np.array([[x in enumerate(row) for x in names] for row in map(tuple, features.tolist())], dtype=float)
     inputs = np.column_stack((inputs, np.ones(len(inputs))))
-    weights, share = np.zeros(inputs.shape[1]), counts / counts.sum()
+    weights = np.zeros(inputs.shape[1])
     for _ in range(100):  # Newton steps with a ridge penalty
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (share * (chance - posterior)) + 1e-3 * weights
-        curve = (inputs * (share * chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(len(weights))
+        slope = inputs.T @ (counts * (chance - posterior)) + PENALTY * weights
+        curve = (inputs * (counts * chance * (1 - chance))[:, None]).T @ inputs + PENALTY * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-8:
