@@ -12,10 +12,11 @@ The context trie is a table of counts of all six-byte strings in the corpus.
 It is pretrained, so the code length of a byte depends on its string only:
 
 1. Texts are dealt into chunks of bounded size; each lists its different strings.
-2. Strings that end alike meet in one task, which has all counts it needs for
-   contexts of three to five bytes. Shorter contexts have at most 2**24 strings
-   whatever the corpus, and are broadcast.
-3. The log-probabilities return to the chunks, where each text adds up its own.
+2. The counts of each string are added up over the chunks.
+3. Different strings that end alike meet in one task, which has all counts it needs for
+   contexts of three to five bytes: 2**24 strings at most, however large the
+   corpus. Shorter contexts have no more strings in all, and are broadcast.
+4. The log-probabilities return to the chunks, where each text adds up its own.
 
 Word counts for the unigram baseline travel the same way. Text is shuffled once.
 """
@@ -37,6 +38,9 @@ SLICE_BYTES = 1 << 20  # small enough for a processor's cache
 TABLE_BITS = 22
 #: Strings are worked on when this many rows of complete groups have come in.
 FLUSH_ROWS = 500_000
+#: Strings are parted by three of their bytes, words above them.
+WORD_PARTS = 1 << 24
+COUNT_BITS = 40
 END = np.uint64(0)
 _SPACE = 32
 _BEFORE = b"\n" * ORDER
@@ -84,7 +88,7 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 
 def _chunk_codes(table: pa.Table) -> pa.Table:
-    """A chunk's different strings and words with their counts in training texts (0 if only others have them)."""
+    """A chunk's different strings and words. ``seen`` is the chunk's number above ``COUNT_BITS`` bits for the count in training texts (0 if only others have them)."""
     learn = table["learn"].to_numpy()
     seen: tuple[list, list] = ([], [])
     for part in text_slices(table["text"], SLICE_BYTES):
@@ -96,9 +100,10 @@ def _chunk_codes(table: pa.Table) -> pa.Table:
                 into[:] = [_counted(into)]
     (strings, string_counts), (tokens, token_counts) = map(_counted, seen)
     suffix = ((strings >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.int32)
-    part = np.concatenate((suffix, ((tokens >> np.uint64(40)) | np.uint64(1 << 24)).astype(np.int32)))
+    part = np.concatenate((suffix, ((tokens >> np.uint64(40)) | np.uint64(WORD_PARTS)).astype(np.int32)))
     codes = np.concatenate((strings, tokens))
-    return pa.table({"chunk": pa.array(np.full(len(codes), table["chunk"][0].as_py(), dtype=np.int32)), "part": part, "code": codes.view(np.int64), "n": np.concatenate((string_counts, token_counts))})
+    seen_here = np.concatenate((string_counts, token_counts)).astype(np.int64) | table["chunk"][0].as_py() << COUNT_BITS
+    return pa.table({"part": part, "code": codes.view(np.int64), "seen": seen_here})
 
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> np.ndarray:
@@ -144,32 +149,25 @@ def log_probabilities(codes: np.ndarray, counts: np.ndarray, short: tuple[np.nda
 
 
 def _values(short: Callable[[], tuple[np.ndarray, np.ndarray]]):
-    """For codes sorted by part: each chunk's rows with the string's log-probability or the word's count.
-
-    Rows of chunk -1 carry the sums for the baseline: different words and all words in training.
-    """
+    """For different codes sorted by part: the string's log-probability or the word's count."""
     def work(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        codes, counts, part = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy(), table["part"].to_numpy()
-        value, is_word = np.zeros(len(codes)), part >> 24 > 0
-        strings = _counted([(codes[~is_word], counts[~is_word])])
-        tokens = _counted([(codes[is_word], counts[is_word])])
-        if len(strings[0]):
-            value[~is_word] = _look_up((strings[0], log_probabilities(*strings, short())), codes[~is_word])
-        value[is_word] = _look_up(tokens, codes[is_word])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.append(table["chunk"].to_numpy(), [-1, -1]).astype(np.int32)), pa.array(np.append(is_word, [False, True])),
-             pa.array(np.append(codes.view(np.int64), [0, 0])), pa.array(np.append(value, [(tokens[1] > 0).sum(), tokens[1].sum()]))],
-            ["chunk", "is_word", "code", "value"])
+        codes, counts = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        value = counts.astype(float)
+        strings = np.flatnonzero(table["part"].to_numpy() < WORD_PARTS)
+        if len(strings):
+            strings = strings[np.argsort(codes[strings])]
+            value[strings] = log_probabilities(codes[strings], counts[strings], short())
+        return pa.RecordBatch.from_arrays([table["part"].combine_chunks(), table["code"].combine_chunks(), pa.array(value)], ["part", "code", "value"])
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            parts = batch.column(1).to_numpy()
+            parts = batch.column(0).to_numpy()
             cut = int(np.count_nonzero(parts != parts[-1]))
-            if rows >= FLUSH_ROWS and (cut or waiting[-1].column(1)[-1].as_py() != parts[0]):
+            if rows >= FLUSH_ROWS and (cut or waiting[-1].column(0)[-1].as_py() != parts[0]):
                 yield work([*waiting, batch.slice(0, cut)])
                 waiting, rows, batch = [], 0, batch.slice(cut)
             waiting.append(batch)
@@ -246,15 +244,17 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     short = rows.filter("learn").select("text").mapInArrow(_short_strings, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toPandas()
     shared = docs.sparkSession.sparkContext.broadcast((short["code"].to_numpy().astype(np.uint64), short["n"].to_numpy()))
 
-    codes = chunked.groupBy("chunk").applyInArrow(_chunk_codes, "chunk int, part int, code long, n long")
-    values = (codes.repartition("part").sortWithinPartitions("part")
-              .mapInArrow(_values(lambda: shared.value), "chunk int, is_word boolean, code long, value double"))
+    # All that follows reads the same columns of the same shuffle, so Spark lists the chunks' codes once.
+    codes = chunked.groupBy("chunk").applyInArrow(_chunk_codes, "part int, code long, seen long").repartition("part", "code")
+    totals = codes.groupBy("part", "code").agg(F.sum(F.col("seen").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))).alias("n"))
+    values = totals.repartition("part").sortWithinPartitions("part").mapInArrow(_values(lambda: shared.value), "part int, code long, value double")
+    known = codes.join(values, ["part", "code"], "left").select(
+        F.shiftright("seen", COUNT_BITS).cast("int").alias("chunk"), (F.col("part") >= WORD_PARTS).alias("is_word"), "code", "value")
     kind = dict(rows.dtypes)["id"]
-    scored = chunked.groupBy("chunk").cogroup(values.filter("chunk >= 0").groupBy("chunk")).applyInArrow(
+    scored = chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         _score_chunk, f"id {kind}, learn boolean, n_tokens long, n_known long, logs double, score double")
-    sums = values.filter("chunk < 0")
-    distinct = sums.agg(F.coalesce(F.sum(F.when(~F.col("is_word"), F.col("value"))), F.lit(0.0))).scalar()
-    trained = sums.agg(F.coalesce(F.sum(F.when(F.col("is_word"), F.col("value"))), F.lit(0.0))).scalar()
-    return (scored.withColumn("train_tokens", trained.cast("long")).withColumn("types", distinct)
+    learnt = F.when(F.col("part") >= WORD_PARTS, F.col("n"))
+    words = totals.agg(F.struct(F.count_if(learnt > 0).alias("types"), F.coalesce(F.sum(learnt), F.lit(0)).alias("tokens")).alias("words")).scalar()
+    return (scored.withColumn("words", words).withColumn("train_tokens", F.col("words.tokens")).withColumn("types", F.col("words.types"))
             .select(F.col("id").alias("doc_id"), "learn", "n_tokens", "n_known", "train_tokens",
                     (F.col("logs") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("types") + 1)).alias("base_score"), "score"))
