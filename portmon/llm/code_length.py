@@ -96,7 +96,7 @@ def _chunk_codes(table: pa.Table) -> pa.Table:
         for into, (codes, bounds) in zip(seen, (_strings(*stream), _tokens(*stream))):
             own = np.repeat(learn[part.first:part.first + part.rows], np.diff(bounds))
             into += [(x, n * counts) for counts, x, n in ((k, *np.unique(codes[own == bool(k)], return_counts=True)) for k in (0, 1))]
-            if sum(len(x) for x, _ in into[1:]) > FLUSH_ROWS * 8:
+            if sum(len(x) for x, _ in into[1:]) > FLUSH_ROWS * 2:
                 into[:] = [_counted(into)]
     (strings, string_counts), (tokens, token_counts) = map(_counted, seen)
     suffix = ((strings >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.int32)
