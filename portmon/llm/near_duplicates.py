@@ -18,15 +18,16 @@ The plan stays linear in the documents:
 * Documents that share a band of coordinates meet in a bucket. No pairs are
   listed: each bucket returns a spanning tree of its most similar documents (by
   agreeing coordinates) with one spare link per member, so at most two per member.
-* These links are then verified on the whole texts, and classes are the connected
-  components of the verified links.
-
-Buckets over ``BUCKET_ROWS`` members are dealt anew into several by hash. Each
-part also gets the bucket's most central members, those that meet most others
-over all bands: around them the copies of one original gather. Most members are
-linked that way. In every divided bucket, those outside its largest class so far are
-then compared with all members, block by block, so no two classes of a bucket stay
-apart for having been dealt to different parts.
+* These links are then verified on the whole texts. Most similar documents are in
+  one class by then.
+* Where members of a bucket are still in different classes, those outside its
+  largest class are compared with all members on the whole texts. So no link
+  between documents that share a bucket is lost, whatever the trees left out.
+* Classes are the connected components of the verified links.
+
+For the trees, buckets over ``BUCKET_ROWS`` members are dealt anew into several by
+hash. Each part also gets the bucket's most central members, those that meet most
+others over all bands: around them the copies of one original gather.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ BANDS, BAND_ROWS = 24, 5
 COORDINATES = BANDS * BAND_ROWS
 BUCKET_ROWS = 4096
 CENTRAL_MEMBERS = 8
+#: Whole texts are compared in blocks of about this many words a side.
+BLOCK_WORDS = 500_000
 #: Links this far under the threshold by agreeing coordinates are still verified (about 3 standard errors).
 ESTIMATE_SLACK = 0.11
 
@@ -168,45 +171,69 @@ def _tree_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of a block's ``rest`` and its other members that may be similar and are in different classes so far."""
+def _links_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares each of a block's ``rest`` with all its ``members`` on whole texts; one link for each two classes that belong together."""
     for batch in batches:
-        for members in batch.column(0):
-            members = members.values
-            ids, component = (members.field(x).to_numpy() for x in ("content", "component"))
-            rest = members.field("rest").to_numpy(zero_copy_only=False)
-            short = np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint16).reshape(len(ids), COORDINATES)
-            others, other_component, other_short = ids[~rest], component[~rest], short[~rest]
+        links: list[tuple[int, int]] = []
+        for block in batch.column(0):
+            block = block.values
+            ids, component = (block.field(x).to_numpy() for x in ("content", "component"))
+            component = component.copy()
+            rest, member = (block.field(x).to_numpy(zero_copy_only=False) for x in ("rest", "member"))
+            found = []
+            for part in text_slices(block.field("text")):
+                spans = words(part)
+                grams, bounds = shingles(span_hashes(part.data, spans.starts, spans.ends), spans.bounds, SHINGLE_WORDS)
+                found.append(_occurrences(np.repeat(np.arange(part.first, part.first + part.rows), np.diff(bounds)), grams))
+            rows, elements = (np.concatenate(x) for x in zip(*found))
+            sizes = np.bincount(rows, minlength=len(ids))
+            _, elements, owners = np.unique(elements, return_inverse=True, return_counts=True)
+            several = owners[elements] > 1
+            rows, elements = rows[several], elements[several]
+            starts = np.searchsorted(rows, np.arange(len(ids) + 1))
+            wanted = np.zeros(len(owners), dtype=bool)
             for k in np.flatnonzero(rest):
-                near = others[((other_short == short[k]).sum(axis=1) >= (SIMILARITY - ESTIMATE_SLACK) * COORDINATES) & (other_component != component[k])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(near, ids[k])), pa.array(np.maximum(near, ids[k]))], ["a", "b"])
+                own = elements[starts[k]:starts[k + 1]]
+                wanted[own] = True
+                shared = np.bincount(rows[wanted[elements]], minlength=len(ids))
+                wanted[own] = False
+                near = np.flatnonzero(member & (component != component[k]) & (shared / np.maximum(sizes + sizes[k] - shared, 1) >= SIMILARITY))
+                for other in near:
+                    if component[other] != component[k]:
+                        links.append((int(ids[k]), int(ids[other])))
+                        component[component == component[other]] = component[k]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _links_across_classes(met: DataFrame, distinct: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate links between the classes that meet in a divided bucket.
+def _links_between_classes(met: DataFrame, classes: DataFrame, described: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between the classes that meet in a bucket, so that none is lost whatever the spanning trees left out.
 
-    ``met`` has the members of these buckets. Of two members in different classes, one
-    at least is outside the bucket's largest class: it meets all members.
+    ``met`` has the members of all buckets. Of two members in different classes, one
+    at least is outside the bucket's largest class: it is compared with all members.
+    Large buckets are compared block by block.
     """
     bucket = ["band", "value"]
-    named = (met.join(classes, F.col("content") == F.col("node"), "left")
-             .select("content", *bucket, F.coalesce("component", "content").alias("component")))
-    named = materialise(named, "buckets-by-class")
-    counts = named.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-    sizes = (counts.groupBy(bucket).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
-             .filter("all > most")
-             .select(*bucket, "largest", F.ceil(F.col("all") / BUCKET_ROWS).cast("int").alias("parts"),
-                     F.ceil((F.col("all") - F.col("most")) / BUCKET_ROWS).cast("int").alias("rest_parts")))
-    open_ = named.join(sizes, bucket)
+    named = materialise(met.join(classes, F.col("content") == F.col("node"), "left")
+                        .select("content", "n_words", *bucket, F.coalesce("component", "content").alias("component")), "buckets-by-class")
+    counts = named.groupBy(*bucket, "component").agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BUCKET_ROWS, size / BLOCK_WORDS)).cast("int")
+    largest = F.max(F.struct("n", "component", "words"))
+    sizes = (counts.groupBy(bucket).agg(largest.alias("largest"), F.sum("n").alias("n"), F.sum("words").alias("words"))
+             .filter("n > largest.n")
+             .select(*bucket, F.col("largest.component").alias("largest"), blocks(F.col("n"), F.col("words")).alias("parts"),
+                     blocks(F.col("n") - F.col("largest.n"), F.col("words") - F.col("largest.words")).alias("rest_parts")))
+    open_ = named.join(sizes, bucket).withColumn("outside", F.col("component") != F.col("largest"))
     dealt = lambda parts: F.pmod(F.xxhash64("content", "band"), F.col(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    columns = ["content", *bucket, "component", "part", "rest_part", "rest"]
-    rest = (open_.filter("component <> largest").withColumn("rest_part", dealt("rest_parts")).withColumn("part", every("parts"))
-            .withColumn("rest", F.lit(True)))
-    members = open_.withColumn("part", dealt("parts")).withColumn("rest_part", every("rest_parts")).withColumn("rest", F.lit(False))
-    blocks = (rest.select(columns).union(members.select(columns)).join(distinct.select("content", "short"), "content")
-              .groupBy(*bucket, "part", "rest_part").agg(F.collect_list(F.struct("content", "short", "component", "rest")).alias("members")))
-    return materialise(blocks.select("members").mapInArrow(_crossing_links, "a long, b long").distinct(), "crossing-links")
+    place = ["content", "component", *bucket, "part", "rest_part"]
+    rest = open_.filter("outside").withColumn("rest_part", dealt("rest_parts")).withColumn("part", every("parts"))
+    members = open_.withColumn("part", dealt("parts")).withColumn("rest_part", every("rest_parts"))
+    placed = materialise(rest.select(*place, F.lit(True).alias("rest"), F.lit(False).alias("member"))
+                         .union(members.select(*place, F.lit(False), F.lit(True)))
+                         .groupBy(place).agg(F.max("rest").alias("rest"), F.max("member").alias("member")), "blocks")
+    compared = (placed.join(_texts(placed.select("content").distinct(), described, rows), "content")
+                .groupBy(*bucket, "part", "rest_part").agg(F.collect_list(F.struct("content", "component", "rest", "member", "text")).alias("block")))
+    return materialise(compared.select("block").mapInArrow(_links_in_block, "a long, b long").distinct(), "links-between-classes")
 
 
 def weighted_jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -231,11 +258,10 @@ def weighted_jaccard(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def _verified(links: DataFrame, described: DataFrame, rows: DataFrame) -> DataFrame:
-    """The links whose whole texts are similar enough; only texts of linked documents are moved."""
-    linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    chosen = described.join(linked, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
-    ids = links.sparkSession.sparkContext.broadcast(bit_table(chosen.select(F.xxhash64("chosen"))))
+def _texts(contents: DataFrame, described: DataFrame, rows: DataFrame) -> DataFrame:
+    """``content``, ``text`` of the given contents; no other texts are moved."""
+    chosen = described.join(contents, "content", "left_semi").groupBy("content").agg(F.min("id").alias("chosen"))
+    ids = rows.sparkSession.sparkContext.broadcast(bit_table(chosen.select(F.xxhash64("chosen"))))
 
     def content_of_chosen(id_hashes: pa.Array, texts: pa.Array) -> pa.Array:
         """Content of the texts whose id may be a chosen one; null for the others."""
@@ -246,8 +272,13 @@ def _verified(links: DataFrame, described: DataFrame, rows: DataFrame) -> DataFr
 
     # Not deterministic: the filter below must not run the function a second time.
     content = F.arrow_udf(content_of_chosen, "long").asNondeterministic()
-    texts = (rows.withColumn("content", content(F.xxhash64("id"), "text")).filter("content is not null")
-             .join(chosen, "content").filter(F.col("id").eqNullSafe(F.col("chosen"))).select("content", "text"))
+    return (rows.withColumn("content", content(F.xxhash64("id"), "text")).filter("content is not null")
+            .join(chosen, "content").filter(F.col("id").eqNullSafe(F.col("chosen"))).select("content", "text").dropDuplicates(["content"]))
+
+
+def _verified(links: DataFrame, described: DataFrame, rows: DataFrame) -> DataFrame:
+    """The links whose whole texts are similar enough; only texts of linked documents are moved."""
+    texts = _texts(links.select(F.explode(F.array("a", "b")).alias("content")).distinct(), described, rows)
     first, second = (texts.select(F.col("content").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     same = F.arrow_udf(weighted_jaccard, "double")
     return (links.join(first, "a").join(second, "b")
@@ -268,9 +299,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     described = materialise(rows.mapInArrow(_describe, f"id {dict(rows.dtypes)['id']}, n_words long, content long, bands array<long>, short binary"), "signatures")
     # One document stands for all that have the same words in the same order.
     distinct = (described.filter("n_words > 0").groupBy("content")
-                .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("short").alias("short")))
+                .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("short").alias("short"), F.first("n_words").alias("n_words")))
 
-    member = distinct.select("content", F.posexplode("bands").alias("band", "value"))
+    member = distinct.select("content", "n_words", F.posexplode("bands").alias("band", "value"))
     shared = member.groupBy("band", "value").agg(F.count("*").alias("members")).filter("members > 1")
     met = member.join(shared, ["band", "value"])
     central = met.groupBy("content").agg(F.sum("members").alias("central"))
@@ -292,10 +323,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     verified = materialise(_verified(links, described, rows), "links")
     classes = component_of(verified, spark)
-    divided = materialise(shared.filter(F.col("members") > BUCKET_ROWS), "divided")
-    if not divided.isEmpty():
-        crossing = _links_across_classes(member.join(divided, ["band", "value"]), distinct, classes)
-        classes = component_of(verified.union(_verified(crossing, described, rows)), spark)
+    classes = component_of(verified.union(_links_between_classes(met, classes, described, rows)), spark)
     keyed = described.join(classes, described["content"] == classes["node"], "left").select(
         "id", F.when(F.col("n_words") > 0, F.coalesce("component", "content")).alias("key"))
     sizes = (keyed.filter("key is not null").groupBy("key").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")))

@@ -63,6 +63,15 @@ def test_near_duplicates_with_text_ids(spark):
     assert {x["doc_id"]: x["class_id"] for x in near_duplicates.near_duplicate_classes(rows).collect()} == {"a": "a", "b": "a", "c": "c", None: "a"}
 
 
+def test_no_link_is_lost_to_a_low_estimate(spark):
+    """The two texts are similar enough, but only 81 of their 120 coordinates agree."""
+    words = [f"w{x}" for x in np.random.default_rng(575).integers(0, 10 ** 6, 600)]
+    texts = [" ".join(words), " ".join("new" if i % 46 == 20 else x for i, x in enumerate(words))]
+    assert near_duplicates.weighted_jaccard(*(pa.array([x]) for x in texts))[0].as_py() >= near_duplicates.SIMILARITY
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x["class_id"] for x in near_duplicates.near_duplicate_classes(rows).collect()} == {0}
+
+
 def test_divided_buckets_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 2)
     monkeypatch.setattr(near_duplicates, "CENTRAL_MEMBERS", 1)
