@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from portmon.functions import dates as dt
 from portmon.session import new_run_dir
@@ -55,13 +55,18 @@ def replace_partitions(rows: DataFrame, table: str, partition: str, emptied: Seq
     """
     spark = rows.sparkSession
     load = new_run_dir(spark, f"tables/{table}")
-    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(load)
+    rows.write.partitionBy(partition).parquet(load)
+    stored = [r[0] for r in spark.read.schema(f"{partition} string").parquet(load).distinct().collect()]
+    point_to_partitions(spark, load, stored, table, partition, emptied)
+
+
+def point_to_partitions(spark: SparkSession, load: str, stored: Sequence[str], table: str, partition: str, emptied: Sequence[str] | None) -> None:
+    """Point the catalog to the partitions ``stored`` in the folder ``load``; others in ``emptied`` (None: all) go."""
     known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    stored = {r[0] for r in spark.read.schema(f"{partition} string").parquet(load).distinct().collect()}
     for name in sorted(stored):
         change = "PARTITION ({0} = '{1}') SET LOCATION" if name in known else "ADD PARTITION ({0} = '{1}') LOCATION"
         spark.sql(f"ALTER TABLE {table} {change.format(partition, name)} '{load}/{partition}={name}'")
-    for name in sorted((known if emptied is None else known & set(emptied)) - stored):
+    for name in sorted((known if emptied is None else known & set(emptied)) - set(stored)):
         spark.sql(f"ALTER TABLE {table} DROP PARTITION ({partition} = '{name}')")
 
 
@@ -73,7 +78,7 @@ def write_panel(rows: DataFrame, table: str, months: Sequence[str] | None = ())
     """
     ensure_table(rows.sparkSession, table, schemas.PORTFOLIO, "report_part")
     part = F.when(dt.is_iso_date("report_dt"), F.col("report_dt")).otherwise(F.lit(INVALID_PARTITION))
-    replace_partitions(rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part), table, "report_part", months)
+    replace_partitions(rows.select(*schemas.PORTFOLIO.names).withColumn("report_part", part).hint("rebalance", "report_part"), table, "report_part", months)
 
 
 def read_panel(spark: SparkSession, table: str) -> DataFrame:
@@ -128,18 +133,24 @@ def month_totals(panel: DataFrame) -> DataFrame:
             .orderBy("report_dt"))
 
 
-def _rows_by_key(panel: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
-    """Panel rows, why a row cannot have a key, and the least and greatest row of each key; these differ wherever any two do."""
-    rows = classify_report_dates(panel.select(*schemas.PORTFOLIO.names))
+def _rows_by_key(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that cannot have a key, with the ``reason``, and rows with one; ``differ`` tells those that share theirs with a different row.
+
+    Rows with a key are moved once, ordered by report date and loan. Repeats go, but for rows that differ.
+    """
+    key, columns = ["report_dt", "agr_cred_id"], schemas.PORTFOLIO.names
+    rows = classify_report_dates(panel.select(*columns))
     reason = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(F.col("agr_cred_id").isNull(), "agr_cred_id_missing")
-    whole = F.struct(*schemas.PORTFOLIO.names)
-    return rows, reason, (rows.where(reason.isNull()).groupBy(F.col("report_dt").alias("_date"), F.col("agr_cred_id").alias("_loan"))
-                          .agg(F.min(whole).alias("_row"), F.max(whole).alias("_other")))
+    whole, same_key = F.struct(*columns), Window.partitionBy(*key)
+    keyed = (rows.where(reason.isNull()).select(*columns).repartitionByRange(*key)
+             .withColumns({"differ": F.min(whole).over(same_key) != F.max(whole).over(same_key), "_nth": F.row_number().over(same_key.orderBy(*key))})
+             .where("differ or _nth = 1").drop("_nth"))
+    return rows.select(*columns, reason.alias("reason")).where("reason is not null"), keyed
 
 
 def trusted_rows(panel: DataFrame) -> DataFrame:
     """Panel rows whose loan id and valid report date no different row shares, each once."""
-    return _rows_by_key(panel)[2].where(F.col("_row") == F.col("_other")).select("_row.*")
+    return _rows_by_key(panel)[1].where("not differ").drop("differ")
 
 
 def publish_clean_panel(panel: DataFrame, table: str, quarantine_path: str) -> DataFrame:
@@ -150,11 +161,15 @@ def publish_clean_panel(panel: DataFrame, table: str, quarantine_path: str) -> D
     although they share both: nothing says which of them is right. The table is
     replaced as a whole; publishing its own rows again changes nothing.
     """
-    rows, reason, per_key = _rows_by_key(panel)
-    write_panel(trusted_rows(panel), table, None)
-    unclear = per_key.where(F.col("_row") != F.col("_other")).select("_date", "_loan")
-    unclear_rows = rows.where(reason.isNull()).join(unclear, (F.col("report_dt") == F.col("_date")) & (F.col("agr_cred_id") == F.col("_loan")), "left_semi")
-    columns = schemas.PORTFOLIO.names
-    quarantine(rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns, "reason")
-               .unionByName(unclear_rows.select(*columns, F.lit("rows_differ").alias("reason"))).distinct(), quarantine_path)
-    return read_panel(panel.sparkSession, table)
+    spark, columns = panel.sparkSession, schemas.PORTFOLIO.names
+    unusable, keyed = _rows_by_key(panel)
+    ensure_table(spark, table, schemas.PORTFOLIO, "report_part")
+    # One pass writes both kinds of rows; the table gets the folders of the trusted ones.
+    load = new_run_dir(spark, f"tables/{table}")
+    keyed.withColumn("report_part", F.col("report_dt")).write.partitionBy("differ", "report_part").parquet(load)
+    stored = spark.read.schema(StructType([*schemas.PORTFOLIO, StructField("differ", BooleanType()), StructField("report_part", StringType())])).parquet(load)
+    months = [r[0] for r in stored.where("not differ").select("report_part").distinct().collect()]
+    point_to_partitions(spark, f"{load}/differ=false", months, table, "report_part", None)
+    unclear = stored.where("differ").select(*columns, F.lit("rows_differ").alias("reason"))
+    quarantine(unusable.unionByName(unclear).distinct(), quarantine_path)
+    return read_panel(spark, table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -139,6 +140,15 @@ def test_clean_panel_is_stable_and_complete(spark, odd):
     assert _rows(panel_store.publish_clean_panel(panel_store.read_panel(spark, table), table, quarantine)) == clean
 
 
+def _moves(rows):
+    """The steps of the plan that move rows between tasks."""
+    return re.findall(r"Exchange (\w+)\(.*?, (\w+), \[plan_id", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_clean_panel_moves_its_rows_once(spark, odd):
+    assert _moves(panel_store.trusted_rows(load_inputs(spark, odd).portfolio)) == [("rangepartitioning", "REPARTITION_BY_COL")]
+
+
 def test_panel_as_it_stood(spark, odd):
     inputs, table = load_inputs(spark, odd), _table()
     builds = {date(2024, 10, 11): inputs.portfolio_prev, date(2025, 1, 14): inputs.portfolio}
