@@ -23,6 +23,8 @@ from portmon.session import materialise
 
 BUCKETS = ("0", "1-30", "31-60", "61-90", "91+")
 STATES = BUCKETS + ("exit",)
+#: Rows of both builds that one task compares.
+DIFF_ROWS = 250_000
 
 
 def dated_loan_rows(portfolio: DataFrame) -> DataFrame:
@@ -63,9 +65,10 @@ def build_row_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
 
     def tuples(df: DataFrame, cur: int) -> DataFrame:
         return (df.where(F.col("report_dt").isNotNull() & F.col("agr_cred_id").isNotNull())
-                .select(*key, *tuple_cols).distinct()
-                .withColumn("_cur", F.lit(cur)).withColumn("_prev", F.lit(1 - cur)))
-    both = (tuples(current, 1).unionByName(tuples(previous, 0))
+                .select(*key, *tuple_cols, F.lit(cur).alias("_cur"), F.lit(1 - cur).alias("_prev")))
+    # These narrow rows compress so well that tasks sized by bytes would hold millions of them.
+    parts = math.ceil((current.count() + previous.count()) / DIFF_ROWS) or 1
+    both = (tuples(current, 1).unionByName(tuples(previous, 0)).repartition(parts, *key)
             .groupBy(*key, *tuple_cols)
             .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev")))
     per_key = both.groupBy(*key).agg(F.sum("_cur").alias("n_cur"), F.sum("_prev").alias("n_prev"),

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portmon import queries
+from portmon.plans import analytics
 from portmon.plans import portfolio as marts
 from portmon.plans import registry
 from portmon.plans.revisions import revision_history
@@ -149,6 +150,16 @@ def test_clean_panel_moves_its_rows_once(spark, odd):
     assert _moves(panel_store.trusted_rows(load_inputs(spark, odd).portfolio)) == [("rangepartitioning", "REPARTITION_BY_COL")]
 
 
+def test_build_difference_bounds_the_rows_of_a_task(spark, odd, monkeypatch):
+    inputs = load_inputs(spark, odd)
+    whole = _rows(analytics.build_row_diff(inputs.portfolio, inputs.portfolio_prev))
+    monkeypatch.setattr(analytics, "DIFF_ROWS", 100, raising=False)
+    divided = analytics.build_row_diff(inputs.portfolio, inputs.portfolio_prev)
+    parts = -(-(inputs.portfolio.count() + inputs.portfolio_prev.count()) // 100)
+    assert f"hashpartitioning(report_dt, agr_cred_id, {parts})" in re.sub(r"#\d+L?", "", divided._jdf.queryExecution().executedPlan().toString())
+    assert _rows(divided) == whole
+
+
 def test_panel_as_it_stood(spark, odd):
     inputs, table = load_inputs(spark, odd), _table()
     builds = {date(2024, 10, 11): inputs.portfolio_prev, date(2025, 1, 14): inputs.portfolio}
