@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from portmon.sources import schemas
 from portmon.sources.panel_store import ensure_table, replace_partitions
@@ -21,6 +21,8 @@ from portmon.sources.panel_store import ensure_table, replace_partitions
 #: The build's own name does not make a row a new version.
 COLUMNS = [x for x in schemas.PORTFOLIO.names if x != "TABLE_SIGNATURE"]
 HISTORY = StructType([*(schemas.PORTFOLIO[x] for x in COLUMNS), *(StructField(x, DateType()) for x in ("valid_from", "valid_to"))])
+#: Equal rows are equal in these, so they meet by them; fractions have two zeros.
+MEET_BY = [x for x in COLUMNS if schemas.PORTFOLIO[x].dataType != DoubleType()]
 STILL_VALID = "open"
 
 
@@ -34,7 +36,8 @@ def add_build(build: DataFrame, table: str, delivered: date) -> None:
         return
     held = history.where(F.col("ended") == STILL_VALID).select(*COLUMNS, "valid_from", F.lit(False).alias("found"))
     new = build.select(*COLUMNS, F.lit(None).cast("date").alias("valid_from"), F.lit(True).alias("found"))
-    versions = (held.unionByName(new).groupBy(*COLUMNS).agg(F.max("valid_from").alias("valid_from"), F.max("found").alias("found"))
+    # Rows are moved once, before they are grouped: few repeat within a build, so grouping them earlier only fills memory and disk.
+    versions = (held.unionByName(new).repartition(*MEET_BY).groupBy(*COLUMNS).agg(F.max("valid_from").alias("valid_from"), F.max("found").alias("found"))
                 .withColumn("valid_from", F.coalesce("valid_from", F.lit(delivered)))
                 .withColumn("valid_to", F.when(~F.col("found"), F.lit(delivered))))
     # Ended versions come first by name: if the job breaks off, adding the build again completes it.

@@ -150,6 +150,13 @@ def test_clean_panel_moves_its_rows_once(spark, odd):
     assert _moves(panel_store.trusted_rows(load_inputs(spark, odd).portfolio)) == [("rangepartitioning", "REPARTITION_BY_COL")]
 
 
+def test_build_is_moved_once_before_it_is_grouped(spark, odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(build_history, "replace_partitions", lambda rows, *_: stored.append(rows))
+    build_history.add_build(load_inputs(spark, odd).portfolio, _table(), date(2025, 1, 14))
+    assert _moves(stored[0]) == [("hashpartitioning", "REPARTITION_BY_COL")]
+
+
 def test_build_difference_bounds_the_rows_of_a_task(spark, odd, monkeypatch):
     inputs = load_inputs(spark, odd)
     whole = _rows(analytics.build_row_diff(inputs.portfolio, inputs.portfolio_prev))
