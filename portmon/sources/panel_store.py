@@ -31,6 +31,9 @@ INVALID = "report_dt_invalid"
 
 INVALID_PARTITION = "_invalid"
 
+#: Rows that one task compares by key: whole rows take much memory.
+KEYED_ROWS = 100_000
+
 
 def classify_report_dates(panel: DataFrame) -> DataFrame:
     """Add ``outcome``: 'loaded', 'report_dt_missing' (NULL) or 'report_dt_invalid'."""
@@ -142,7 +145,7 @@ def _rows_by_key(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = classify_report_dates(panel.select(*columns))
     reason = F.when(F.col("outcome") != LOADED, F.col("outcome")).when(F.col("agr_cred_id").isNull(), "agr_cred_id_missing")
     whole, same_key = F.struct(*columns), Window.partitionBy(*key)
-    keyed = (rows.where(reason.isNull()).select(*columns).repartitionByRange(*key)
+    keyed = (rows.where(reason.isNull()).select(*columns).repartitionByRange(panel.count() // KEYED_ROWS + 1, *key)
              .withColumns({"differ": F.min(whole).over(same_key) != F.max(whole).over(same_key), "_nth": F.row_number().over(same_key.orderBy(*key))})
              .where("differ or _nth = 1").drop("_nth"))
     return rows.select(*columns, reason.alias("reason")).where("reason is not null"), keyed

@@ -146,8 +146,9 @@ def _moves(rows):
     return re.findall(r"Exchange (\w+)\(.*?, (\w+), \[plan_id", rows._jdf.queryExecution().executedPlan().toString())
 
 
-def test_clean_panel_moves_its_rows_once(spark, odd):
-    assert _moves(panel_store.trusted_rows(load_inputs(spark, odd).portfolio)) == [("rangepartitioning", "REPARTITION_BY_COL")]
+def test_clean_panel_moves_its_rows_once(spark, odd, monkeypatch):
+    monkeypatch.setattr(panel_store, "KEYED_ROWS", 1000)
+    assert _moves(panel_store.trusted_rows(load_inputs(spark, odd).portfolio)) == [("rangepartitioning", "REPARTITION_BY_NUM")]
 
 
 def test_build_is_moved_once_before_it_is_grouped(spark, odd, monkeypatch):
