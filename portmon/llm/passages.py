@@ -18,7 +18,7 @@ often it occurs. The texts are shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ from portmon.llm.text import TextSlice, span_hashes, text_slices, words
 
 WINDOW = 50
 BLOCK = WINDOW // 2  # a window holds a whole block at any offset
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Hashes of so many bytes of text meet in one task.
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
+#: There, about so many are compared at a time.
+STEP_CODES = 1 << 20
 _SENT = "chunk int, part int, data binary"
 
 
@@ -108,36 +110,43 @@ def _answers(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), np.uint8) for x in table.sort_by("part")["data"]]
 
 
-def _gathered(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All codes sent to a part, and where each sender's begin."""
-    sent = [np.frombuffer(x.as_py(), kind) for x in table["data"]]
-    return np.concatenate(sent), np.cumsum([0, *map(len, sent)])
+def _answered(table: pa.Table, kind: type, compare: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """One bit for each code sent to a part. ``compare`` gets codes and their chunks, one range of codes after the other."""
+    sent, chunks = [np.frombuffer(x.as_buffer(), kind) for x in table["data"]], table["chunk"].to_numpy()
+    steps = -(-sum(map(len, sent)) // STEP_CODES)
+    edges = np.array([(k << 8 * kind().itemsize) // steps & ~3 for k in range(1, steps)], dtype=kind)  # each sender's codes are in order
+    cuts = np.array([[0, *np.searchsorted(codes, edges), len(codes)] for codes in sent])
+    yes = [np.zeros(len(codes), dtype=bool) for codes in sent]
+    for first, end in zip(cuts.T[:-1], cuts.T[1:]):
+        found = compare(np.concatenate([codes[a:b] for codes, a, b in zip(sent, first, end)]), np.repeat(chunks, end - first))
+        for answer, a, b, done in zip(yes, first, end, np.cumsum(end - first)):
+            answer[a:b] = found[done - (b - a):done]
+    return table.set_column(2, "data", pa.array([np.packbits(answer).tobytes() for answer in yes], pa.binary()))
 
 
-def _answered(table: pa.Table, bounds: np.ndarray, yes: np.ndarray) -> pa.Table:
-    return table.set_column(2, "data", pa.array([np.packbits(yes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()))
-
-
-def _hits(table: pa.Table) -> pa.Table:
+def _repeated_blocks(codes: np.ndarray, _: np.ndarray) -> np.ndarray:
     """A code hits if it is a block of some grid and occurs more than once."""
-    codes, bounds = _gathered(table, np.uint32)
     _, which, n = np.unique(codes >> 2, return_inverse=True, return_counts=True)
     twice, on_grid = n > 1, np.zeros(len(n), dtype=bool)
     twice[which[codes & 1 > 0]] = True
     on_grid[which[codes & 2 > 0]] = True
-    return _answered(table, bounds, (twice & on_grid)[which])
+    return (twice & on_grid)[which]
+
+
+def _in_earlier_chunk(codes: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+    different, which = np.unique(codes, return_inverse=True)
+    first = np.full(len(different), np.iinfo(np.int32).max)
+    np.minimum.at(first, which, chunk)
+    return first[which] < chunk
+
+
+def _hits(table: pa.Table) -> pa.Table:
+    return _answered(table, np.uint32, _repeated_blocks)
 
 
 def _earlier(table: pa.Table) -> pa.Table:
     """Whether a chunk before the sender's has the window. Part -1 and below: a chunk's own candidates, handed on."""
-    if table["part"][0].as_py() < 0:
-        return table
-    codes, bounds = _gathered(table, np.uint64)
-    chunk = np.repeat(table["chunk"].to_numpy(), np.diff(bounds))
-    _, which = np.unique(codes, return_inverse=True)
-    first = np.full(which.max() + 1, np.iinfo(np.int32).max)
-    np.minimum.at(first, which, chunk)
-    return _answered(table, bounds, first[which] < chunk)
+    return table if table["part"][0].as_py() < 0 else _answered(table, np.uint64, _in_earlier_chunk)
 
 
 def _without(part: TextSlice, removed: np.ndarray) -> pa.Table:

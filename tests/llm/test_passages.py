@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from portmon.llm import passages
@@ -51,3 +53,17 @@ def test_text_ids_and_no_rows(spark):
     docs = spark.createDataFrame([("b", same), ("a", same), ("c", "short")], "doc_id string, text string")
     assert {x["doc_id"]: x["kept"] for x in passages.remove_earlier_passages(docs).collect()} == {"a": same, "b": "", "c": "short"}
     assert passages.remove_earlier_passages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kind, work", [(np.uint32, "_hits"), (np.uint64, "_earlier")])
+def test_hashes_are_compared_in_bounded_memory(monkeypatch, kind, work):
+    pool = RNG.integers(0, np.iinfo(kind).max, 3_000_000, dtype=kind)
+    table = pa.table({"chunk": pa.array(range(16), pa.int32()), "part": pa.array([0] * 16, pa.int32()),
+                      "data": pa.array([np.unique(RNG.choice(pool, 300_000)).tobytes() for _ in range(16)], pa.binary())})
+    tracemalloc.start()
+    answers = getattr(passages, work)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20  # all at once take over 200 MB
+    monkeypatch.setattr(passages, "STEP_CODES", 1 << 40)
+    assert answers.equals(getattr(passages, work)(table))
