@@ -38,6 +38,8 @@ SLICE_BYTES = 1 << 20  # small enough for a processor's cache
 TABLE_BITS = 22
 #: Strings are worked on when this many rows of complete groups have come in.
 FLUSH_ROWS = 500_000
+#: A chunk's strings are handed on in batches of this many.
+SENT_ROWS = 100_000
 #: Strings are parted by three of their bytes, words above them.
 WORD_PARTS = 1 << 24
 COUNT_BITS = 40
@@ -82,28 +84,33 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     """Different codes in order, and the sum of their counts."""
     codes, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(codes, kind="stable")
-    codes, sums = codes[order], np.concatenate(([0], np.cumsum(counts[order])))
+    codes = codes[order]
+    counts = counts[order]
+    del order
     first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if len(codes) else np.zeros(0, dtype=np.int64)
-    return codes[first], np.diff(sums[np.append(first, len(codes))])
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _chunk_codes(table: pa.Table) -> pa.Table:
+def _chunk_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A chunk's different strings and words. ``seen`` is the chunk's number above ``COUNT_BITS`` bits for the count in training texts (0 if only others have them)."""
-    learn = table["learn"].to_numpy()
     seen: tuple[list, list] = ([], [])
-    for part in text_slices(table["text"], SLICE_BYTES):
-        stream = _stream(part)
-        for into, (codes, bounds) in zip(seen, (_strings(*stream), _tokens(*stream))):
-            own = np.repeat(learn[part.first:part.first + part.rows], np.diff(bounds))
-            into += [(x, n * counts) for counts, x, n in ((k, *np.unique(codes[own == bool(k)], return_counts=True)) for k in (0, 1))]
-            if sum(len(x) for x, _ in into[1:]) > FLUSH_ROWS * 2:
-                into[:] = [_counted(into)]
-    (strings, string_counts), (tokens, token_counts) = map(_counted, seen)
-    suffix = ((strings >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.int32)
-    part = np.concatenate((suffix, ((tokens >> np.uint64(40)) | np.uint64(WORD_PARTS)).astype(np.int32)))
-    codes = np.concatenate((strings, tokens))
-    seen_here = np.concatenate((string_counts, token_counts)).astype(np.int64) | table["chunk"][0].as_py() << COUNT_BITS
-    return pa.table({"part": part, "code": codes.view(np.int64), "seen": seen_here})
+    for batch in batches:
+        learn, chunk = batch["learn"].to_numpy(zero_copy_only=False), batch["chunk"][0].as_py()
+        for part in text_slices(batch["text"], SLICE_BYTES):
+            stream = _stream(part)
+            for into, (codes, bounds) in zip(seen, (_strings(*stream), _tokens(*stream))):
+                own = np.repeat(learn[part.first:part.first + part.rows], np.diff(bounds))
+                into += [(x, n * counts) for counts, x, n in ((k, *np.unique(codes[own == bool(k)], return_counts=True)) for k in (0, 1))]
+                if sum(len(x) for x, _ in into[1:]) > FLUSH_ROWS:
+                    into[:] = [_counted(into)]
+    for into, word in zip(seen, (False, True)):
+        codes, counts = _counted(into)
+        into.clear()
+        for first in range(0, len(codes), SENT_ROWS):
+            sent = codes[first:first + SENT_ROWS]
+            part = (sent >> np.uint64(40)) | np.uint64(WORD_PARTS) if word else (sent >> np.uint64(8)) & np.uint64(0xFFFFFF)
+            seen_here = counts[first:first + SENT_ROWS].astype(np.int64) | chunk << COUNT_BITS
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(sent.view(np.int64)), pa.array(seen_here)], ["part", "code", "seen"])
 
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> np.ndarray:
@@ -182,17 +189,17 @@ class _Table:
     """Values of codes that are all known: one read from a hashed table, and a search where two codes share a cell."""
 
     def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self.bits = min(TABLE_BITS, (2 * len(codes)).bit_length())
         cells = self._cells(codes)
-        self.table = np.zeros(1 << TABLE_BITS)
+        shared = np.bincount(cells, minlength=1 << self.bits)[cells] > 1
+        self.table = np.zeros(1 << self.bits)
         self.table[cells] = values
-        shared = np.bincount(cells, minlength=1 << TABLE_BITS)[cells] > 1
         self.table[cells[shared]] = np.nan
         order = np.argsort(codes[shared])
         self.codes, self.values = codes[shared][order], values[shared][order]
 
-    @staticmethod
-    def _cells(codes: np.ndarray) -> np.ndarray:
-        return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    def _cells(self, codes: np.ndarray) -> np.ndarray:
+        return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def __getitem__(self, codes: np.ndarray) -> np.ndarray:
         found = self.table[self._cells(codes)]
@@ -206,7 +213,7 @@ def _score_chunk(docs: pa.Table, values: pa.Table) -> pa.Table:
     codes, known = values["code"].to_numpy().view(np.uint64), values["value"].to_numpy()
     string_table, token_table = (_Table(codes[side], known[side]) for side in (~is_word, is_word))
     columns: list[list[np.ndarray]] = [[], [], [], []]
-    for part in text_slices(docs["text"], SLICE_BYTES) if docs.num_rows else ():
+    for part in (part for texts in docs["text"].chunks for part in text_slices(texts, SLICE_BYTES)):  # joined, they would be in memory twice
         stream = _stream(part)
         (strings, string_bounds), (tokens, token_bounds) = _strings(*stream), _tokens(*stream)
         chances, counts = string_table[strings], token_table[tokens]

@@ -213,6 +213,21 @@ def test_code_lengths(docs, empty):
     assert code_length.score_texts(empty, learn).count() == 0
 
 
+def test_a_chunk_is_read_batch_by_batch():
+    batches = [{"learn": [k % 2 == 0] * 20, "chunk": pa.array([5] * 20, pa.int32()), "text": [sentence(8000) for _ in range(20)]} for k in range(8)]
+    held = []
+
+    def read():
+        for batch in batches:
+            held.append(pa.total_allocated_bytes())
+            yield pa.RecordBatch.from_pydict(batch)
+
+    rows = lambda found: sorted(zip(*pa.Table.from_batches(found).to_pydict().values()))
+    listed = rows(code_length._chunk_codes(read()))
+    assert max(held) - held[0] < 2.5 * sum(map(len, batches[0]["text"]))  # eight batches if all are kept
+    assert listed == rows(code_length._chunk_codes(pa.Table.from_batches(read()).combine_chunks().to_batches()))
+
+
 def test_chances_add_up_to_one():
     codes = np.unique(RNG.integers(97, 100, (500, 6)).astype(np.uint64) @ (np.uint64(256) ** np.arange(6, dtype=np.uint64)))
     counts = RNG.integers(1, 5, len(codes))
